@@ -50,17 +50,19 @@ def map_columns(df: DataFrame, names: Sequence[str], fn: Callable[[Column], Colu
     return df.withColumns({n: fn(F.col(f"`{n}`")) for n in names}) if names else df
 
 
-def add_lineage(df: DataFrame, sheet_name: str, run_time: dt.datetime, source_file: Column | str) -> DataFrame:
+def add_lineage(df: DataFrame, sheet_name: str, run_time: dt.datetime | None, source_file: Column | str) -> DataFrame:
     """Append ``source_file``, ``sheet_name`` and ``processed_timestamp``.
 
     ``source_file`` is either a literal path or a column holding each row's file; ``run_time`` is one
-    time shared by every table of a run, so that all tables of a run carry the same stamp.
+    time shared by every table of a run, so that all tables of a run carry the same stamp.  With no
+    ``run_time`` the query's own start time is used (per micro-batch in a stream).
     """
     src = source_file if isinstance(source_file, Column) else F.lit(source_file)
+    stamp = F.current_timestamp() if run_time is None else F.lit(run_time).cast("timestamp")
     return df.withColumns({
         "source_file": src.cast("string"),
         "sheet_name": F.lit(sheet_name),
-        "processed_timestamp": F.lit(run_time).cast("timestamp"),
+        "processed_timestamp": stamp,
     })
 
 

@@ -28,7 +28,7 @@ FILM_NUMERIC = ("release_year", "language_id", "rental_duration", "rental_rate",
 RENTAL_NULL_TOKENS = ("NULL", "null", "")
 
 
-def _with_source(df: DataFrame, sheet: str, run_time: dt.datetime, source_file: str | None) -> DataFrame:
+def _with_source(df: DataFrame, sheet: str, run_time: dt.datetime | None, source_file: str | None) -> DataFrame:
     if WORKBOOK in df.columns and source_file is None:
         return add_lineage(df, sheet, run_time, F.col(WORKBOOK)).drop(WORKBOOK)
     return add_lineage(df.drop(WORKBOOK), sheet, run_time, source_file or "")
@@ -38,7 +38,7 @@ def _types(df: DataFrame) -> dict[str, object]:
     return {f.name: f.dataType for f in df.schema.fields}
 
 
-def clean_film(df: DataFrame, run_time: dt.datetime, source_file: str | None = None) -> DataFrame:
+def clean_film(df: DataFrame, run_time: dt.datetime | None, source_file: str | None = None) -> DataFrame:
     """Null tokens, numeric text, digit-only ids, drop ``original_language_id``, distinct rows, lineage.
 
     Rows are made distinct over every cleaned column and the workbook, so repeats within one workbook go
@@ -55,21 +55,21 @@ def clean_film(df: DataFrame, run_time: dt.datetime, source_file: str | None = N
     return _with_source(df, "film", run_time, source_file)
 
 
-def clean_inventory(df: DataFrame, run_time: dt.datetime, source_file: str | None = None) -> DataFrame:
+def clean_inventory(df: DataFrame, run_time: dt.datetime | None, source_file: str | None = None) -> DataFrame:
     """Keep only the digits of ``store_id`` (as text; null stays null), then lineage."""
     df = rename_columns(df)
     df = df.withColumn("store_id", keep_digits("store_id"))
     return _with_source(df, "inventory", run_time, source_file)
 
 
-def clean_rental(df: DataFrame, run_time: dt.datetime, source_file: str | None = None) -> DataFrame:
+def clean_rental(df: DataFrame, run_time: dt.datetime | None, source_file: str | None = None) -> DataFrame:
     """Exact ``NULL``, ``null`` and empty return dates become null (case-sensitive, untrimmed), then lineage."""
     df = rename_columns(df)
     df = df.withColumn("return_date", null_tokens("return_date", RENTAL_NULL_TOKENS))
     return _with_source(df, "rental", run_time, source_file)
 
 
-def clean_customer(df: DataFrame, run_time: dt.datetime, source_file: str | None = None) -> DataFrame:
+def clean_customer(df: DataFrame, run_time: dt.datetime | None, source_file: str | None = None) -> DataFrame:
     """Repair ``email``, ``first_name`` and ``last_name`` (never null afterwards), then lineage."""
     df = rename_columns(df)
     df = df.withColumns({
@@ -80,7 +80,7 @@ def clean_customer(df: DataFrame, run_time: dt.datetime, source_file: str | None
     return _with_source(df, "customer", run_time, source_file)
 
 
-def clean_store(df: DataFrame, run_time: dt.datetime, source_file: str | None = None) -> DataFrame:
+def clean_store(df: DataFrame, run_time: dt.datetime | None, source_file: str | None = None) -> DataFrame:
     """Trim headers and add lineage; values unchanged."""
     return _with_source(rename_columns(df), "store", run_time, source_file)
 

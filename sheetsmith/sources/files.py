@@ -42,8 +42,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     reader = (spark.read.option("header", True)
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False)
-              .option("multiLine", False)
-              .option("emptyValue", None))
+              .option("multiLine", False))
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -100,3 +99,30 @@ def reader_for(spark: SparkSession, path: str) -> Callable[[str], dict[str, Data
 def read_by_extension(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     """Read one file with the reader its extension selects."""
     return reader_for(spark, path)(path)
+
+
+def read_folder_by_extension(spark: SparkSession, folder: str) -> DataFrame:
+    """Read every entry of ``folder`` with the reader its extension selects, rejecting other extensions.
+
+    A rejected or unreadable entry is reported with its error and does not stop the others.  Returns
+    one row per entry: ``path`` (name only), ``extension``, ``status`` (``read`` or ``rejected``),
+    ``n_tables``, ``n_rows`` and ``error``.
+    """
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from sheetsmith.sources.markers import list_entries
+
+    report = []
+    for name in list_entries(spark, folder):
+        path = f"{folder.rstrip('/')}/{name}"
+        ext = extension_of(name)
+        try:
+            tables = read_by_extension(spark, path)
+            n_rows = sum(df.count() for df in tables.values())
+            report.append((name, ext, "read", len(tables), n_rows, None))
+        except ValueError as err:
+            report.append((name, ext, "rejected", None, None, str(err)))
+    schema = StructType([StructField("path", StringType()), StructField("extension", StringType()),
+                         StructField("status", StringType()), StructField("n_tables", LongType()),
+                         StructField("n_rows", LongType()), StructField("error", StringType())])
+    return spark.createDataFrame(report, schema)
