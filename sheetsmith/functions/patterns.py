@@ -8,6 +8,10 @@ The rule patterns are the ones the validation rules are defined by; they are kep
 WS_CLASS = r"[\s\x1c-\x1f]"
 WS = r"(?U)" + WS_CLASS
 
+# The same set as plain characters (every whitespace character lies in the Basic Multilingual Plane),
+# for Spark's regex-free trim.
+WS_CHARS = "".join(chr(i) for i in range(0x10000) if chr(i).isspace())
+
 # Value rules of the validation suite.
 DIGITS = r"^\d+\z"
 EMAIL_LOOSE = r"^[a-zA-Z0-9_.+-]+@[a-zA-Z0-9-]+\.[a-zA-Z0-9-.]+\z"

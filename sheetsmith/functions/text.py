@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sheetsmith.functions.patterns import WS_CLASS
+from sheetsmith.functions.patterns import WS_CHARS
 
 
 def as_text(c: Column | str) -> Column:
@@ -14,8 +14,8 @@ def as_text(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove Unicode whitespace at both ends (Spark's ``trim`` removes only spaces)."""
-    return F.regexp_replace(as_text(c), r"(?U)^" + WS_CLASS + r"+|" + WS_CLASS + r"+\z", "")
+    """Remove Unicode whitespace at both ends (Spark's one-argument ``trim`` removes only spaces)."""
+    return F.trim(as_text(c), F.lit(WS_CHARS))
 
 
 def matches(c: Column | str, pattern: str) -> Column:

@@ -44,10 +44,25 @@ def sheet_path(folder: str, sheet: str) -> str:
     return f"{folder.rstrip('/')}/{sheet}_sheet.parquet"
 
 
-def read_sheet_table(spark: SparkSession, folder: str, sheet: str, declared: bool = True) -> DataFrame:
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread the rows of a scan that has fewer splits than the session has cores.
+
+    A small table stored as a single row group is read by one task; the cleaning expressions after it
+    are CPU-bound, so a round-robin spread over the cores pays for its small shuffle.  A large table has
+    many splits already and is left alone (no shuffle is added).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_sheet_table(spark: SparkSession, folder: str, sheet: str, declared: bool = True,
+                     spread: bool = True) -> DataFrame:
     """Read one raw sheet of the store, with its declared schema unless ``declared`` is false."""
     reader = spark.read.schema(SHEET_SCHEMAS[sheet]) if declared else spark.read
-    return reader.parquet(sheet_path(folder, sheet))
+    df = reader.parquet(sheet_path(folder, sheet))
+    return spread_small_scan(df) if spread else df
 
 
 def read_sheet_tables(spark: SparkSession, folder: str, sheets: Iterable[str] = SHEET_NAMES,
