@@ -148,3 +148,50 @@ def orphan_references_job(spark: SparkSession, store_dir: str) -> DataFrame:
 def conflicting_film_ids_job(spark: SparkSession, store_dir: str) -> DataFrame:
     """Film ids that still have several distinct rows after cleaning."""
     return conflicting_film_ids(cleaned_sheet(spark, store_dir, "film"))
+
+
+def current_films(films: DataFrame) -> DataFrame:
+    """One cleaned film row per numeric film id: the latest workbook, then the latest update."""
+    keyed = films.withColumn("film_key", _as_id("film_id")).where(F.col("film_key").isNotNull())
+    return latest_per_key(keyed.drop("processed_timestamp", "sheet_name"), "film_key",
+                          [("source_file", F.col("source_file")), ("last_update", parse_timestamp("last_update"))])
+
+
+def rentals_per_film(inventory: DataFrame, rentals: DataFrame) -> DataFrame:
+    """Current rentals counted per film id: rentals per copy first, then copies joined to their film."""
+    rent = current_rows(rentals.drop("processed_timestamp", "sheet_name"), "rental_id").select("inventory_id")
+    per_copy = rent.where(F.col("inventory_id").isNotNull()).groupBy("inventory_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    return (inventory.select("inventory_id", F.col("film_id").alias("film_key")).join(per_copy, "inventory_id")
+            .groupBy("film_key").agg(F.sum("n").cast("bigint").alias("n_rentals")))
+
+
+def top_rented_films(films: DataFrame, inventory: DataFrame, rentals: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` most-rented films with their attributes; ties go to the smaller film id."""
+    counts = rentals_per_film(inventory, rentals)
+    current = current_films(films)
+    return (current.join(counts, "film_key")
+            .orderBy(F.col("n_rentals").desc(), F.col("film_key").asc())
+            .limit(n)
+            .select(F.col("film_key").alias("film_id"), "title", "rating", "length", "rental_rate", "n_rentals"))
+
+
+def length_popularity(films: DataFrame, inventory: DataFrame, rentals: DataFrame) -> DataFrame:
+    """Pearson correlation of film length with rental count over films with a length (unrented count 0)."""
+    counts = rentals_per_film(inventory, rentals)
+    per_film = current_films(films).where(F.col("length").isNotNull()).join(counts, "film_key", "left").select(
+        F.col("length").cast("double").alias("x"), F.coalesce("n_rentals", F.lit(0)).cast("double").alias("y"))
+    sxx, syy, sxy = F.regr_sxx("y", "x"), F.regr_syy("y", "x"), F.regr_sxy("y", "x")
+    return per_film.agg(F.count(F.lit(1)).alias("n_films"),
+                        F.when((F.count(F.lit(1)) >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+                        .alias("pearson_r"))
+
+
+def top_rented_films_job(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The ten most-rented films of a sheet store."""
+    return top_rented_films(*(cleaned_sheet(spark, store_dir, s) for s in ("film", "inventory", "rental")))
+
+
+def length_popularity_job(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Correlation of film length with rentals over a sheet store."""
+    return length_popularity(*(cleaned_sheet(spark, store_dir, s) for s in ("film", "inventory", "rental")))
