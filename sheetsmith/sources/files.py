@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -36,18 +36,20 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
              sampling_ratio: float = 1.0) -> DataFrame:
     """Read headed CSV files into one table, columns named exactly as the header (padding kept).
 
-    With no ``schema`` the types are inferred (one extra pass, or a sample of ``sampling_ratio``).
-    Leading and trailing spaces of values are kept; an empty field reads as null.
+    With no ``schema`` only numbers are inferred (one extra pass, or a sample of ``sampling_ratio``):
+    whole-number columns become integers, other numeric columns doubles, everything else stays text,
+    dates included.  Leading and trailing spaces of values are kept; an empty field reads as null.
     """
     reader = (spark.read.option("header", True)
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False)
               .option("multiLine", False))
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True).option("samplingRatio", sampling_ratio)
-    return reader.csv(path)
+    if schema is None:
+        inferred = (reader.option("inferSchema", True).option("samplingRatio", sampling_ratio)
+                    .option("preferDate", False).csv(path).schema)
+        schema = StructType([StructField(f.name, f.dataType if isinstance(f.dataType, NumericType) else StringType(),
+                                         True) for f in inferred.fields])
+    return reader.schema(schema).csv(path)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | None = None,
