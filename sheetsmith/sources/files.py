@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
+_log = logging.getLogger(__name__)
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a Parquet table (file or folder)."""
@@ -103,12 +106,12 @@ def read_by_extension(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     return reader_for(spark, path)(path)
 
 
-def read_folder_by_extension(spark: SparkSession, folder: str) -> DataFrame:
+def read_folder_by_extension(spark: SparkSession, folder: str, with_errors: bool = False) -> DataFrame:
     """Read every entry of ``folder`` with the reader its extension selects, rejecting other extensions.
 
-    A rejected or unreadable entry is reported with its error and does not stop the others.  Returns
-    one row per entry: ``path`` (name only), ``extension``, ``status`` (``read`` or ``rejected``),
-    ``n_tables``, ``n_rows`` and ``error``.
+    A rejected entry does not stop the others; its error names the file and is logged, and returned
+    in an ``error`` column when ``with_errors`` is set.  Returns one row per entry: ``path`` (name
+    only), ``extension``, ``status`` (``read`` or ``rejected``), ``n_tables`` and ``n_rows``.
     """
     from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -123,8 +126,10 @@ def read_folder_by_extension(spark: SparkSession, folder: str) -> DataFrame:
             n_rows = sum(df.count() for df in tables.values())
             report.append((name, ext, "read", len(tables), n_rows, None))
         except ValueError as err:
+            _log.warning("rejected %s: %s", path, err)
             report.append((name, ext, "rejected", None, None, str(err)))
     schema = StructType([StructField("path", StringType()), StructField("extension", StringType()),
                          StructField("status", StringType()), StructField("n_tables", LongType()),
                          StructField("n_rows", LongType()), StructField("error", StringType())])
-    return spark.createDataFrame(report, schema)
+    out = spark.createDataFrame(report, schema)
+    return out if with_errors else out.drop("error")

@@ -107,9 +107,10 @@ def test_read_by_extension_rejects_other_files(spark, scratch):
     os.makedirs(f"{scratch}/t.csv")
     with open(f"{scratch}/t.csv/p.csv", "w") as f:
         f.write("a,b\n1,2\n")
-    report = {r.path: r for r in files.read_folder_by_extension(spark, scratch).collect()}
+    report = {r.path: r for r in files.read_folder_by_extension(spark, scratch, with_errors=True).collect()}
     assert report["t.csv"].status == "read" and report["t.csv"].n_rows == 1
     assert report["x.txt"].status == "rejected" and report["x.CSV"].status == "rejected"
+    assert "x.txt" in report["x.txt"].error
 
 
 def test_single_csv_file_replaces_output(spark, scratch):
