@@ -54,13 +54,12 @@ def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame, key: str,
     if batch_id in merged_batches(spark, table_dir):
         return False
     batch = batch.withColumn(BUCKET, F.floor(F.col(key) / F.lit(bucket_width)).cast("bigint"))
-    touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
     data = _data(table_dir)
     if path_exists(spark, data):
-        stored = spark.read.parquet(data)
-        if touched:
-            stored = stored.where(F.col(BUCKET).isin(touched) if None not in touched else
-                                  F.col(BUCKET).isin([t for t in touched if t is not None]) | F.col(BUCKET).isNull())
+        # Only the buckets the batch touches are read: the semi-join on the partition column lets
+        # dynamic partition pruning skip every other bucket folder at run time.
+        touched = batch.select(BUCKET).distinct()
+        stored = spark.read.parquet(data).join(touched, BUCKET, "left_semi")
         rows = stored.unionByName(batch)
     else:
         rows = batch
@@ -70,7 +69,7 @@ def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame, key: str,
     merged.write.mode("overwrite").parquet(stage)
     (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(data))
-    write_marker(spark, _log(table_dir), f"{batch_id}.json", json.dumps({"batch": batch_id, "buckets": touched}))
+    write_marker(spark, _log(table_dir), f"{batch_id}.json", json.dumps({"batch": batch_id}))
     remove_own_dir(spark, stage)
     return True
 
@@ -88,7 +87,8 @@ def upsert_workbooks(spark: SparkSession, store_dir: str, sheet: str, key: str,
 
     Batches already merged (also by an earlier, interrupted run) are skipped.
     """
-    raw = read_sheet_table(spark, store_dir, sheet)
+    # Each batch is a few workbooks: read without spreading, so no batch pays an extra shuffle.
+    raw = read_sheet_table(spark, store_dir, sheet, spread=False)
     names = sorted(r[0] for r in raw.select("workbook").distinct().collect())
     run_time = run_time_now()
     for i in range(0, len(names), workbooks_per_batch):

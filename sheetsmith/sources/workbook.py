@@ -293,18 +293,23 @@ def sheet_tables(cells: DataFrame, header_row: int = 1) -> dict[str, DataFrame]:
     spark = cells.sparkSession
     headers = cells.where(F.col("row_number") == header_row).select(
         "source_file", "sheet_index", "sheet_name", F.col("values").alias("header"))
-    header_rows = headers.orderBy("sheet_index", "source_file").collect()
+    # Only the distinct header layouts reach the driver (files of one export share a layout).
+    layouts = headers.select("sheet_name", "header").distinct().orderBy("sheet_name").collect()
     names_by_sheet: dict[str, list[str]] = {}
     fixed = []
-    for r in header_rows:
+    for r in layouts:
         names = _header_names(list(r["header"]))
-        fixed.append((r["source_file"], r["sheet_index"], names))
+        fixed.append((r["sheet_name"], list(r["header"]), names))
         known = names_by_sheet.setdefault(r["sheet_name"], [])
         known.extend(n for n in names if n not in known)
     if not fixed:
         return {}
-    header_df = spark.createDataFrame(fixed, "source_file string, sheet_index int, header array<string>")
-    data = cells.where(F.col("row_number") > header_row).join(header_df, ["source_file", "sheet_index"])
+    layout_df = spark.createDataFrame(fixed, "sheet_name string, raw array<string>, header array<string>")
+    # one row per distinct layout: bounded by the number of layouts, not by the number of files
+    per_file = headers.join(F.broadcast(layout_df), (headers["sheet_name"] == layout_df["sheet_name"])
+                            & (headers["header"] == layout_df["raw"])).select(
+        headers["source_file"], headers["sheet_index"], layout_df["header"])
+    data = cells.where(F.col("row_number") > header_row).join(per_file, ["source_file", "sheet_index"])
     tables = {}
     for sheet, names in names_by_sheet.items():
         rows = data.where(F.col("sheet_name") == sheet)
