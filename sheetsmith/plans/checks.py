@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sheetsmith.functions import clean_email, clean_first_name, clean_last_name, recover_surname
 from sheetsmith.operators.quality import Rule, check_rules, check_tables, split_by_rules, violating_rows
 from sheetsmith.plans.cleaning import cleaned_sheet, run_time_now
+from sheetsmith.plans.concurrent import run_all
 from sheetsmith.plans.etl import run_etl
 from sheetsmith.plans.recipes import RECIPES
 from sheetsmith.session import new_work_dir
@@ -124,13 +125,15 @@ def quarantine_bad_rows(spark: SparkSession, sheets: dict[str, DataFrame], out_d
     valid and quarantined rows, read back from what was written.
     """
     run_time = run_time_now()
-    counts = []
-    for name, raw in sheets.items():
+
+    def job(name: str, raw: DataFrame) -> DataFrame:
         tagged = split_by_rules(RECIPES[name](raw, run_time, None), VALIDATION_SUITE.get(name, []))
         path = f"{out_dir.rstrip('/')}/{name}"
         write_parquet(tagged, path, partition_by=["status"])
-        counts.append(spark.read.parquet(path).groupBy("status").count()
-                      .select(F.lit(name).alias("table_name"), "status", "count"))
+        return (spark.read.parquet(path).groupBy("status").count()
+                .select(F.lit(name).alias("table_name"), "status", "count"))
+
+    counts = run_all([lambda n=n, r=r: job(n, r) for n, r in sheets.items()])
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

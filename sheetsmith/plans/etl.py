@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from sheetsmith.plans.cleaning import run_time_now
+from sheetsmith.plans.concurrent import run_all
 from sheetsmith.plans.recipes import RECIPES, Recipe
 from sheetsmith.session import new_work_dir
 from sheetsmith.sources.files import write_parquet
@@ -42,15 +43,16 @@ def run_etl(spark: SparkSession, sheets: Mapping[str, DataFrame], out_dir: str,
     ``n_rows`` counts the written rows (read from the Parquet footers).
     """
     run_time = run_time or run_time_now()
-    report = []
-    for name, raw in sheets.items():
+
+    def job(name: str, raw: DataFrame):
         recipe = recipes.get(name)
         if recipe is None:
-            report.append((name, "skipped", None))
-            continue
+            return name, "skipped", None
         path = f"{out_dir.rstrip('/')}/{name}"
         write_parquet(recipe(raw, run_time, None), path)
-        report.append((name, "written", spark.read.parquet(path).count()))
+        return name, "written", spark.read.parquet(path).count()
+
+    report = run_all([lambda n=n, r=r: job(n, r) for n, r in sheets.items()])
     return spark.createDataFrame(report, ETL_REPORT)
 
 

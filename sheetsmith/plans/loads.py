@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from sheetsmith.plans.cleaning import run_time_now
+from sheetsmith.plans.concurrent import run_all
 from sheetsmith.plans.recipes import RECIPES
 from sheetsmith.session import new_work_dir
 from sheetsmith.sources.markers import list_markers, read_marker, write_marker
@@ -60,9 +61,12 @@ def incremental_load(spark: SparkSession, sheets: Mapping[str, DataFrame], out_d
         group = pending[i: i + workbooks_per_batch]
         batch_id = group[0]
         run_time = run_time_now()
-        for name, raw in sheets.items():
+
+        def write(name: str, raw: DataFrame, group=group, batch_id=batch_id, run_time=run_time) -> None:
             part = RECIPES[name](raw.where(F.col("workbook").isin(group)), run_time, None)
             part.write.mode("overwrite").parquet(f"{out_dir}/{name}/{BATCH}={batch_id}")
+
+        run_all([lambda n=n, r=r: write(n, r) for n, r in sheets.items()])
         write_marker(spark, _log(out_dir), f"{batch_id}.json", json.dumps(group))
         loaded.append(batch_id)
     return loaded
