@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sheetsmith.functions import (clean_email, clean_first_name, clean_last_name, clean_numeric, keep_digits,
                                   null_containing, null_padded, null_sentinel, null_tokens, parse_timestamp,
                                   parse_timestamp_any, recover_surname)
-from tests import reference_semantics as ref
+from tests import plain_rules as ref
 
 
 def apply(spark, fn, values, dtype="string"):

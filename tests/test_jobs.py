@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sheetsmith.plans import analytics, checks, cleaning, etl, loads, merge, profiles
-from tests import reference_semantics as ref
+from tests import plain_rules as ref
 
 
 def pdf(df):
