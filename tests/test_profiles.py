@@ -83,3 +83,20 @@ def test_profiles_survive_empty_constant_and_all_null_columns(spark):
     spaced = df.withColumnRenamed("u", "a col.x")
     assert profiling.duplicate_count(spaced.unionByName(spaced.limit(1))).first().n_duplicates == 1
     assert [r.column_name for r in profiling.null_counts(spaced).collect()][-1] == "a col.x"
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_exact_quartiles_match_numpy(spark, seed):
+    import numpy as np
+    rng = np.random.default_rng(seed)
+    a = np.concatenate([rng.integers(0, 50, 3000).astype(float), rng.normal(0, 1e6, 500), [7.0] * 2000])
+    b = rng.exponential(3.0, 1200)
+    rows = [("a", float(v)) for v in a] + [("b", float(v)) for v in b] + [("c", 4.0)]
+    long = spark.createDataFrame(rows, "column_name string, value double").repartition(7)
+    got = {r.column_name: r for r in profiling.exact_quartiles(long, buckets=16).collect()}
+    for name, values in (("a", a), ("b", b), ("c", np.array([4.0]))):
+        q = np.percentile(values, [25, 50, 75])
+        r = got[name]
+        assert r.n == len(values)
+        for mine, want in zip((r.q1, r.median, r.q3), q):
+            assert math.isclose(mine, want, rel_tol=1e-12, abs_tol=1e-9), (name, mine, want)
