@@ -51,10 +51,12 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     are CPU-bound, so a round-robin spread over the cores pays for its small shuffle.  A large table has
     many splits already and is left alone (no shuffle is added).
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+        return df
+    return df.repartition(cores) if splits * 2 <= cores else df
 
 
 def read_sheet_table(spark: SparkSession, folder: str, sheet: str, declared: bool = True,
