@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sheetsmith.functions import (clean_email, clean_first_name, clean_last_name, null_containing, null_padded,
                                   parse_timestamp, parse_timestamp_any)
