@@ -44,19 +44,22 @@ def sheet_path(folder: str, sheet: str) -> str:
     return f"{folder.rstrip('/')}/{sheet}_sheet.parquet"
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread the rows of a scan that has fewer splits than the session has cores.
+def spread_small_scan(df: DataFrame, bytes_per_partition: int = 1 << 20) -> DataFrame:
+    """Spread the rows of a scan that has fewer splits than its size and the cores call for.
 
     A small table stored as a single row group is read by one task; the cleaning expressions after it
-    are CPU-bound, so a round-robin spread over the cores pays for its small shuffle.  A large table has
-    many splits already and is left alone (no shuffle is added).
+    are CPU-bound, so a round-robin spread over about one partition per MiB (never more than the
+    session's cores) pays for its small shuffle.  A table with enough splits, or a tiny one, is left
+    alone (no shuffle is added).
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # sessions without RDD or plan access (Spark Connect) keep the scan as it is
         return df
-    return df.repartition(cores) if splits * 2 <= cores else df
+    target = min(cores, -(-size // bytes_per_partition))
+    return df.repartition(target) if target >= 2 * splits else df
 
 
 def read_sheet_table(spark: SparkSession, folder: str, sheet: str, declared: bool = True,
