@@ -3,8 +3,7 @@
 The table lives in range buckets of its key (``bucket = key div bucket_width``), so ids that arrive
 together (ids grow over time) land in few buckets.  Merging a batch reads only the buckets the batch
 touches, picks the current row per key over stored rows plus the batch (see
-:mod:`sheetsmith.operators.current`), stages the result in the shared folder and overwrites just those
-bucket partitions.  The winner rule is order-free and idempotent, so a batch merged twice, or batches
+:mod:`sheetsmith.operators.current`) and overwrites just those bucket partitions.  The winner rule is order-free and idempotent, so a batch merged twice, or batches
 merged in any order, give the same table, and a merge interrupted part-way is repaired by rerunning
 it.  A marker per merged batch lets a rerun skip finished batches.
 """
@@ -21,7 +20,7 @@ from sheetsmith.plans.analytics import current_rows
 from sheetsmith.plans.cleaning import run_time_now
 from sheetsmith.plans.recipes import RECIPES
 from sheetsmith.session import new_work_dir
-from sheetsmith.sources.markers import list_markers, path_exists, remove_own_dir, write_marker
+from sheetsmith.sources.markers import list_markers, path_exists, write_marker
 from sheetsmith.sources.sheets import read_sheet_table
 
 BUCKET = "key_bucket"
@@ -65,12 +64,12 @@ def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame, key: str,
         rows = batch
     merged = current_rows(rows.drop(BUCKET), key).withColumn(
         BUCKET, F.floor(F.col(key) / F.lit(bucket_width)).cast("bigint"))
-    stage = new_work_dir(spark, "merge-stage")
-    merged.write.mode("overwrite").parquet(stage)
-    (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Dynamic partition overwrite replaces only the buckets present in ``merged``.  Every read of the
+    # old bucket files (recomputed shuffle inputs included) happens before the job commits, so the
+    # table can be rewritten in place; a merge stopped during the commit is repaired by rerunning it.
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(data))
     write_marker(spark, _log(table_dir), f"{batch_id}.json", json.dumps({"batch": batch_id}))
-    remove_own_dir(spark, stage)
     return True
 
 
