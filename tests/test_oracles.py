@@ -2,7 +2,7 @@
 
 import pytest
 
-from sheetsmith.plans import analytics, checks, film_sql, profile_sql, profiles
+from sheetsmith.plans import analytics, checks, film_sql, profile_sql, profiles, quality_sql
 from tests.compare import assert_same
 
 ORACLES = [
@@ -18,6 +18,8 @@ ORACLES = [
     (profiles.votes_by_rating, film_sql.VOTES_BY_RATING_SQL),
     (profiles.film_measures, film_sql.FILM_MEASURES_SQL),
     (analytics.conflicting_film_ids_job, film_sql.CONFLICTING_FILM_IDS_SQL),
+    (checks.validate_tables_job, quality_sql.VALIDATION_SUITE_SQL),
+    (profiles.typed_rental_dates, quality_sql.TYPED_RENTAL_DATES_SQL),
 ]
 
 
