@@ -78,3 +78,50 @@ VALIDATION_SUITE_SQL = ("SELECT *, n_violations = 0 AS passed FROM (\n"
 # The cleaned rental dates as wall-clock timestamps under the timestamp rule.
 TYPED_RENTAL_DATES_SQL = (f"SELECT rental_id, {_ts('rental_date')} AS rental_date, {_ts('return_date')} AS return_date, "
                           f"{_ts('last_update')} AS last_update FROM {_RENTAL}")
+
+# Each customer's stored email and names beside their repairs.
+CUSTOMER_REPAIRS_SQL = (f"SELECT customer_id, email, {EMAIL_SQL} AS email_cleaned, first_name, "
+                        f"{FIRST_NAME_SQL} AS first_name_cleaned, last_name, {LAST_NAME_SQL} AS last_name_cleaned "
+                        f"FROM customer_sheet")
+
+_NAME_RAW_BAD = r"({c} IS NULL OR NOT regexp_full_match({c}, '[a-zA-Z \t\n\v\f\r]+'))"
+
+# Name-rule violations of stored and repaired names (null violates).
+NAME_STAGES_SQL = (
+    "SELECT column_name, stage, n_rows, n_violations, n_violations = 0 AS passed FROM (\n"
+    f"SELECT 'first_name' AS column_name, 'raw' AS stage, count(*) AS n_rows, "
+    f"count(*) FILTER (WHERE {_NAME_RAW_BAD.format(c='first_name')}) AS n_violations FROM customer_sheet\n"
+    f"UNION ALL SELECT 'first_name', 'cleaned', count(*), "
+    f"count(*) FILTER (WHERE {_NAME_RAW_BAD.format(c=FIRST_NAME_SQL)}) FROM customer_sheet\n"
+    f"UNION ALL SELECT 'last_name', 'raw', count(*), "
+    f"count(*) FILTER (WHERE {_NAME_RAW_BAD.format(c='last_name')}) FROM customer_sheet\n"
+    f"UNION ALL SELECT 'last_name', 'cleaned', count(*), "
+    f"count(*) FILTER (WHERE {_NAME_RAW_BAD.format(c=LAST_NAME_SQL)}) FROM customer_sheet\n)")
+
+_RECOVERED = (
+    "WITH c AS (SELECT customer_id, " + FIRST_NAME_SQL + " AS first_name, " + LAST_NAME_SQL + " AS last_name "
+    "FROM customer_sheet),\n"
+    "s AS (SELECT *, " + _strip("first_name") + " AS fs, " + _strip("last_name") + " AS ls FROM c),\n"
+    "w AS (SELECT *, regexp_split_to_array(fs, '" + WS + "+') AS words, "
+    "ls = '' AND regexp_matches(fs, '" + WS + "') AS fire FROM s)\n"
+    "SELECT customer_id, CASE WHEN fire THEN array_to_string(words[1:len(words) - 1], ' ') ELSE first_name END "
+    "AS first_name, CASE WHEN fire THEN words[len(words)] ELSE last_name END AS last_name FROM w")
+
+# Repaired names after moving the last word of a multi-word first name into an empty surname.
+RECOVERED_NAMES_SQL = _RECOVERED
+
+# Customers whose first name is invalid or whose surname is invalid and not empty, after recovery.
+FULL_NAME_CHECK_SQL = (
+    "SELECT n_rows, n_violations, n_violations = 0 AS passed FROM (SELECT count(*) AS n_rows, "
+    "count(*) FILTER (WHERE NOT regexp_full_match(coalesce(first_name, ''), '[a-zA-Z \\t\\n\\v\\f\\r]+') "
+    "OR NOT regexp_full_match(coalesce(last_name, ''), '[a-zA-Z \\t\\n\\v\\f\\r]*')) AS n_violations "
+    "FROM (" + _RECOVERED + "))")
+
+_CUSTOMER_RULES = [r for r in _RULES if r[0] == "customer"]
+
+# Cleaned customer rows breaking a customer rule, with the sorted list of broken rules.
+VIOLATING_CUSTOMERS_SQL = (
+    "SELECT customer_id, email, first_name, last_name, create_date, last_update, broken FROM (SELECT *, "
+    "list_sort(list_filter([" + ", ".join(f"CASE WHEN {bad} THEN '{col}:{rule}' END"
+                                          for _, col, rule, bad, _ in _CUSTOMER_RULES)
+    + "], lambda x: x IS NOT NULL)) AS broken FROM " + _CUSTOMER + ") WHERE len(broken) > 0")

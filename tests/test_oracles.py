@@ -20,6 +20,11 @@ ORACLES = [
     (analytics.conflicting_film_ids_job, film_sql.CONFLICTING_FILM_IDS_SQL),
     (checks.validate_tables_job, quality_sql.VALIDATION_SUITE_SQL),
     (profiles.typed_rental_dates, quality_sql.TYPED_RENTAL_DATES_SQL),
+    (profiles.customer_repairs, quality_sql.CUSTOMER_REPAIRS_SQL),
+    (checks.check_names_stages, quality_sql.NAME_STAGES_SQL),
+    (checks.recover_surname_job, quality_sql.RECOVERED_NAMES_SQL),
+    (checks.check_full_name, quality_sql.FULL_NAME_CHECK_SQL),
+    (checks.violating_customers, quality_sql.VIOLATING_CUSTOMERS_SQL),
 ]
 
 
