@@ -125,3 +125,66 @@ VIOLATING_CUSTOMERS_SQL = (
     "list_sort(list_filter([" + ", ".join(f"CASE WHEN {bad} THEN '{col}:{rule}' END"
                                           for _, col, rule, bad, _ in _CUSTOMER_RULES)
     + "], lambda x: x IS NOT NULL)) AS broken FROM " + _CUSTOMER + ") WHERE len(broken) > 0")
+
+_PADDED = "regexp_full_match(@C@, '" + WS + "*NULL" + WS + "*')"
+
+
+def _null_padded(c: str) -> str:
+    return f"CASE WHEN {_PADDED.replace('@C@', c)} THEN NULL ELSE {c} END AS {c}"
+
+
+# The customer sheet with padded NULL markers in every text column turned into nulls.
+CUSTOMER_PADDED_NULLS_SQL = (
+    "SELECT customer_id, store_id, " + ", ".join(_null_padded(c) for c in ("first_name", "last_name", "email"))
+    + ", address_id, active, " + ", ".join(_null_padded(c) for c in (
+        "create_date", "last_update", "customer_id_old", "segment", "workbook")) + " FROM customer_sheet")
+
+
+def _null_containing(c: str) -> str:
+    return f"CASE WHEN contains({c}, 'NULL') THEN NULL ELSE {c} END AS {c}"
+
+
+# The film sheet with every text value containing NULL blanked out.
+FILM_NULL_CONTAINING_SQL = (
+    "SELECT " + ", ".join(_null_containing(c) for c in ("film_id", "title", "description", "release_year"))
+    + ", language_id, " + _null_containing("original_language_id") + ", rental_duration, "
+    + ", ".join(_null_containing(c) for c in ("rental_rate", "length", "replacement_cost"))
+    + ", num_voted_users, " + ", ".join(_null_containing(c) for c in (
+        "rating", "special_features", "last_update", "workbook")) + " FROM film_sheet")
+
+# References between the cleaned tables that are null or name no row.
+ORPHAN_REFERENCES_SQL = r"""
+WITH inv AS (
+  SELECT inventory_id, film_id,
+         NULLIF(regexp_replace(store_id, '[^0-9]', '', 'g'), '') AS store_text
+  FROM inventory_sheet
+),
+film_ids AS (
+  SELECT DISTINCT TRY_CAST(regexp_replace(film_id, '[^0-9]', '', 'g') AS BIGINT) AS id
+  FROM film_sheet WHERE film_id <> 'NULL'
+),
+refs AS (
+  SELECT 'rental.inventory_id->inventory' AS relation, inventory_id IS NULL AS is_null,
+         coalesce(inventory_id IN (SELECT inventory_id FROM inventory_sheet WHERE inventory_id IS NOT NULL), false) AS found
+  FROM rental_sheet
+  UNION ALL
+  SELECT 'rental.customer_id->customer', customer_id IS NULL,
+         coalesce(customer_id IN (SELECT customer_id FROM customer_sheet WHERE customer_id IS NOT NULL), false)
+  FROM rental_sheet
+  UNION ALL
+  SELECT 'inventory.film_id->film', film_id IS NULL,
+         coalesce(film_id IN (SELECT id FROM film_ids WHERE id IS NOT NULL), false)
+  FROM inv
+  UNION ALL
+  SELECT 'inventory.store_id->store', store_text IS NULL,
+         coalesce(TRY_CAST(store_text AS BIGINT) IN (SELECT store_id FROM store_sheet WHERE store_id IS NOT NULL), false)
+  FROM inv
+  UNION ALL
+  SELECT 'customer.store_id->store', store_id IS NULL,
+         coalesce(store_id IN (SELECT store_id FROM store_sheet WHERE store_id IS NOT NULL), false)
+  FROM customer_sheet
+)
+SELECT relation, count(*) AS n_rows, count(*) FILTER (WHERE is_null) AS n_null,
+       count(*) FILTER (WHERE NOT is_null AND NOT found) AS n_orphans
+FROM refs GROUP BY relation
+"""

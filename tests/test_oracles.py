@@ -25,6 +25,9 @@ ORACLES = [
     (checks.recover_surname_job, quality_sql.RECOVERED_NAMES_SQL),
     (checks.check_full_name, quality_sql.FULL_NAME_CHECK_SQL),
     (checks.violating_customers, quality_sql.VIOLATING_CUSTOMERS_SQL),
+    (profiles.customers_padded_nulls, quality_sql.CUSTOMER_PADDED_NULLS_SQL),
+    (profiles.films_null_containing, quality_sql.FILM_NULL_CONTAINING_SQL),
+    (analytics.orphan_references_job, quality_sql.ORPHAN_REFERENCES_SQL),
 ]
 
 
