@@ -28,6 +28,8 @@ ORACLES = [
     (profiles.customers_padded_nulls, quality_sql.CUSTOMER_PADDED_NULLS_SQL),
     (profiles.films_null_containing, quality_sql.FILM_NULL_CONTAINING_SQL),
     (analytics.orphan_references_job, quality_sql.ORPHAN_REFERENCES_SQL),
+    (analytics.segment_behaviour_job, quality_sql.SEGMENT_BEHAVIOUR_SQL),
+    (analytics.store_inventory_sales_job, quality_sql.STORE_SALES_SQL),
 ]
 
 
