@@ -13,7 +13,7 @@ _TS = (r"try_strptime(regexp_extract(regexp_replace(@COL@, '^" + WS + r"+|" + WS
        r"'^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}'), '%Y-%m-%d %H:%M:%S')")
 
 
-def _ts(column: str) -> str:
+def ts_rule(column: str) -> str:
     return _TS.replace("@COL@", column)
 
 
@@ -49,7 +49,7 @@ _CUSTOMER = (f"(SELECT * REPLACE ({EMAIL_SQL} AS email, {FIRST_NAME_SQL} AS firs
              f"{LAST_NAME_SQL} AS last_name) FROM customer_sheet)")
 
 _RULES = [
-    ("film", "last_update", "timestamp", f"{_ts('last_update')} IS NULL", _FILM),
+    ("film", "last_update", "timestamp", f"{ts_rule('last_update')} IS NULL", _FILM),
     ("inventory", "inventory_id", "digits", _DIGITS.format(c="inventory_id"), "inventory_sheet"),
     ("inventory", "film_id", "digits", _DIGITS.format(c="film_id"), "inventory_sheet"),
     ("inventory", "store_id", "digits", _DIGITS.format(c="regexp_replace(store_id, '[^0-9]', '', 'g')"),
@@ -57,15 +57,15 @@ _RULES = [
     ("rental", "inventory_id", "digits", _DIGITS.format(c="inventory_id"), _RENTAL),
     ("rental", "customer_id", "digits", _DIGITS.format(c="customer_id"), _RENTAL),
     ("rental", "staff_id", "digits", _DIGITS.format(c="staff_id"), _RENTAL),
-    ("rental", "rental_date", "timestamp", f"{_ts('rental_date')} IS NULL", _RENTAL),
-    ("rental", "return_date", "timestamp", f"{_ts('return_date')} IS NULL", _RENTAL),
-    ("rental", "last_update", "timestamp", f"{_ts('last_update')} IS NULL", _RENTAL),
+    ("rental", "rental_date", "timestamp", f"{ts_rule('rental_date')} IS NULL", _RENTAL),
+    ("rental", "return_date", "timestamp", f"{ts_rule('return_date')} IS NULL", _RENTAL),
+    ("rental", "last_update", "timestamp", f"{ts_rule('last_update')} IS NULL", _RENTAL),
     ("customer", "customer_id", "digits", _DIGITS.format(c="customer_id"), _CUSTOMER),
     ("customer", "store_id", "digits", _DIGITS.format(c="store_id"), _CUSTOMER),
     ("customer", "address_id", "digits", _DIGITS.format(c="address_id"), _CUSTOMER),
     ("customer", "active", "digits", _DIGITS.format(c="active"), _CUSTOMER),
-    ("customer", "create_date", "timestamp", f"{_ts('create_date')} IS NULL", _CUSTOMER),
-    ("customer", "last_update", "timestamp", f"{_ts('last_update')} IS NULL", _CUSTOMER),
+    ("customer", "create_date", "timestamp", f"{ts_rule('create_date')} IS NULL", _CUSTOMER),
+    ("customer", "last_update", "timestamp", f"{ts_rule('last_update')} IS NULL", _CUSTOMER),
     ("customer", "email", "email", _EMAIL_BAD, _CUSTOMER),
     ("customer", "first_name", "name", _NAME_BAD.format(c="first_name"), _CUSTOMER),
     ("customer", "last_name", "name", _NAME_BAD.format(c="last_name"), _CUSTOMER),
@@ -76,8 +76,8 @@ VALIDATION_SUITE_SQL = ("SELECT *, n_violations = 0 AS passed FROM (\n"
                         + "\nUNION ALL\n".join(_rule(*r) for r in _RULES) + "\n)")
 
 # The cleaned rental dates as wall-clock timestamps under the timestamp rule.
-TYPED_RENTAL_DATES_SQL = (f"SELECT rental_id, {_ts('rental_date')} AS rental_date, {_ts('return_date')} AS return_date, "
-                          f"{_ts('last_update')} AS last_update FROM {_RENTAL}")
+TYPED_RENTAL_DATES_SQL = (f"SELECT rental_id, {ts_rule('rental_date')} AS rental_date, {ts_rule('return_date')} AS return_date, "
+                          f"{ts_rule('last_update')} AS last_update FROM {_RENTAL}")
 
 # Each customer's stored email and names beside their repairs.
 CUSTOMER_REPAIRS_SQL = (f"SELECT customer_id, email, {EMAIL_SQL} AS email_cleaned, first_name, "
@@ -152,93 +152,24 @@ FILM_NULL_CONTAINING_SQL = (
     + ", num_voted_users, " + ", ".join(_null_containing(c) for c in (
         "rating", "special_features", "last_update", "workbook")) + " FROM film_sheet")
 
-# References between the cleaned tables that are null or name no row.
-ORPHAN_REFERENCES_SQL = r"""
-WITH inv AS (
-  SELECT inventory_id, film_id,
-         NULLIF(regexp_replace(store_id, '[^0-9]', '', 'g'), '') AS store_text
-  FROM inventory_sheet
-),
-film_ids AS (
-  SELECT DISTINCT TRY_CAST(regexp_replace(film_id, '[^0-9]', '', 'g') AS BIGINT) AS id
-  FROM film_sheet WHERE film_id <> 'NULL'
-),
-refs AS (
-  SELECT 'rental.inventory_id->inventory' AS relation, inventory_id IS NULL AS is_null,
-         coalesce(inventory_id IN (SELECT inventory_id FROM inventory_sheet WHERE inventory_id IS NOT NULL), false) AS found
-  FROM rental_sheet
-  UNION ALL
-  SELECT 'rental.customer_id->customer', customer_id IS NULL,
-         coalesce(customer_id IN (SELECT customer_id FROM customer_sheet WHERE customer_id IS NOT NULL), false)
-  FROM rental_sheet
-  UNION ALL
-  SELECT 'inventory.film_id->film', film_id IS NULL,
-         coalesce(film_id IN (SELECT id FROM film_ids WHERE id IS NOT NULL), false)
-  FROM inv
-  UNION ALL
-  SELECT 'inventory.store_id->store', store_text IS NULL,
-         coalesce(TRY_CAST(store_text AS BIGINT) IN (SELECT store_id FROM store_sheet WHERE store_id IS NOT NULL), false)
-  FROM inv
-  UNION ALL
-  SELECT 'customer.store_id->store', store_id IS NULL,
-         coalesce(store_id IN (SELECT store_id FROM store_sheet WHERE store_id IS NOT NULL), false)
-  FROM customer_sheet
-)
-SELECT relation, count(*) AS n_rows, count(*) FILTER (WHERE is_null) AS n_null,
-       count(*) FILTER (WHERE NOT is_null AND NOT found) AS n_orphans
-FROM refs GROUP BY relation
-"""
-
-_CURRENT_RENTALS = (
+CURRENT_RENTALS = (
     "cleaned_rentals AS (SELECT rental_id, rental_date, inventory_id, customer_id, "
     "CASE WHEN return_date IN ('NULL', 'null', '') THEN NULL ELSE return_date END AS return_date, staff_id, "
     "last_update, workbook AS source_file FROM rental_sheet),\n"
     "current_rentals AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY rental_id ORDER BY "
-    "source_file DESC, " + _ts("last_update") + " DESC NULLS LAST, rental_date DESC NULLS LAST, "
+    "source_file DESC, " + ts_rule("last_update") + " DESC NULLS LAST, rental_date DESC NULLS LAST, "
     "inventory_id DESC NULLS LAST, customer_id DESC NULLS LAST, return_date DESC NULLS LAST, "
     "staff_id DESC NULLS LAST, last_update DESC NULLS LAST) AS rn FROM cleaned_rentals) WHERE rn = 1)")
 
-_CURRENT_CUSTOMERS = (
+CURRENT_CUSTOMERS = (
     "cleaned_customers AS (SELECT customer_id, store_id, " + FIRST_NAME_SQL + " AS first_name, " + LAST_NAME_SQL
     + " AS last_name, " + EMAIL_SQL + " AS email, address_id, active, create_date, last_update, customer_id_old, "
     "segment, workbook AS source_file FROM customer_sheet),\n"
     "current_customers AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY "
-    "source_file DESC, " + _ts("last_update") + " DESC NULLS LAST, store_id DESC NULLS LAST, "
+    "source_file DESC, " + ts_rule("last_update") + " DESC NULLS LAST, store_id DESC NULLS LAST, "
     "first_name DESC NULLS LAST, last_name DESC NULLS LAST, email DESC NULLS LAST, address_id DESC NULLS LAST, "
     "active DESC NULLS LAST, create_date DESC NULLS LAST, last_update DESC NULLS LAST, "
     "customer_id_old DESC NULLS LAST, segment DESC NULLS LAST) AS rn FROM cleaned_customers) WHERE rn = 1)")
 
-_SEGMENT = ("CASE WHEN regexp_replace(segment, '^" + WS + "+|" + WS + "+$', '', 'g') IN ('NULL', '') THEN NULL "
+SEGMENT_TEXT = ("CASE WHEN regexp_replace(segment, '^" + WS + "+|" + WS + "+$', '', 'g') IN ('NULL', '') THEN NULL "
             "ELSE regexp_replace(segment, '^" + WS + "+|" + WS + "+$', '', 'g') END")
-
-# Rental behaviour per customer segment over current customer and rental rows.
-SEGMENT_BEHAVIOUR_SQL = (
-    "WITH " + _CURRENT_RENTALS + ",\n" + _CURRENT_CUSTOMERS + ",\n"
-    "cust AS (SELECT customer_id, " + _SEGMENT + " AS segment FROM current_customers),\n"
-    "timed AS (SELECT customer_id, " + _ts("rental_date") + " AS t0, " + _ts("return_date") + " AS t1 "
-    "FROM current_rentals WHERE customer_id IS NOT NULL),\n"
-    "per_customer AS (SELECT customer_id, count(*) AS n, count(*) FILTER (WHERE t1 IS NULL) AS nu, "
-    "sum(epoch(t1) - epoch(t0)) FILTER (WHERE t0 IS NOT NULL AND t1 IS NOT NULL) AS secs, "
-    "count(*) FILTER (WHERE t0 IS NOT NULL AND t1 IS NOT NULL) AS nt FROM timed GROUP BY customer_id)\n"
-    "SELECT segment, count(*) AS n_customers, CAST(coalesce(sum(n), 0) AS BIGINT) AS n_rentals, "
-    "CAST(coalesce(sum(nu), 0) AS BIGINT) AS n_unreturned, sum(secs) / sum(nt) / 86400.0 AS avg_rental_days "
-    "FROM cust LEFT JOIN per_customer USING (customer_id) GROUP BY segment")
-
-# Copies, rentals and rental revenue per store over current rental rows.
-STORE_SALES_SQL = (
-    "WITH " + _CURRENT_RENTALS + ",\n"
-    "per_copy AS (SELECT inventory_id, count(*) AS n FROM current_rentals WHERE inventory_id IS NOT NULL "
-    "GROUP BY inventory_id),\n"
-    "rate AS (SELECT id, max(r) AS rate FROM (SELECT TRY_CAST(regexp_replace(film_id, '[^0-9]', '', 'g') AS BIGINT) "
-    "AS id, TRY_CAST(NULLIF(regexp_replace(rental_rate, '[^0-9.-]', '', 'g'), '') AS DOUBLE) AS r FROM film_sheet "
-    "WHERE film_id <> 'NULL') WHERE id IS NOT NULL GROUP BY id),\n"
-    "inv AS (SELECT inventory_id, film_id, TRY_CAST(NULLIF(regexp_replace(store_id, '[^0-9]', '', 'g'), '') AS BIGINT) "
-    "AS store_key FROM inventory_sheet),\n"
-    "copies AS (SELECT inv.store_key, coalesce(p.n, 0) AS n, coalesce(p.n, 0) * "
-    "coalesce(CAST(rate.rate AS DECIMAL(18, 2)), 0) AS rev FROM inv LEFT JOIN per_copy p USING (inventory_id) "
-    "LEFT JOIN rate ON rate.id = inv.film_id),\n"
-    "per_store AS (SELECT store_key, count(*) AS nc, sum(n) AS nr, sum(rev) AS rev FROM copies "
-    "WHERE store_key IS NOT NULL GROUP BY store_key)\n"
-    "SELECT s.store_id, CAST(coalesce(nc, 0) AS BIGINT) AS n_copies, CAST(coalesce(nr, 0) AS BIGINT) AS n_rentals, "
-    "CAST(coalesce(rev, 0) AS DECIMAL(20, 2)) AS revenue FROM store_sheet s "
-    "LEFT JOIN per_store ON per_store.store_key = s.store_id")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from sheetsmith.plans import analytics, checks, film_sql, profile_sql, profiles, quality_sql
+from sheetsmith.plans import analytics, analytics_sql, checks, film_sql, profile_sql, profiles, quality_sql
 from tests.compare import assert_same
 
 ORACLES = [
@@ -27,9 +27,9 @@ ORACLES = [
     (checks.violating_customers, quality_sql.VIOLATING_CUSTOMERS_SQL),
     (profiles.customers_padded_nulls, quality_sql.CUSTOMER_PADDED_NULLS_SQL),
     (profiles.films_null_containing, quality_sql.FILM_NULL_CONTAINING_SQL),
-    (analytics.orphan_references_job, quality_sql.ORPHAN_REFERENCES_SQL),
-    (analytics.segment_behaviour_job, quality_sql.SEGMENT_BEHAVIOUR_SQL),
-    (analytics.store_inventory_sales_job, quality_sql.STORE_SALES_SQL),
+    (analytics.orphan_references_job, analytics_sql.ORPHAN_REFERENCES_SQL),
+    (analytics.segment_behaviour_job, analytics_sql.SEGMENT_BEHAVIOUR_SQL),
+    (analytics.store_inventory_sales_job, analytics_sql.STORE_SALES_SQL),
 ]
 
 
