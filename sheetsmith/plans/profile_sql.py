@@ -72,3 +72,54 @@ SELECT table_name, column_name, 'digits' AS rule, count(*) AS n_rows,
        count(*) FILTER (WHERE v IS NULL OR NOT regexp_full_match(v, '[0-9]+')) = 0 AS passed
 FROM ids GROUP BY table_name, column_name
 """
+
+
+def _sheet_columns():
+    from sheetsmith.sources.sheets import SHEET_NAMES, SHEET_SCHEMAS
+    return [(s, [(f.name, f.dataType.simpleString()) for f in SHEET_SCHEMAS[s].fields]) for s in SHEET_NAMES]
+
+
+_WS = r"[\t\n\v\f\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def _missing(name: str, dtype: str) -> str:
+    if dtype == "double":
+        return f"({name} IS NULL OR isnan({name}))"
+    if dtype == "string":
+        return f"({name} IS NULL OR regexp_full_match({name}, '{_WS}*NULL{_WS}*'))"
+    return f"({name} IS NULL)"
+
+
+def _present(name: str, dtype: str) -> str:
+    return f"({name} IS NOT NULL AND NOT isnan({name}))" if dtype == "double" else f"({name} IS NOT NULL)"
+
+
+# Missing values (null, NaN, padded NULL text) per sheet and column.
+MISSING_PER_COLUMN_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{s}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {_missing(c, t)}) AS n_missing "
+    f"FROM {s}_sheet" for s, cols in _sheet_columns() for c, t in cols)
+
+# Position, name, type and present values of every column of every sheet.
+COLUMN_INFO_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{s}' AS table_name, {i + 1} AS position, '{c}' AS column_name, '{t}' AS data_type, "
+    f"count(*) FILTER (WHERE {_present(c, t)}) AS n_non_null, count(*) AS n_rows FROM {s}_sheet"
+    for s, cols in _sheet_columns() for i, (c, t) in enumerate(cols))
+
+# Rows, columns, surplus repeats and missing cells per sheet.
+SHEET_OVERVIEW_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{s}' AS table_name, count(*) AS n_rows, {len(cols)} AS n_columns, "
+    f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {s}_sheet)) AS n_duplicates, "
+    f"sum({' + '.join(f'CAST({_missing(c, t)} AS BIGINT)' for c, t in cols)}) AS n_missing_cells FROM {s}_sheet"
+    for s, cols in _sheet_columns())
+
+_FILM_TEXT = [c for s, cols in _sheet_columns() if s == "film" for c, t in cols if t == "string" and c != "workbook"]
+
+# The 200 most frequent lower-cased words per text column of the raw film sheet.
+FILM_WORDS_SQL = (
+    "WITH words AS (\n" + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, unnest(regexp_extract_all(lower({c}), '[\\pL\\pN_][\\pL\\pN_'']*')) AS word "
+        f"FROM film_sheet WHERE {c} IS NOT NULL" for c in _FILM_TEXT)
+    + "\n), counts AS (SELECT column_name, word, count(*) AS n FROM words "
+      "WHERE NOT regexp_full_match(word, '\\p{Nd}+') GROUP BY column_name, word)\n"
+      "SELECT column_name, word, n, CAST(word_rank AS INTEGER) AS word_rank FROM (SELECT *, row_number() OVER "
+      "(PARTITION BY column_name ORDER BY n DESC, word ASC) AS word_rank FROM counts) WHERE word_rank <= 200")

@@ -28,6 +28,10 @@ ORACLES = [
     (profiles.customers_padded_nulls, quality_sql.CUSTOMER_PADDED_NULLS_SQL),
     (profiles.films_null_containing, quality_sql.FILM_NULL_CONTAINING_SQL),
     (analytics.orphan_references_job, analytics_sql.ORPHAN_REFERENCES_SQL),
+    (profiles.null_counts_job, profile_sql.MISSING_PER_COLUMN_SQL),
+    (profiles.table_info_job, profile_sql.COLUMN_INFO_SQL),
+    (profiles.sheet_overview_job, profile_sql.SHEET_OVERVIEW_SQL),
+    (profiles.film_word_frequencies, profile_sql.FILM_WORDS_SQL),
     (analytics.segment_behaviour_job, analytics_sql.SEGMENT_BEHAVIOUR_SQL),
     (analytics.store_inventory_sales_job, analytics_sql.STORE_SALES_SQL),
 ]
