@@ -48,7 +48,7 @@ _RENTAL = ("(SELECT * REPLACE (CASE WHEN return_date IN ('NULL', 'null', '') THE
 _CUSTOMER = (f"(SELECT * REPLACE ({EMAIL_SQL} AS email, {FIRST_NAME_SQL} AS first_name, "
              f"{LAST_NAME_SQL} AS last_name) FROM customer_sheet)")
 
-_RULES = [
+VALIDATION_RULES = [
     ("film", "last_update", "timestamp", f"{ts_rule('last_update')} IS NULL", _FILM),
     ("inventory", "inventory_id", "digits", _DIGITS.format(c="inventory_id"), "inventory_sheet"),
     ("inventory", "film_id", "digits", _DIGITS.format(c="film_id"), "inventory_sheet"),
@@ -73,7 +73,7 @@ _RULES = [
 
 # The nineteen rules of the validation suite over the cleaned tables.
 VALIDATION_SUITE_SQL = ("SELECT *, n_violations = 0 AS passed FROM (\n"
-                        + "\nUNION ALL\n".join(_rule(*r) for r in _RULES) + "\n)")
+                        + "\nUNION ALL\n".join(_rule(*r) for r in VALIDATION_RULES) + "\n)")
 
 # The cleaned rental dates as wall-clock timestamps under the timestamp rule.
 TYPED_RENTAL_DATES_SQL = (f"SELECT rental_id, {ts_rule('rental_date')} AS rental_date, {ts_rule('return_date')} AS return_date, "
@@ -117,7 +117,7 @@ FULL_NAME_CHECK_SQL = (
     "OR NOT regexp_full_match(coalesce(last_name, ''), '[a-zA-Z \\t\\n\\v\\f\\r]*')) AS n_violations "
     "FROM (" + _RECOVERED + "))")
 
-_CUSTOMER_RULES = [r for r in _RULES if r[0] == "customer"]
+_CUSTOMER_RULES = [r for r in VALIDATION_RULES if r[0] == "customer"]
 
 # Cleaned customer rows breaking a customer rule, with the sorted list of broken rules.
 VIOLATING_CUSTOMERS_SQL = (

@@ -2,7 +2,7 @@
 
 import pytest
 
-from sheetsmith.plans import analytics, analytics_sql, checks, film_sql, profile_sql, profiles, quality_sql
+from sheetsmith.plans import analytics, analytics_sql, checks, steps, steps_sql, film_sql, profile_sql, profiles, quality_sql
 from tests.compare import assert_same
 
 ORACLES = [
@@ -32,6 +32,21 @@ ORACLES = [
     (profiles.table_info_job, profile_sql.COLUMN_INFO_SQL),
     (profiles.sheet_overview_job, profile_sql.SHEET_OVERVIEW_SQL),
     (profiles.film_word_frequencies, profile_sql.FILM_WORDS_SQL),
+    (steps.trimmed_headers, steps_sql.TRIMMED_HEADERS_SQL),
+    (steps.film_without_dead_column, steps_sql.FILM_WITHOUT_DEAD_COLUMN_SQL),
+    (steps.film_null_sentinels, steps_sql.FILM_NULL_SENTINELS_SQL),
+    (steps.rental_null_tokens, steps_sql.RENTAL_NULL_TOKENS_SQL),
+    (steps.film_numeric_text, steps_sql.FILM_NUMERIC_TEXT_SQL),
+    (steps.digit_only_ids, steps_sql.DIGIT_ONLY_IDS_SQL),
+    (steps.repaired_emails, steps_sql.REPAIRED_EMAILS_SQL),
+    (steps.repaired_first_names, steps_sql.REPAIRED_FIRST_NAMES_SQL),
+    (steps.repaired_last_names, steps_sql.REPAIRED_LAST_NAMES_SQL),
+    (steps.customer_dates, steps_sql.CUSTOMER_DATES_SQL),
+    (steps.distinct_film_rows, steps_sql.DISTINCT_FILM_ROWS_SQL),
+    (steps.cleaned_digit_checks, steps_sql.CLEANED_DIGIT_CHECKS_SQL),
+    (steps.cleaned_timestamp_checks, steps_sql.CLEANED_TIMESTAMP_CHECKS_SQL),
+    (steps.cleaned_email_check, steps_sql.CLEANED_EMAIL_CHECK_SQL),
+    (steps.cleaned_name_checks, steps_sql.CLEANED_NAME_CHECKS_SQL),
     (analytics.segment_behaviour_job, analytics_sql.SEGMENT_BEHAVIOUR_SQL),
     (analytics.store_inventory_sales_job, analytics_sql.STORE_SALES_SQL),
 ]
