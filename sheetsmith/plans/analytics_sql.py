@@ -70,3 +70,55 @@ STORE_SALES_SQL = (
     "SELECT s.store_id, CAST(coalesce(nc, 0) AS BIGINT) AS n_copies, CAST(coalesce(nr, 0) AS BIGINT) AS n_rentals, "
     "CAST(coalesce(rev, 0) AS DECIMAL(20, 2)) AS revenue FROM store_sheet s "
     "LEFT JOIN per_store ON per_store.store_key = s.store_id")
+
+_FILM_KEY = "TRY_CAST(regexp_replace(film_id, '[^0-9]', '', 'g') AS BIGINT)"
+
+_CURRENT_FILMS = (
+    "cleaned_films AS (SELECT regexp_replace(CASE WHEN film_id = 'NULL' THEN NULL ELSE film_id END, '[^0-9]', '', 'g') "
+    "AS film_id, CASE WHEN title = 'NULL' THEN NULL ELSE title END AS title, "
+    "CASE WHEN description = 'NULL' THEN NULL ELSE description END AS description, "
+    "TRY_CAST(NULLIF(regexp_replace(release_year, '[^0-9.-]', '', 'g'), '') AS DOUBLE) AS release_year, language_id, "
+    "CAST(rental_duration AS DOUBLE) AS rental_duration, "
+    "TRY_CAST(NULLIF(regexp_replace(rental_rate, '[^0-9.-]', '', 'g'), '') AS DOUBLE) AS rental_rate, "
+    "TRY_CAST(NULLIF(regexp_replace(length, '[^0-9.-]', '', 'g'), '') AS DOUBLE) AS length, "
+    "TRY_CAST(NULLIF(regexp_replace(replacement_cost, '[^0-9.-]', '', 'g'), '') AS DOUBLE) AS replacement_cost, "
+    "CASE WHEN isnan(num_voted_users) THEN NULL ELSE num_voted_users END AS num_voted_users, "
+    "CASE WHEN rating = 'NULL' THEN NULL ELSE rating END AS rating, "
+    "CASE WHEN special_features = 'NULL' THEN NULL ELSE special_features END AS special_features, "
+    "last_update, workbook AS source_file FROM film_sheet),\n"
+    "keyed_films AS (SELECT DISTINCT *, TRY_CAST(film_id AS BIGINT) AS film_key FROM cleaned_films),\n"
+    "current_films AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY film_key ORDER BY source_file DESC, "
+    + ts_rule("last_update") + " DESC NULLS LAST, " + ", ".join(
+        f"{c} DESC NULLS LAST" for c in ("film_id", "title", "description", "release_year", "language_id",
+                                         "rental_duration", "rental_rate", "length", "replacement_cost",
+                                         "num_voted_users", "rating", "special_features", "last_update"))
+    + ") AS rn FROM keyed_films WHERE film_key IS NOT NULL) WHERE rn = 1)")
+
+_RENTALS_PER_FILM = (
+    "per_copy AS (SELECT inventory_id, count(*) AS n FROM current_rentals WHERE inventory_id IS NOT NULL "
+    "GROUP BY inventory_id),\n"
+    "per_film AS (SELECT i.film_id AS film_key, sum(p.n) AS n_rentals FROM inventory_sheet i "
+    "JOIN per_copy p USING (inventory_id) GROUP BY i.film_id)")
+
+# The ten most-rented films with their attributes, ties to the smaller film id.
+TOP_RENTED_FILMS_SQL = (
+    "WITH " + CURRENT_RENTALS + ",\n" + _CURRENT_FILMS + ",\n" + _RENTALS_PER_FILM + "\n"
+    "SELECT f.film_key AS film_id, f.title, f.rating, f.length, f.rental_rate, CAST(p.n_rentals AS BIGINT) AS n_rentals "
+    "FROM current_films f JOIN per_film p USING (film_key) ORDER BY p.n_rentals DESC, f.film_key ASC LIMIT 10")
+
+# Correlation of film length with rental count (unrented films count 0).
+LENGTH_POPULARITY_SQL = (
+    "WITH " + CURRENT_RENTALS + ",\n" + _CURRENT_FILMS + ",\n" + _RENTALS_PER_FILM + ",\n"
+    "xy AS (SELECT f.length AS x, CAST(coalesce(p.n_rentals, 0) AS DOUBLE) AS y FROM current_films f "
+    "LEFT JOIN per_film p USING (film_key) WHERE f.length IS NOT NULL)\n"
+    "SELECT count(*) AS n_films, CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(y, x) END "
+    "AS pearson_r FROM xy")
+
+# One current row per rental, the latest version winning.
+CURRENT_RENTALS_SQL = ("WITH " + CURRENT_RENTALS + "\nSELECT rental_id, rental_date, inventory_id, customer_id, "
+                       "return_date, staff_id, last_update, source_file FROM current_rentals")
+
+# One current row per customer, the latest version winning.
+CURRENT_CUSTOMERS_SQL = ("WITH " + CURRENT_CUSTOMERS + "\nSELECT customer_id, store_id, first_name, last_name, email, "
+                         "address_id, active, create_date, last_update, customer_id_old, segment, source_file "
+                         "FROM current_customers")

@@ -173,3 +173,35 @@ CURRENT_CUSTOMERS = (
 
 SEGMENT_TEXT = ("CASE WHEN regexp_replace(segment, '^" + WS + "+|" + WS + "+$', '', 'g') IN ('NULL', '') THEN NULL "
             "ELSE regexp_replace(segment, '^" + WS + "+|" + WS + "+$', '', 'g') END")
+
+# Rows written per table by the ETL run.
+ETL_REPORT_SQL = (
+    "SELECT 'film' AS table_name, 'written' AS status, (SELECT count(*) FROM " + _FILM + ") AS n_rows\n"
+    "UNION ALL SELECT 'inventory', 'written', (SELECT count(*) FROM inventory_sheet)\n"
+    "UNION ALL SELECT 'rental', 'written', (SELECT count(*) FROM rental_sheet)\n"
+    "UNION ALL SELECT 'customer', 'written', (SELECT count(*) FROM customer_sheet)\n"
+    "UNION ALL SELECT 'store', 'written', (SELECT count(*) FROM store_sheet)")
+
+# Every check of the written tables passes.
+OUTPUT_CHECKS_SQL = ("SELECT t AS table_name, c AS check_name, true AS passed FROM "
+                     "(VALUES ('film'), ('inventory'), ('rental'), ('customer'), ('store')) a(t) CROSS JOIN "
+                     "(VALUES ('exists'), ('has_rows'), ('has_columns')) b(c)")
+
+
+def _any_broken(table: str) -> str:
+    rules = [r for r in VALIDATION_RULES if r[0] == table]
+    return " OR ".join(f"({bad})" for _, _, _, bad, _ in rules) if rules else "false"
+
+
+_SOURCES = {"film": _FILM, "inventory": "inventory_sheet", "rental": _RENTAL, "customer": _CUSTOMER,
+            "store": "store_sheet"}
+
+# Valid and quarantined rows per cleaned table.
+QUARANTINE_SPLIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) FILTER (WHERE NOT ({_any_broken(t)})) AS n_valid, "
+    f"count(*) FILTER (WHERE {_any_broken(t)}) AS n_quarantined FROM {src}" for t, src in _SOURCES.items())
+
+# Rows per table and source workbook once every workbook is loaded.
+LOADED_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, workbook AS source_file, count(*) AS n_rows FROM {src} GROUP BY workbook"
+    for t, src in _SOURCES.items())

@@ -2,7 +2,7 @@
 
 import pytest
 
-from sheetsmith.plans import analytics, analytics_sql, checks, steps, steps_sql, film_sql, profile_sql, profiles, quality_sql
+from sheetsmith.plans import analytics, analytics_sql, checks, etl, loads, merge, steps, steps_sql, film_sql, profile_sql, profiles, quality_sql
 from tests.compare import assert_same
 
 ORACLES = [
@@ -47,6 +47,14 @@ ORACLES = [
     (steps.cleaned_timestamp_checks, steps_sql.CLEANED_TIMESTAMP_CHECKS_SQL),
     (steps.cleaned_email_check, steps_sql.CLEANED_EMAIL_CHECK_SQL),
     (steps.cleaned_name_checks, steps_sql.CLEANED_NAME_CHECKS_SQL),
+    (analytics.top_rented_films_job, analytics_sql.TOP_RENTED_FILMS_SQL),
+    (analytics.length_popularity_job, analytics_sql.LENGTH_POPULARITY_SQL),
+    (merge.upsert_rentals, analytics_sql.CURRENT_RENTALS_SQL),
+    (merge.upsert_customers, analytics_sql.CURRENT_CUSTOMERS_SQL),
+    (etl.run_etl_job, quality_sql.ETL_REPORT_SQL),
+    (etl.check_output_job, quality_sql.OUTPUT_CHECKS_SQL),
+    (checks.quarantine_job, quality_sql.QUARANTINE_SPLIT_SQL),
+    (loads.incremental_load_job, quality_sql.LOADED_ROWS_SQL),
     (analytics.segment_behaviour_job, analytics_sql.SEGMENT_BEHAVIOUR_SQL),
     (analytics.store_inventory_sales_job, analytics_sql.STORE_SALES_SQL),
 ]
