@@ -205,3 +205,36 @@ QUARANTINE_SPLIT_SQL = "\nUNION ALL\n".join(
 LOADED_ROWS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, workbook AS source_file, count(*) AS n_rows FROM {src} GROUP BY workbook"
     for t, src in _SOURCES.items())
+
+_ANY_SHAPES = [
+    (r"\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}\.\d{1,6}", "%Y-%m-%d %H:%M:%S.%f"),
+    (r"\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}", "%Y-%m-%d %H:%M:%S"),
+    (r"\d{4}-\d{1,2}-\d{1,2}T\d{1,2}:\d{1,2}:\d{1,2}\.\d{1,6}", "%Y-%m-%dT%H:%M:%S.%f"),
+    (r"\d{4}-\d{1,2}-\d{1,2}T\d{1,2}:\d{1,2}:\d{1,2}", "%Y-%m-%dT%H:%M:%S"),
+    (r"\d{4}-\d{1,2}-\d{1,2}", "%Y-%m-%d"),
+    (r"\d{4}/\d{1,2}/\d{1,2}", "%Y/%m/%d"),
+    (r"\d{1,2}/\d{1,2}/\d{4}", "%m/%d/%Y"),
+]
+
+
+def any_date(column: str) -> str:
+    """The accepted-formats parse: trimmed text in the first matching shape, read with its format."""
+    t = "regexp_replace(" + column + ", '^" + WS + "+|" + WS + "+$', '', 'g')"
+    return "CASE " + " ".join(f"WHEN regexp_full_match({t}, '{shape}') THEN try_strptime({t}, '{fmt}')"
+                              for shape, fmt in _ANY_SHAPES) + " END"
+
+
+# The raw rental date texts read with the accepted formats.
+RENTAL_DATES_ANY_SQL = (f"SELECT rental_id, {any_date('rental_date')} AS rental_date, "
+                        f"{any_date('return_date')} AS return_date, {any_date('last_update')} AS last_update "
+                        f"FROM rental_sheet")
+
+_DATE_COLUMNS = [("film", "last_update"), ("inventory", "last_update"), ("rental", "rental_date"),
+                 ("rental", "return_date"), ("rental", "last_update"), ("customer", "create_date"),
+                 ("customer", "last_update"), ("store", "last_update")]
+
+# Raw date values that no accepted format reads (null counts as a violation).
+DATES_ANY_CHECK_SQL = ("SELECT *, n_violations = 0 AS passed FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, 'dates_any' AS rule, count(*) AS n_rows, "
+    f"count(*) FILTER (WHERE ({any_date(c)}) IS NULL) AS n_violations FROM {t}_sheet" for t, c in _DATE_COLUMNS)
+    + "\n)")

@@ -55,6 +55,8 @@ ORACLES = [
     (etl.check_output_job, quality_sql.OUTPUT_CHECKS_SQL),
     (checks.quarantine_job, quality_sql.QUARANTINE_SPLIT_SQL),
     (loads.incremental_load_job, quality_sql.LOADED_ROWS_SQL),
+    (profiles.rental_dates_any, quality_sql.RENTAL_DATES_ANY_SQL),
+    (checks.check_dates_any, quality_sql.DATES_ANY_CHECK_SQL),
     (analytics.segment_behaviour_job, analytics_sql.SEGMENT_BEHAVIOUR_SQL),
     (analytics.store_inventory_sales_job, analytics_sql.STORE_SALES_SQL),
 ]
