@@ -89,12 +89,12 @@ def upsert_workbooks(spark: SparkSession, store_dir: str, sheet: str, key: str,
     # Each batch is a few workbooks: read without spreading, so no batch pays an extra shuffle.
     raw = read_sheet_table(spark, store_dir, sheet, spread=False)
     names = sorted(r[0] for r in raw.select("workbook").distinct().collect())
-    run_time = run_time_now()
+    # Cleaned once; each batch filters it by source workbook, and the filter still reaches the scan.
+    cleaned = RECIPES[sheet](raw, run_time_now(), None).select(*columns)
     for i in range(0, len(names), workbooks_per_batch):
         group = names[i: i + workbooks_per_batch]
         batch_id = group[0] if len(group) == 1 else f"{group[0]}--{group[-1]}"
-        cleaned = RECIPES[sheet](raw.where(F.col("workbook").isin(group)), run_time, None)
-        merge_batch(spark, table_dir, cleaned.select(*columns), key, batch_id)
+        merge_batch(spark, table_dir, cleaned.where(F.col("source_file").isin(group)), key, batch_id)
     return read_current(spark, table_dir)
 
 
