@@ -44,21 +44,20 @@ def sheet_path(folder: str, sheet: str) -> str:
     return f"{folder.rstrip('/')}/{sheet}_sheet.parquet"
 
 
-def spread_small_scan(df: DataFrame, bytes_per_partition: int = 1 << 20) -> DataFrame:
-    """Spread the rows of a scan that has fewer splits than its size and the cores call for.
+def spread_small_scan(df: DataFrame, fan_out: int = 8) -> DataFrame:
+    """Spread the rows of a scan that has far fewer splits than the session has cores.
 
-    A small table stored as a single row group is read by one task; the cleaning expressions after it
-    are CPU-bound, so a round-robin spread over about one partition per MiB (never more than the
-    session's cores) pays for its small shuffle.  A table with enough splits, or a tiny one, is left
-    alone (no shuffle is added).
+    A small table stored as a single row group is read by one task, and the cleaning expressions after
+    it are CPU-bound, so a round-robin spread to at most ``fan_out`` partitions per split (never more
+    than the cores) pays for its small shuffle.  A table with enough splits is left alone (no shuffle is
+    added), and a tiny one costs at most ``fan_out`` near-empty tasks.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:  # sessions without RDD or plan access (Spark Connect) keep the scan as it is
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
         return df
-    target = min(cores, -(-size // bytes_per_partition))
+    target = min(cores, fan_out * splits)
     return df.repartition(target) if target >= 2 * splits else df
 
 

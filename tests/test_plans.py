@@ -1,5 +1,8 @@
 """Physical-plan checks: no Python in the recipes, no shuffle where none is needed, scans shared and pruned."""
 
+import contextlib
+import io
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +13,11 @@ from sheetsmith.sources.sheets import read_sheet_table
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("sheet", ["film", "inventory", "rental", "customer", "store"])
