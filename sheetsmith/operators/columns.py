@@ -41,15 +41,6 @@ def text_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
 
 
-def numeric_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
-
-
-def map_columns(df: DataFrame, names: Sequence[str], fn: Callable[[Column], Column]) -> DataFrame:
-    """Apply ``fn`` to each named column in one projection."""
-    return df.withColumns({n: fn(F.col(f"`{n}`")) for n in names}) if names else df
-
-
 def add_lineage(df: DataFrame, sheet_name: str, run_time: dt.datetime | None, source_file: Column | str) -> DataFrame:
     """Append ``source_file``, ``sheet_name`` and ``processed_timestamp``.
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sheetsmith.functions import (clean_email, clean_first_name, clean_last_name, null_containing, null_padded,
                                   parse_timestamp, parse_timestamp_any)
 from sheetsmith.operators import profiling
-from sheetsmith.operators.columns import filter_equals, filter_null, rename_columns, select_by_type, text_columns
+from sheetsmith.operators.columns import (compare_cleaned, filter_equals, filter_null, rename_columns,
+                                         select_by_type, text_columns)
 from sheetsmith.plans.cleaning import cleaned_sheet
 from sheetsmith.plans.recipes import FILM_NUMERIC
 from sheetsmith.sources.sheets import SHEET_NAMES, read_sheet_table, read_sheet_tables
@@ -129,11 +130,8 @@ def films_null_containing(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def customer_repairs(spark: SparkSession, store_dir: str) -> DataFrame:
     """Each customer's stored email and names beside their repaired values."""
-    df = read_sheet_table(spark, store_dir, "customer")
-    return df.select("customer_id",
-                     "email", clean_email("email").alias("email_cleaned"),
-                     "first_name", clean_first_name("first_name").alias("first_name_cleaned"),
-                     "last_name", clean_last_name("last_name").alias("last_name_cleaned"))
+    repairs = {"email": clean_email, "first_name": clean_first_name, "last_name": clean_last_name}
+    return compare_cleaned(read_sheet_table(spark, store_dir, "customer"), repairs, keys=["customer_id"])
 
 
 RENTAL_DATES = ("rental_date", "return_date", "last_update")

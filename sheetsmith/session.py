@@ -47,11 +47,3 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
         os.makedirs(path, exist_ok=True)
     return path
 
-
-def checkpointed(df, spark: SparkSession):
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder."""
-    shared = shared_dir(spark)
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared)
-    return df.checkpoint(eager=True)

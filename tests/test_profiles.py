@@ -100,3 +100,15 @@ def test_exact_quartiles_match_numpy(spark, seed):
         assert r.n == len(values)
         for mine, want in zip((r.q1, r.median, r.q3), q):
             assert math.isclose(mine, want, rel_tol=1e-12, abs_tol=1e-9), (name, mine, want)
+
+
+def test_compare_then_promote_repairs(spark):
+    from sheetsmith.functions import clean_email
+    from sheetsmith.operators.columns import compare_cleaned, promote_cleaned
+    # made up for the test: addresses needing repair
+    df = spark.createDataFrame([(1, " a b@c.org"), (2, None)], "id long, email string")
+    side = compare_cleaned(df, {"email": clean_email}, keys=["id"])
+    assert side.columns == ["id", "email", "email_cleaned"]
+    promoted = promote_cleaned(side)
+    assert promoted.columns == ["id", "email"]
+    assert sorted(tuple(r) for r in promoted.collect()) == [(1, "ab@c.org"), (2, "@")]
