@@ -1,6 +1,6 @@
 """DuckDB SQL stating what the single-step jobs return, over the raw sheets."""
 
-from sheetsmith.plans.quality_sql import (EMAIL_SQL, FIRST_NAME_SQL, LAST_NAME_SQL, VALIDATION_RULES, WS, ts_rule)
+from sheetsmith.plans.quality_sql import EMAIL_SQL, FIRST_NAME_SQL, LAST_NAME_SQL, VALIDATION_RULES, ts_rule
 
 TRIMMED_HEADERS_SQL = "SELECT * FROM customer_sheet"
 
