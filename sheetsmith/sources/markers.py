@@ -8,7 +8,6 @@ URI when the session has a JVM gateway, and for local paths otherwise.
 from __future__ import annotations
 
 import os
-import shutil
 
 from pyspark.sql import SparkSession
 
@@ -77,15 +76,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return os.path.exists(path) if fs is None else bool(fs.exists(p))
 
 
-def remove_own_dir(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder this job created itself in the same run."""
-    fs, p = _fs(spark, path)
-    if fs is None:
-        shutil.rmtree(path, ignore_errors=True)
-    else:
-        fs.delete(p, True)
-
-
 def list_entries(spark: SparkSession, folder: str) -> list[str]:
     """Names of the files and folders directly in ``folder``, hidden and ``_``-prefixed ones left out."""
     fs, p = _fs(spark, folder)
