@@ -1,10 +1,10 @@
 """Keep one current row per key, the latest version winning.
 
 The winner of a key is the row with the greatest ``(version columns..., remaining columns...)`` tuple,
-computed with ``max(struct(...))`` in a hash aggregate.  The choice is commutative, associative and
-idempotent, so merging batches in any order, or one batch twice, gives the same table, and Spark can
-combine partial winners in each task before the shuffle (a key repeated many times costs one row per
-task).  Null version fields sort lowest.
+computed with ``max(struct(...))`` in an aggregate (sort-based, as the buffer is a struct).  The choice
+is commutative, associative and idempotent, so merging batches in any order, or one batch twice, gives
+the same table, and Spark combines partial winners in each task before the shuffle (a key repeated
+many times costs one row per task).  Null version fields sort lowest.
 """
 
 from __future__ import annotations

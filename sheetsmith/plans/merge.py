@@ -57,8 +57,9 @@ def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame, key: str,
     if path_exists(spark, data):
         # Only the buckets the batch touches are read: the semi-join on the partition column lets
         # dynamic partition pruning skip every other bucket folder at run time.
+        # The stored columns are the batch's; naming them skips a schema-inference job per merge.
         touched = batch.select(BUCKET).distinct()
-        stored = spark.read.parquet(data).join(touched, BUCKET, "left_semi")
+        stored = spark.read.schema(batch.schema).parquet(data).join(touched, BUCKET, "left_semi")
         rows = stored.unionByName(batch)
     else:
         rows = batch
