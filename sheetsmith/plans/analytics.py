@@ -57,6 +57,23 @@ def _as_id(c) -> F.Column:
     return F.col(c).cast("string").try_cast("bigint")
 
 
+def film_rates(films: DataFrame) -> DataFrame:
+    """The rate of each numeric film id: the greatest cleaned ``rental_rate`` of its rows, in cents."""
+    return (films.select(_as_id("film_id").alias("film_id"), "rental_rate").where(F.col("film_id").isNotNull())
+            .groupBy("film_id").agg(F.max("rental_rate").cast("decimal(18,2)").alias("rate")))
+
+
+def copy_rates(inventory: DataFrame, films: DataFrame) -> DataFrame:
+    """Per copy: the store its ``store_id`` text names and its film's rate (null when unknown)."""
+    return (inventory.select("inventory_id", "film_id", _as_id("store_id").alias("store_key"))
+            .join(film_rates(films), "film_id", "left").select("inventory_id", "store_key", "rate"))
+
+
+def _revenue(n: str, rate: str) -> F.Column:
+    """Rentals times rate, exact to the cent; an unknown rate earns nothing."""
+    return F.col(n).cast("decimal(18,0)") * F.coalesce(F.col(rate), F.lit(0).cast("decimal(18,2)"))
+
+
 def store_inventory_sales(stores: DataFrame, inventory: DataFrame, rentals: DataFrame, films: DataFrame) -> DataFrame:
     """Copies held, rentals of those copies and rental revenue per store, stores without copies included.
 
@@ -67,10 +84,8 @@ def store_inventory_sales(stores: DataFrame, inventory: DataFrame, rentals: Data
     rent = current_rows(rentals.drop("processed_timestamp", "sheet_name"), "rental_id").select("inventory_id")
     per_copy = rent.where(F.col("inventory_id").isNotNull()).groupBy("inventory_id").agg(
         F.count(F.lit(1)).alias("n_rentals"))
-    rate = films.select(_as_id("film_id").alias("film_id"), "rental_rate").where(F.col("film_id").isNotNull()) \
-        .groupBy("film_id").agg(F.max("rental_rate").cast("decimal(18,2)").alias("rate"))
     copies = inventory.select("inventory_id", "film_id", _as_id("store_id").alias("store_key"))
-    per_copy = copies.join(per_copy, "inventory_id", "left").join(rate, "film_id", "left").select(
+    per_copy = copies.join(per_copy, "inventory_id", "left").join(film_rates(films), "film_id", "left").select(
         "store_key", F.coalesce("n_rentals", F.lit(0)).alias("n_rentals"),
         (F.coalesce("n_rentals", F.lit(0)).cast("decimal(18,0)") * F.coalesce("rate", F.lit(0).cast("decimal(18,2)")))
         .alias("revenue"))
@@ -187,6 +202,60 @@ def length_popularity(films: DataFrame, inventory: DataFrame, rentals: DataFrame
                         .alias("pearson_r"))
 
 
+def customer_lifetime(customers: DataFrame, rentals: DataFrame, inventory: DataFrame, films: DataFrame) -> DataFrame:
+    """First and last rental, rentals and rental revenue per customer, customers without rentals included.
+
+    Customers and rentals count once per id, through their current rows.  Rentals are first counted per
+    (customer, copy), so the join to copy rates sees one row per pair however often a customer rents a
+    copy.  Rental times follow the timestamp rule; a rental with an invalid date still counts and earns.
+    Revenue is the rented film's rate summed over rentals (see :func:`store_inventory_sales`).
+    """
+    start = parse_timestamp("rental_date")
+    rent = current_rows(rentals.drop("processed_timestamp", "sheet_name"), "rental_id")
+    per_pair = rent.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "inventory_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min(start).alias("first"), F.max(start).alias("last"))
+    per_customer = (per_pair.join(copy_rates(inventory, films).select("inventory_id", "rate"), "inventory_id", "left")
+                    .groupBy("customer_id").agg(
+                        F.min("first").alias("first_rental"), F.max("last").alias("last_rental"),
+                        F.sum("n").alias("n_rentals"), F.sum(_revenue("n", "rate")).alias("revenue")))
+    cust = current_rows(customers.drop("processed_timestamp", "sheet_name"), "customer_id").select("customer_id")
+    return cust.join(per_customer, "customer_id", "left").select(
+        "customer_id", "first_rental", "last_rental",
+        F.coalesce("n_rentals", F.lit(0)).cast("bigint").alias("n_rentals"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(20,2)").alias("revenue"))
+
+
+def store_monthly_revenue(stores: DataFrame, inventory: DataFrame, rentals: DataFrame, films: DataFrame) -> DataFrame:
+    """Rentals and rental revenue per store and rental month (``yyyy-MM``), over current rental rows.
+
+    Rentals whose date fails the timestamp rule, or whose copy names no store of the store sheet, are
+    left out.  Rentals are counted per (copy, month) before the join to copy rates, so a hot copy is one
+    row per month.
+    """
+    month = F.date_format(parse_timestamp("rental_date"), "yyyy-MM")
+    rent = current_rows(rentals.drop("processed_timestamp", "sheet_name"), "rental_id").select(
+        "inventory_id", month.alias("month"))
+    per_copy = rent.where(F.col("inventory_id").isNotNull() & F.col("month").isNotNull()).groupBy(
+        "inventory_id", "month").agg(F.count(F.lit(1)).alias("n"))
+    copies = copy_rates(inventory, films).where(F.col("store_key").isNotNull())
+    per_store = per_copy.join(copies, "inventory_id").groupBy("store_key", "month").agg(
+        F.sum("n").alias("n_rentals"), F.sum(_revenue("n", "rate")).alias("revenue"))
+    known = stores.select(F.col("store_id").alias("store_key")).where(F.col("store_key").isNotNull()).distinct()
+    return per_store.join(known, "store_key", "left_semi").select(
+        F.col("store_key").alias("store_id"), "month", F.col("n_rentals").cast("bigint"),
+        F.col("revenue").cast("decimal(20,2)"))
+
+
+def customer_lifetime_job(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Per-customer rental lifetime over a sheet store."""
+    return customer_lifetime(*(cleaned_sheet(spark, store_dir, s) for s in ("customer", "rental", "inventory", "film")))
+
+
+def store_monthly_revenue_job(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Rentals and revenue per store and month over a sheet store."""
+    return store_monthly_revenue(*(cleaned_sheet(spark, store_dir, s) for s in ("store", "inventory", "rental", "film")))
+
+
 def top_rented_films_job(spark: SparkSession, store_dir: str) -> DataFrame:
     """The ten most-rented films of a sheet store."""
     return top_rented_films(*(cleaned_sheet(spark, store_dir, s) for s in ("film", "inventory", "rental")))

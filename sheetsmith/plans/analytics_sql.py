@@ -122,3 +122,30 @@ CURRENT_RENTALS_SQL = ("WITH " + CURRENT_RENTALS + "\nSELECT rental_id, rental_d
 CURRENT_CUSTOMERS_SQL = ("WITH " + CURRENT_CUSTOMERS + "\nSELECT customer_id, store_id, first_name, last_name, email, "
                          "address_id, active, create_date, last_update, customer_id_old, segment, source_file "
                          "FROM current_customers")
+
+_COPY_RATES = (
+    "rate AS (SELECT id, max(r) AS rate FROM (SELECT TRY_CAST(regexp_replace(film_id, '[^0-9]', '', 'g') AS BIGINT) "
+    "AS id, TRY_CAST(NULLIF(regexp_replace(rental_rate, '[^0-9.-]', '', 'g'), '') AS DOUBLE) AS r FROM film_sheet "
+    "WHERE film_id <> 'NULL') WHERE id IS NOT NULL GROUP BY id),\n"
+    "copy_rates AS (SELECT i.inventory_id, TRY_CAST(NULLIF(regexp_replace(i.store_id, '[^0-9]', '', 'g'), '') AS BIGINT) "
+    "AS store_key, CAST(rate.rate AS DECIMAL(18, 2)) AS rate FROM inventory_sheet i LEFT JOIN rate ON rate.id = i.film_id)")
+
+# First and last rental, rentals and revenue per current customer (customers without rentals included).
+CUSTOMER_LIFETIME_SQL = (
+    "WITH " + CURRENT_RENTALS + ",\n" + CURRENT_CUSTOMERS + ",\n" + _COPY_RATES + ",\n"
+    "rated AS (SELECT r.customer_id, " + ts_rule("r.rental_date") + " AS t, c.rate FROM current_rentals r "
+    "LEFT JOIN copy_rates c USING (inventory_id) WHERE r.customer_id IS NOT NULL),\n"
+    "per_customer AS (SELECT customer_id, min(t) AS f, max(t) AS l, count(*) AS n, sum(coalesce(rate, 0)) AS rev "
+    "FROM rated GROUP BY customer_id)\n"
+    "SELECT c.customer_id, p.f AS first_rental, p.l AS last_rental, CAST(coalesce(p.n, 0) AS BIGINT) AS n_rentals, "
+    "CAST(coalesce(p.rev, 0) AS DECIMAL(20, 2)) AS revenue FROM current_customers c "
+    "LEFT JOIN per_customer p USING (customer_id)")
+
+# Rentals and revenue per store of the store sheet and rental month, over current rental rows with a valid date.
+STORE_MONTHLY_REVENUE_SQL = (
+    "WITH " + CURRENT_RENTALS + ",\n" + _COPY_RATES + ",\n"
+    "dated AS (SELECT inventory_id, strftime(" + ts_rule("rental_date") + ", '%Y-%m') AS month FROM current_rentals)\n"
+    "SELECT c.store_key AS store_id, d.month, CAST(count(*) AS BIGINT) AS n_rentals, "
+    "CAST(sum(coalesce(c.rate, 0)) AS DECIMAL(20, 2)) AS revenue FROM dated d JOIN copy_rates c USING (inventory_id) "
+    "WHERE d.month IS NOT NULL AND c.store_key IN (SELECT store_id FROM store_sheet WHERE store_id IS NOT NULL) "
+    "GROUP BY c.store_key, d.month")

@@ -59,6 +59,8 @@ ORACLES = [
     (checks.check_dates_any, quality_sql.DATES_ANY_CHECK_SQL),
     (analytics.segment_behaviour_job, analytics_sql.SEGMENT_BEHAVIOUR_SQL),
     (analytics.store_inventory_sales_job, analytics_sql.STORE_SALES_SQL),
+    (analytics.customer_lifetime_job, analytics_sql.CUSTOMER_LIFETIME_SQL),
+    (analytics.store_monthly_revenue_job, analytics_sql.STORE_MONTHLY_REVENUE_SQL),
 ]
 
 
