@@ -315,6 +315,8 @@ def sheet_tables(cells: DataFrame, header_row: int = 1) -> dict[str, DataFrame]:
                             & (headers["header"] == layout_df["raw"])).select(
         headers["source_file"], headers["sheet_index"], layout_df["header"])
     data = cells.where(F.col("row_number") > header_row).join(per_file, ["source_file", "sheet_index"])
+    summaries = _kind_summaries(data)
+    zeros = {"other": 0, "number": 0, "fraction": 0, "date": 0, "boolean": 0}
     tables = {}
     for sheet, names in names_by_sheet.items():
         rows = data.where(F.col("sheet_name") == sheet)
@@ -322,25 +324,34 @@ def sheet_tables(cells: DataFrame, header_row: int = 1) -> dict[str, DataFrame]:
         vmap = F.map_from_arrays("header", F.slice(F.concat("values", F.array_repeat(F.lit(None).cast("string"), n)), 1, n))
         kmap = F.map_from_arrays("header", F.slice(F.concat("kinds", F.array_repeat(F.lit(None).cast("string"), n)), 1, n))
         rows = rows.select("source_file", vmap.alias("v"), kmap.alias("k"))
-        aggs = []
-        for i, name in enumerate(names):
-            k = F.element_at("k", F.lit(name))
-            v = F.element_at("v", F.lit(name))
-            aggs += [F.count_if(k.isin(TEXT, ERROR)).alias(f"o{i}"), F.count_if(k == NUMBER).alias(f"n{i}"),
-                     F.count_if((k == NUMBER) & v.rlike("[.eE]")).alias(f"f{i}"),
-                     F.count_if(k == DATE).alias(f"d{i}"), F.count_if(k == BOOLEAN).alias(f"b{i}")]
-        stats = rows.agg(*aggs).first()
         cols = []
-        for i, name in enumerate(names):
-            summary = {"other": stats[f"o{i}"], "number": stats[f"n{i}"],
-                       "fraction": stats[f"f{i}"],
-                       "date": stats[f"d{i}"], "boolean": stats[f"b{i}"]}
+        for name in names:
+            summary = summaries.get((sheet, name), zeros)
             typed, _ = _typed(F.element_at("v", F.lit(name)), F.element_at("k", F.lit(name)), summary)
             cols.append(typed.alias(name))
         tables[sheet] = rows.select(*cols, F.col("source_file").alias("workbook"))
     return tables
 
 
+def _kind_summaries(data: DataFrame) -> dict[tuple[str, str], dict]:
+    """Cell kinds counted per (sheet, column) for every sheet in one aggregate.
+
+    Each data row is unpivoted against its file's header, so one scan of the decoded cells serves all
+    sheets; partial aggregation leaves one row per column in each task, and one row per (sheet, column)
+    reaches the driver.
+    """
+    cell = F.transform("header", lambda name, i: F.struct(
+        name.alias("name"), F.get("values", i).alias("v"), F.get("kinds", i).alias("k")))
+    long = data.select("sheet_name", F.inline(cell))
+    k, v = F.col("k"), F.col("v")
+    stats = long.groupBy("sheet_name", "name").agg(
+        F.count_if(k.isin(TEXT, ERROR)).alias("other"), F.count_if(k == NUMBER).alias("number"),
+        F.count_if((k == NUMBER) & v.rlike("[.eE]")).alias("fraction"),
+        F.count_if(k == DATE).alias("date"), F.count_if(k == BOOLEAN).alias("boolean")).collect()
+    return {(r["sheet_name"], r["name"]): {f: r[f] for f in ("other", "number", "fraction", "date", "boolean")}
+            for r in stats}
+
+
 def read_workbook(spark: SparkSession, path: str, skip_sheets: int = 1,
                   positions: Sequence[int] | None = None, persist: bool = True) -> dict[str, DataFrame]:
     """Every sheet after the first ``skip_sheets`` of every workbook under ``path``, as ``{sheet: table}``.
