@@ -65,6 +65,20 @@ def test_workbook_cell_kinds(spark, scratch):
     assert only.count() == 3
 
 
+def test_same_column_name_typed_per_sheet(spark, scratch):
+    nums = ('<row r="1"><c r="A1" t="inlineStr"><is><t>v</t></is></c></row>'
+            '<row r="2"><c r="A2"><v>3</v></c></row><row r="3"><c r="A3"><v>4</v></c></row>')
+    texts = ('<row r="1"><c r="A1" t="inlineStr"><is><t>v</t></is></c><c r="B1" t="inlineStr"><is><t>w</t></is></c></row>'
+             '<row r="2"><c r="A2" t="inlineStr"><is><t>x</t></is></c></row>')
+    cover = '<row r="1"><c r="A1" t="inlineStr"><is><t>c</t></is></c></row>'
+    write_xlsx(f"{scratch}/m.xlsx", [("cover", cover), ("p", nums), ("q", texts)])
+    tables = workbook.read_workbook(spark, scratch)
+    assert dict(tables["p"].dtypes)["v"] == "bigint"
+    assert dict(tables["q"].dtypes) == {"v": "string", "w": "string", "workbook": "string"}
+    assert sorted(r.v for r in tables["p"].collect()) == [3, 4]
+    assert [(r.v, r.w) for r in tables["q"].collect()] == [("x", None)]
+
+
 def test_workbooks_align_by_header_name(spark, scratch):
     a = ('<row r="1"><c r="A1" t="inlineStr"><is><t>x</t></is></c><c r="B1" t="inlineStr"><is><t>y</t></is></c></row>'
          '<row r="2"><c r="A2"><v>1</v></c><c r="B2" t="inlineStr"><is><t>a</t></is></c></row>')
