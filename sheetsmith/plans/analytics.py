@@ -240,7 +240,7 @@ def store_monthly_revenue(stores: DataFrame, inventory: DataFrame, rentals: Data
     copies = copy_rates(inventory, films).where(F.col("store_key").isNotNull())
     per_store = per_copy.join(copies, "inventory_id").groupBy("store_key", "month").agg(
         F.sum("n").alias("n_rentals"), F.sum(_revenue("n", "rate")).alias("revenue"))
-    known = stores.select(F.col("store_id").alias("store_key")).where(F.col("store_key").isNotNull()).distinct()
+    known = stores.select(F.col("store_id").alias("store_key")).where(F.col("store_key").isNotNull())
     return per_store.join(known, "store_key", "left_semi").select(
         F.col("store_key").alias("store_id"), "month", F.col("n_rentals").cast("bigint"),
         F.col("revenue").cast("decimal(20,2)"))
