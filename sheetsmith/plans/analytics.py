@@ -246,6 +246,40 @@ def store_monthly_revenue(stores: DataFrame, inventory: DataFrame, rentals: Data
         F.col("revenue").cast("decimal(20,2)"))
 
 
+def overdue_returns(stores: DataFrame, inventory: DataFrame, rentals: DataFrame, films: DataFrame) -> DataFrame:
+    """Returned rentals and those kept longer than their film's rental duration, per store and rental month.
+
+    Over current rental rows whose rental and return dates both pass the timestamp rule.  A rental is
+    overdue when it was held more than ``rental_duration`` days (the greatest cleaned duration of its film
+    id); rentals of films without a duration are returned but never overdue.  Only stores of the store
+    sheet are reported.
+    """
+    start, end = parse_timestamp("rental_date"), parse_timestamp("return_date")
+    rent = current_rows(rentals.drop("processed_timestamp", "sheet_name"), "rental_id").select(
+        "inventory_id", start.alias("t0"), end.alias("t1"))
+    timed = rent.where(F.col("inventory_id").isNotNull() & F.col("t0").isNotNull() & F.col("t1").isNotNull())
+    durations = (films.select(_as_id("film_id").alias("film_id"), "rental_duration")
+                 .where(F.col("film_id").isNotNull()).groupBy("film_id")
+                 .agg(F.max("rental_duration").alias("days")))
+    copies = (inventory.select("inventory_id", "film_id", _as_id("store_id").alias("store_key"))
+              .where(F.col("store_key").isNotNull()).join(durations, "film_id", "left")
+              .select("inventory_id", "store_key", "days"))
+    held = F.timestamp_diff("SECOND", F.col("t0"), F.col("t1"))
+    per_store = timed.join(copies, "inventory_id").groupBy(
+        "store_key", F.date_format("t0", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_returned"),
+        F.count_if(held > F.col("days") * F.lit(86400)).alias("n_overdue"))
+    known = stores.select(F.col("store_id").alias("store_key")).where(F.col("store_key").isNotNull())
+    return per_store.join(known, "store_key", "left_semi").select(
+        F.col("store_key").alias("store_id"), "month", F.col("n_returned").cast("bigint"),
+        F.col("n_overdue").cast("bigint"))
+
+
+def overdue_returns_job(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Overdue returns per store and month over a sheet store."""
+    return overdue_returns(*(cleaned_sheet(spark, store_dir, s) for s in ("store", "inventory", "rental", "film")))
+
+
 def customer_lifetime_job(spark: SparkSession, store_dir: str) -> DataFrame:
     """Per-customer rental lifetime over a sheet store."""
     return customer_lifetime(*(cleaned_sheet(spark, store_dir, s) for s in ("customer", "rental", "inventory", "film")))

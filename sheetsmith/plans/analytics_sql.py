@@ -149,3 +149,19 @@ STORE_MONTHLY_REVENUE_SQL = (
     "CAST(sum(coalesce(c.rate, 0)) AS DECIMAL(20, 2)) AS revenue FROM dated d JOIN copy_rates c USING (inventory_id) "
     "WHERE d.month IS NOT NULL AND c.store_key IN (SELECT store_id FROM store_sheet WHERE store_id IS NOT NULL) "
     "GROUP BY c.store_key, d.month")
+
+# Returned rentals and rentals held longer than their film's duration, per store of the store sheet and month.
+OVERDUE_RETURNS_SQL = (
+    "WITH " + CURRENT_RENTALS + ",\n"
+    "durations AS (SELECT id, max(d) AS days FROM (SELECT TRY_CAST(regexp_replace(film_id, '[^0-9]', '', 'g') AS BIGINT) "
+    "AS id, CAST(rental_duration AS DOUBLE) AS d FROM film_sheet WHERE film_id <> 'NULL') WHERE id IS NOT NULL "
+    "GROUP BY id),\n"
+    "copies AS (SELECT i.inventory_id, TRY_CAST(NULLIF(regexp_replace(i.store_id, '[^0-9]', '', 'g'), '') AS BIGINT) "
+    "AS store_key, d.days FROM inventory_sheet i LEFT JOIN durations d ON d.id = i.film_id),\n"
+    "timed AS (SELECT inventory_id, " + ts_rule("rental_date") + " AS t0, " + ts_rule("return_date") + " AS t1 "
+    "FROM current_rentals)\n"
+    "SELECT c.store_key AS store_id, strftime(t.t0, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS n_returned, "
+    "CAST(count(*) FILTER (WHERE epoch(t.t1) - epoch(t.t0) > c.days * 86400) AS BIGINT) AS n_overdue "
+    "FROM timed t JOIN copies c USING (inventory_id) WHERE t.t0 IS NOT NULL AND t.t1 IS NOT NULL "
+    "AND c.store_key IS NOT NULL AND c.store_key IN (SELECT store_id FROM store_sheet WHERE store_id IS NOT NULL) "
+    "GROUP BY c.store_key, month")

@@ -61,6 +61,7 @@ ORACLES = [
     (analytics.store_inventory_sales_job, analytics_sql.STORE_SALES_SQL),
     (analytics.customer_lifetime_job, analytics_sql.CUSTOMER_LIFETIME_SQL),
     (analytics.store_monthly_revenue_job, analytics_sql.STORE_MONTHLY_REVENUE_SQL),
+    (analytics.overdue_returns_job, analytics_sql.OVERDUE_RETURNS_SQL),
 ]
 
 
