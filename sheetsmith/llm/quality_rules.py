@@ -211,6 +211,15 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
                              (~failed & rule.isNull()).alias("kept"), rule.alias("rule"))
 
 
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns and without moving their texts."""
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    judged = docs.select(F.struct(*columns).alias("document"), text_statistics("text").alias("s"))
+    rules = rules_from_labels(judged.select("document.doc_id", "s.*"), labels)
+    kept = judged.select("document", "s.*").filter(~F.expr(BASE_FAILED) & first_rule(rules).isNull())
+    return kept.select("document.*")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality verdict on every document, with rules learned from the labelled ones."""
     return judge_quality(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet"))
