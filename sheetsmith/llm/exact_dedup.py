@@ -74,7 +74,8 @@ def exact_duplicates(docs: DataFrame, mean_bytes: int = MEAN_CHUNK_BYTES, id_bit
     """
     recipes = chunk_recipes(docs, mean_bytes, id_bits)
     first = F.min(F.struct("doc_id", "row"))
-    groups = recipes.groupBy("ids").agg(first.alias("keeper"), F.count("*").alias("size")).filter("size > 1")
+    # Written first, so that the join below can split the rows of one very common text.
+    groups = saved(recipes.groupBy("ids").agg(first.alias("keeper"), F.count("*").alias("size")).filter("size > 1"), "groups")
     keeper = F.coalesce("keeper", F.struct("doc_id", "row"))
     return (recipes.join(groups, "ids", "left")
             .select("doc_id", keeper["doc_id"].alias("keep_id"), F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
