@@ -25,6 +25,15 @@ class Sentences:
     first: np.ndarray
 
 
+def bare_words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of all words without up to four punctuation marks on either side."""
+    left, right = (x.copy() for x in texts.words[:2])
+    for _ in range(4):
+        left += (left < right) & _EDGES[texts.data[np.minimum(left, len(texts.data) - 1)]]
+        right -= (left < right) & _EDGES[texts.data[right - 1]]
+    return left, right
+
+
 def split_sentences(texts: Texts, at_lines: bool = True) -> Sentences:
     """Equal hashes mean the same words in the same order, letter case, white space and outer punctuation aside.
 
@@ -41,10 +50,7 @@ def split_sentences(texts: Texts, at_lines: bool = True) -> Sentences:
         last[:-1] |= line[starts[1:]] > line[ends[:-1]]
     last[first[1:][first[1:] > 0] - 1] = True
     opening = np.flatnonzero(np.concatenate([[True], last[:-1]]))
-    left, right = starts.copy(), ends.copy()
-    for _ in range(4):
-        left += (left < right) & _EDGES[texts.data[np.minimum(left, len(texts.data) - 1)]]
-        right -= (left < right) & _EDGES[texts.data[right - 1]]
+    left, right = bare_words(texts)
     n_words = np.diff(np.append(opening, len(starts)))
     words = texts.lowered().hashes(left, right)
     place = np.arange(len(starts)) - np.repeat(opening, n_words)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sheetsmith.session import new_work_dir
 
@@ -14,3 +15,13 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     schema = df.schema
     df.write.parquet(path)
     return spark.read.schema(schema).parquet(path)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, fold: str, most_rows: int) -> DataFrame:
+    """``text`` and ``label`` of at most ``most_rows`` labelled documents that meet ``fold``, the same ones each time.
+
+    The rows are chosen by hash among the ids alone, so only their texts are moved.
+    """
+    chosen = (labels.filter(F.col(label).isNotNull() & F.expr(fold)).select(F.col("doc_id").alias("labelled_id"), F.col(label).alias("label"))
+              .orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(most_rows))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")).select("text", F.col("label").alias(label))
