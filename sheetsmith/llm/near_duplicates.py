@@ -24,7 +24,7 @@ from sheetsmith.llm.tables import saved
 from sheetsmith.llm.text_bytes import Texts, mixed, slices, windows
 
 #: Cells with content in which two similar sets agree at least.
-AGREEING = 2
+AGREEING = 6
 #: Empty cells that a sketch may have before its empty cells count as content, too.
 EMPTY = 4
 
@@ -133,12 +133,14 @@ def _read_buckets(shingle_words: int, similarity: int):
 
 
 def _read_sets(shingle_words: int):
+    """Each text's set under its own node, as rows that repeat an id may differ in text."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, texts in slices(batch.column(1)):
+            for _, texts in slices(batch.column(0)):
                 shingles, bounds = shingle_sets(texts, shingle_words)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, len(texts)),
+                    [pa.array(set_nodes(shingles, bounds)),
                      pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(shingles.view(np.int64)))], ["node", "shingles"])
 
     return run
@@ -170,10 +172,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
         .withColumn("hub", F.min(F.expr("shiftright(member, 1)")).over(by_bucket))
         .withColumn("far", F.max(F.expr("shiftright(member, 1)")).over(by_bucket)).filter("hub != far")
         .selectExpr("bucket", "shiftright(member, 1) as node", "member & 1 as guest", "hub").distinct(), "buckets")
-    # A node that meets another fewer than AGREEING times has no partner, and its text is not needed again.
-    wanted = members.groupBy("node").count().filter(F.col("count") >= AGREEING).join(firsts, "node").select("node", "first_id")
-    sets = saved(docs.join(wanted, F.col("doc_id") == F.col("first_id")).select("node", "text")
-                 .mapInArrow(_read_sets(shingle_words), "node bigint, shingles array<bigint>").dropDuplicates(["node"]), "sets")
+    # A node that shares fewer than AGREEING buckets has no partner, and its text is not needed again.
+    wanted = members.groupBy("node").count().filter(F.col("count") >= AGREEING).join(firsts, "node").select("first_id").distinct()
+    sets = saved(docs.join(wanted, F.col("doc_id") == F.col("first_id"), "left_semi").select("text")
+                 .mapInArrow(_read_sets(shingle_words), "node bigint, shingles array<bigint>"), "sets")
 
     often = F.col("count") >= AGREEING
     near_hub = members.filter("node != hub").selectExpr("hub as low", "node as high").groupBy("low", "high").count().filter(often)
