@@ -97,7 +97,10 @@ def _passes(buckets: np.ndarray, filled: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _read_names(length: int, shared: np.ndarray, mixed_runs: np.ndarray, bits: int):
-    """Rows of (name, text key, start, strings) for runs with company, and single strings where runs differ."""
+    """Rows of (name, text key, place) for runs with company, and for single strings where runs differ.
+
+    The place is the first string's start times ``length`` plus the number of strings, which is less than that.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -116,8 +119,9 @@ def _read_names(length: int, shared: np.ndarray, mixed_runs: np.ndarray, bits: i
                 place = np.concatenate([starts, each])
                 text = np.searchsorted(texts.offsets, place, "right") - 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(names.view(np.int64)), pa.array(keys[row + text]), pa.array((place - texts.offsets[text]).astype(np.int32)),
-                     pa.array(np.concatenate([ends - starts, np.ones(len(each), np.int64)]).astype(np.int32))], ["name", "key", "start", "strings"])
+                    [pa.array(names.view(np.int64)), pa.array(keys[row + text]),
+                     pa.array((place - texts.offsets[text]) * length + np.concatenate([ends - starts, np.ones(len(each), np.int64)]))],
+                    ["name", "key", "place"])
 
     return run
 
@@ -128,12 +132,12 @@ def _cut(length: int, digests: bool):
             for row, texts in slices(batch.column(1)):
                 repeats = batch.column(2).slice(row, len(texts))
                 counts = repeats.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-                flat = repeats.flatten()
-                starts = flat.field("start").to_numpy(zero_copy_only=False) + np.repeat(texts.offsets[:-1], counts)
-                ends = starts + flat.field("strings").to_numpy(zero_copy_only=False) + length - 1
+                starts, strings = np.divmod(repeats.flatten().to_numpy(zero_copy_only=False).astype(np.int64), length)
+                starts += np.repeat(texts.offsets[:-1], counts)
+                ends = starts + strings + length - 1
                 change = np.zeros(len(texts.data) + 1, np.int64)
-                np.add.at(change, starts.astype(np.int64), 1)
-                np.add.at(change, ends.astype(np.int64), -1)
+                np.add.at(change, starts, 1)
+                np.add.at(change, ends, -1)
                 gone = np.cumsum(change)[:-1] > 0
                 opening = gone.copy()
                 opening[1:] &= ~gone[:-1]
@@ -164,9 +168,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, digests: bool
                .filter("n > 1").select("bucket", F.expr("low != high").alias("differ")).persist())
     shared, differing = _filter(company, filter_bits), _filter(company.filter("differ"), filter_bits)
     company.unpersist()
-    names = texts.mapInArrow(_read_names(length, shared, differing, filter_bits), "name bigint, key bigint, start int, strings int")
+    names = texts.mapInArrow(_read_names(length, shared, differing, filter_bits), "name bigint, key bigint, place bigint")
     repeats = (names.withColumn("n", F.count("*").over(Window.partitionBy("name"))).filter("n > 1")
-               .groupBy("key").agg(F.collect_set(F.struct("start", "strings")).alias("repeats")))
+               .groupBy("key").agg(F.collect_set("place").alias("repeats")))
     kind = docs.schema["doc_id"].dataType.simpleString()
     result = "kept_sha256 string" if digests else "kept binary"
     return (docs.select("doc_id", "text", F.xxhash64("text").alias("key")).join(repeats, "key", "left").select("doc_id", "text", "repeats")
