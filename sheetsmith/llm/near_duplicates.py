@@ -5,9 +5,9 @@ differ in at most as many cells as the sets differ in shingles.  Similar sets of
 shingles; with a few cells more than that, some cells must agree.  Documents therefore meet in buckets named
 by a cell's place and content, and only those that meet often enough have their sets compared.
 
-Equal sets are one node from the start.  The others are first compared with the smallest node of their
-buckets alone; what that links needs no further comparison, so a large group of near copies costs about one
-comparison per copy.  Then all nodes that still share a bucket without being linked are compared.
+Equal sets are one node from the start.  The others are first compared with one node of each bucket alone, the
+one with the most company overall, which in a group of near copies is the text that they were made from.  What
+that links needs no further comparison, so a large group costs about one comparison per copy.  Then all nodes that still share a bucket without being linked are compared.
 """
 
 from __future__ import annotations
@@ -169,16 +169,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
     by_bucket = Window.partitionBy("bucket")
     members = saved(
         docs.select("text").mapInArrow(_read_buckets(shingle_words, similarity), "bucket bigint, member bigint")
-        .withColumn("hub", F.min(F.expr("shiftright(member, 1)")).over(by_bucket))
-        .withColumn("far", F.max(F.expr("shiftright(member, 1)")).over(by_bucket)).filter("hub != far")
-        .selectExpr("bucket", "shiftright(member, 1) as node", "member & 1 as guest", "hub").distinct(), "buckets")
+        .withColumn("low", F.min(F.expr("shiftright(member, 1)")).over(by_bucket))
+        .withColumn("high", F.max(F.expr("shiftright(member, 1)")).over(by_bucket)).filter("low != high")
+        .selectExpr("bucket", "shiftright(member, 1) as node", "member & 1 as guest").distinct(), "buckets")
     # A node that shares fewer than AGREEING buckets has no partner, and its text is not needed again.
     wanted = members.groupBy("node").count().filter(F.col("count") >= AGREEING).join(firsts, "node").select("first_id").distinct()
     sets = saved(docs.join(wanted, F.col("doc_id") == F.col("first_id"), "left_semi").select("text")
                  .mapInArrow(_read_sets(shingle_words), "node bigint, shingles array<bigint>"), "sets")
 
     often = F.col("count") >= AGREEING
-    near_hub = members.filter("node != hub").selectExpr("hub as low", "node as high").groupBy("low", "high").count().filter(often)
+    company = members.join(members.groupBy("bucket").agg(F.count("*").alias("size")), "bucket").groupBy("node").agg(F.sum("size").alias("company"))
+    hubs = members.join(company, "node").groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("hub"))
+    near_hub = members.join(hubs, "bucket").filter("node != hub").selectExpr("hub as low", "node as high").groupBy("low", "high").count().filter(often)
     links = saved(_verified(near_hub, sets, similarity), "links")
     linked = components(links)
     grouped = members.join(linked, F.col("node") == F.col("id"), "left").selectExpr("bucket", "node", "guest", "coalesce(component, node) as part")
