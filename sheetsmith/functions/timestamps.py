@@ -1,8 +1,8 @@
 """Timestamp parsing of date texts into wall-clock ``timestamp_ntz`` values.
 
-Both parsers pick the fields out of the text with one regular expression, split them and build the
-value with ``try_make_timestamp_ntz``, so they never raise under ANSI mode, reject impossible dates
-(``02-30``, month 13, hour 24) and do not depend on the session time zone or parser policy.
+Both parsers check the text's shape with a regular expression and cast it with ``try_cast``, so they never raise
+under ANSI mode, reject impossible dates and times (``02-30``, month 13, hour 24, second 60) and do not depend on
+the session time zone or parser policy.
 """
 
 from __future__ import annotations
@@ -14,37 +14,12 @@ from sheetsmith.functions.patterns import TS_PREFIX
 from sheetsmith.functions.text import strip_ws
 
 
-def _build(fields: Column, order: tuple[int, int, int, int | None, int | None, int | None],
-           fraction: int | None = None) -> Column:
-    """Timestamp from an array of digit strings, taking year, month, day, hour, minute, second by index."""
-    def part(i: int | None) -> Column:
-        return F.lit(0) if i is None else F.try_element_at(fields, F.lit(i)).try_cast("int")
-
-    y, mo, d, h, mi, s = order
-    sec = F.lit(0).cast("decimal(8,6)") if s is None else F.try_element_at(fields, F.lit(s)).try_cast("decimal(8,6)")
-    if fraction is not None:
-        frac = F.concat(F.lit("0."), F.try_element_at(fields, F.lit(fraction))).try_cast("decimal(8,6)")
-        sec = sec + F.coalesce(frac, F.lit(0).cast("decimal(8,6)"))
-    return F.try_make_timestamp_ntz(part(y), part(mo), part(d), part(h), part(mi), sec)
-
-
-def _fields(text: Column, pattern: str, separators: str) -> Column:
-    """The digit groups of ``text`` when ``pattern`` matches at its start (null otherwise)."""
-    return F.split(F.nullif(F.regexp_extract(text, pattern, 0), F.lit("")), separators)
-
-
-def _once(value: Column, fn) -> Column:
-    """``fn(value)`` with ``value`` computed once: it is bound to a lambda variable, so the regular
-    expressions behind it run once per row however often ``fn`` refers to it."""
-    return F.element_at(F.transform(F.array(value), fn), 1)
-
-
 def parse_timestamp(c: Column | str) -> Column:
     """The TS rule: trimmed text that begins with ``yyyy-M-d H:m:s``; later text is ignored.
 
     Date-only, slashed, impossible or junk text, and null, give null.
     """
-    return _once(_fields(strip_ws(c), TS_PREFIX, "[- :]"), lambda p: _build(p, (1, 2, 3, 4, 5, 6)))
+    return F.nullif(F.regexp_extract(strip_ws(c), TS_PREFIX, 0), F.lit("")).try_cast("timestamp_ntz")
 
 
 # Accepted whole-text formats of parse_timestamp_any, in the order they are tried.
@@ -56,19 +31,9 @@ DATE_FORMATS = (
     "M/d/yyyy",
 )
 
-_ANY_FORMATS = (
-    (r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}(\.\d{1,6})?\z", "[- :.]", (1, 2, 3, 4, 5, 6), 7),
-    (r"^\d{4}-\d{1,2}-\d{1,2}T\d{1,2}:\d{1,2}:\d{1,2}(\.\d{1,6})?\z", "[-T:.]", (1, 2, 3, 4, 5, 6), 7),
-    (r"^\d{4}-\d{1,2}-\d{1,2}\z", "-", (1, 2, 3, None, None, None), None),
-    (r"^\d{4}/\d{1,2}/\d{1,2}\z", "/", (1, 2, 3, None, None, None), None),
-    (r"^\d{1,2}/\d{1,2}/\d{4}\z", "/", (3, 1, 2, None, None, None), None),
-)
-
-
-def _builder(order, fraction):
-    def build(p: Column) -> Column:
-        return _build(p, order, fraction)
-    return build
+_DASHED = r"^\d{4}-\d{1,2}-\d{1,2}([ T]\d{1,2}:\d{1,2}:\d{1,2}(\.\d{1,6})?)?\z"
+_SLASHED = r"^\d{4}/\d{1,2}/\d{1,2}\z"
+_MONTH_FIRST = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
 
 
 def parse_timestamp_any(c: Column | str) -> Column:
@@ -78,11 +43,7 @@ def parse_timestamp_any(c: Column | str) -> Column:
     values give midnight.  Impossible dates, extra text or no match give null.  The first format whose
     shape matches decides: a matching text with an impossible date does not fall through to the next.
     """
-    def first_match(text: Column) -> Column:
-        out = None
-        for pattern, separators, order, fraction in _ANY_FORMATS:
-            value = _once(_fields(text, pattern, separators), _builder(order, fraction))
-            out = F.when(text.rlike(pattern), value) if out is None else out.when(text.rlike(pattern), value)
-        return out
-
-    return _once(strip_ws(c), first_match)
+    text = strip_ws(c)
+    dashed = (F.when(text.rlike(_DASHED), text).when(text.rlike(_SLASHED), F.translate(text, "/", "-"))
+              .when(text.rlike(_MONTH_FIRST), F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2")))
+    return dashed.try_cast("timestamp_ntz")

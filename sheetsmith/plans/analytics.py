@@ -21,6 +21,11 @@ def current_rows(cleaned: DataFrame, key: str) -> DataFrame:
                                          ("last_update", parse_timestamp("last_update"))])
 
 
+def _current_rentals(rentals: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of each rental's current row; no other column is read or moved."""
+    return current_rows(rentals.select("rental_id", *columns, "last_update", "source_file"), "rental_id").select(*columns)
+
+
 def segment_label(c) -> F.Column:
     """Segment trimmed of whitespace; ``NULL`` and the empty text become null; case kept."""
     s = strip_ws(c)
@@ -81,7 +86,7 @@ def store_inventory_sales(stores: DataFrame, inventory: DataFrame, rentals: Data
     current row.  Revenue is the rented film's rate (the greatest cleaned ``rental_rate`` of its film id)
     summed over rentals, exact to the cent.
     """
-    rent = current_rows(rentals.drop("processed_timestamp", "sheet_name"), "rental_id").select("inventory_id")
+    rent = _current_rentals(rentals, "inventory_id")
     per_copy = rent.where(F.col("inventory_id").isNotNull()).groupBy("inventory_id").agg(
         F.count(F.lit(1)).alias("n_rentals"))
     copies = inventory.select("inventory_id", "film_id", _as_id("store_id").alias("store_key"))
@@ -174,7 +179,7 @@ def current_films(films: DataFrame) -> DataFrame:
 
 def rentals_per_film(inventory: DataFrame, rentals: DataFrame) -> DataFrame:
     """Current rentals counted per film id: rentals per copy first, then copies joined to their film."""
-    rent = current_rows(rentals.drop("processed_timestamp", "sheet_name"), "rental_id").select("inventory_id")
+    rent = _current_rentals(rentals, "inventory_id")
     per_copy = rent.where(F.col("inventory_id").isNotNull()).groupBy("inventory_id").agg(
         F.count(F.lit(1)).alias("n"))
     return (inventory.select("inventory_id", F.col("film_id").alias("film_key")).join(per_copy, "inventory_id")
@@ -233,8 +238,7 @@ def store_monthly_revenue(stores: DataFrame, inventory: DataFrame, rentals: Data
     row per month.
     """
     month = F.date_format(parse_timestamp("rental_date"), "yyyy-MM")
-    rent = current_rows(rentals.drop("processed_timestamp", "sheet_name"), "rental_id").select(
-        "inventory_id", month.alias("month"))
+    rent = _current_rentals(rentals, "inventory_id", "rental_date").select("inventory_id", month.alias("month"))
     per_copy = rent.where(F.col("inventory_id").isNotNull() & F.col("month").isNotNull()).groupBy(
         "inventory_id", "month").agg(F.count(F.lit(1)).alias("n"))
     copies = copy_rates(inventory, films).where(F.col("store_key").isNotNull())
@@ -255,7 +259,7 @@ def overdue_returns(stores: DataFrame, inventory: DataFrame, rentals: DataFrame,
     sheet are reported.
     """
     start, end = parse_timestamp("rental_date"), parse_timestamp("return_date")
-    rent = current_rows(rentals.drop("processed_timestamp", "sheet_name"), "rental_id").select(
+    rent = _current_rentals(rentals, "inventory_id", "rental_date", "return_date").select(
         "inventory_id", start.alias("t0"), end.alias("t1"))
     timed = rent.where(F.col("inventory_id").isNotNull() & F.col("t0").isNotNull() & F.col("t1").isNotNull())
     durations = (films.select(_as_id("film_id").alias("film_id"), "rental_duration")
@@ -298,3 +302,14 @@ def top_rented_films_job(spark: SparkSession, store_dir: str) -> DataFrame:
 def length_popularity_job(spark: SparkSession, store_dir: str) -> DataFrame:
     """Correlation of film length with rentals over a sheet store."""
     return length_popularity(*(cleaned_sheet(spark, store_dir, s) for s in ("film", "inventory", "rental")))
+
+
+def staff_monthly_rentals(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Rentals per staff member and rental month (``yyyy-MM``), over current rental rows.
+
+    Rentals without a staff member have rows of their own; those whose date fails the timestamp rule are left out.
+    """
+    rentals = cleaned_sheet(spark, store_dir, "rental")
+    month = F.date_format(parse_timestamp("rental_date"), "yyyy-MM").alias("month")
+    return (_current_rentals(rentals, "staff_id", "rental_date").select("staff_id", month).where(F.col("month").isNotNull())
+            .groupBy("staff_id", "month").agg(F.count(F.lit(1)).alias("n_rentals")))

@@ -1,16 +1,17 @@
 """Merge batches into a table that keeps one current row per key (an upsert).
 
-The table lives in range buckets of its key (``bucket = key div bucket_width``), so ids that arrive
-together (ids grow over time) land in few buckets.  Merging a batch reads only the buckets the batch
-touches, picks the current row per key over stored rows plus the batch (see
-:mod:`sheetsmith.operators.current`) and overwrites just those bucket partitions.  The winner rule is order-free and idempotent, so a batch merged twice, or batches
-merged in any order, give the same table, and a merge interrupted part-way is repaired by rerunning
-it.  A marker per merged batch lets a rerun skip finished batches.
+The table lives in range buckets of its key (``bucket = key div bucket_width``), so ids that arrive together
+(ids grow over time) land in few buckets.  Merging a batch reads only the buckets it touches, picks the current
+row per key over stored rows plus the batch (see :mod:`sheetsmith.operators.current`) and writes those buckets to
+a folder of their own.  A marker then publishes the batch: it names the folder of every bucket.  Readers follow
+the latest marker, so a merge that stops at any point leaves the table as it was, and a rerun merges the batch
+again and skips the published ones.  Folders that no marker names any more may be deleted at any time.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +21,11 @@ from sheetsmith.plans.analytics import current_rows
 from sheetsmith.plans.cleaning import run_time_now
 from sheetsmith.plans.recipes import RECIPES
 from sheetsmith.session import new_work_dir
-from sheetsmith.sources.markers import list_markers, path_exists, write_marker
+from sheetsmith.sources.markers import list_markers, publish_marker, read_marker
 from sheetsmith.sources.sheets import read_sheet_table
 
 BUCKET = "key_bucket"
+_NUMBER_WIDTH = 8
 
 
 def _data(table_dir: str) -> str:
@@ -34,14 +36,26 @@ def _log(table_dir: str) -> str:
     return f"{table_dir.rstrip('/')}/_merged"
 
 
+def _published(spark: SparkSession, table_dir: str) -> tuple[list[str], dict[str, str]]:
+    """Ids of the merged batches in order, and the folder of each bucket."""
+    names = [m for m in list_markers(spark, _log(table_dir)) if m.endswith(".json") and not m.startswith(".")]
+    folders = json.loads(read_marker(spark, _log(table_dir), names[-1]))["folders"] if names else {}
+    return [m[_NUMBER_WIDTH + 1 : -len(".json")] for m in names], folders
+
+
 def merged_batches(spark: SparkSession, table_dir: str) -> set[str]:
     """Ids of the batches already merged into the table."""
-    return {m[: -len(".json")] for m in list_markers(spark, _log(table_dir)) if m.endswith(".json")}
+    return set(_published(spark, table_dir)[0])
+
+
+def _read_buckets(spark: SparkSession, table_dir: str, folders: dict[str, str]) -> DataFrame:
+    data = _data(table_dir)
+    return spark.read.parquet(*(f"{data}/{folder}/{BUCKET}={bucket}" for bucket, folder in folders.items()))
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The merged table, without its bucket column."""
-    return spark.read.parquet(_data(table_dir)).drop(BUCKET)
+    """The merged table."""
+    return _read_buckets(spark, table_dir, _published(spark, table_dir)[1])
 
 
 def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame, key: str, batch_id: str,
@@ -50,27 +64,17 @@ def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame, key: str,
 
     Returns False when the batch was merged before and nothing was done.
     """
-    if batch_id in merged_batches(spark, table_dir):
+    merged, folders = _published(spark, table_dir)
+    if batch_id in merged:
         return False
-    batch = batch.withColumn(BUCKET, F.floor(F.col(key) / F.lit(bucket_width)).cast("bigint"))
-    data = _data(table_dir)
-    if path_exists(spark, data):
-        # Only the buckets the batch touches are read: the semi-join on the partition column lets
-        # dynamic partition pruning skip every other bucket folder at run time.
-        # The stored columns are the batch's; naming them skips a schema-inference job per merge.
-        touched = batch.select(BUCKET).distinct()
-        stored = spark.read.schema(batch.schema).parquet(data).join(touched, BUCKET, "left_semi")
-        rows = stored.unionByName(batch)
-    else:
-        rows = batch
-    merged = current_rows(rows.drop(BUCKET), key).withColumn(
-        BUCKET, F.floor(F.col(key) / F.lit(bucket_width)).cast("bigint"))
-    # Dynamic partition overwrite replaces only the buckets present in ``merged``.  Every read of the
-    # old bucket files (recomputed shuffle inputs included) happens before the job commits, so the
-    # table can be rewritten in place; a merge stopped during the commit is repaired by rerunning it.
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(data))
-    write_marker(spark, _log(table_dir), f"{batch_id}.json", json.dumps({"batch": batch_id}))
+    bucket = F.coalesce(F.floor(F.col(key) / F.lit(bucket_width)).cast("bigint"), F.lit(-1))
+    touched = [str(r[0]) for r in batch.select(bucket).distinct().collect()]
+    stored = {b: folders[b] for b in touched if b in folders}
+    rows = _read_buckets(spark, table_dir, stored).unionByName(batch) if stored else batch
+    folder = f"{len(merged):0{_NUMBER_WIDTH}d}-{uuid.uuid4().hex[:12]}"
+    current_rows(rows, key).withColumn(BUCKET, bucket).write.partitionBy(BUCKET).parquet(f"{_data(table_dir)}/{folder}")
+    text = json.dumps({"batch": batch_id, "folders": folders | dict.fromkeys(touched, folder)})
+    publish_marker(spark, _log(table_dir), f"{len(merged):0{_NUMBER_WIDTH}d}-{batch_id}.json", text)
     return True
 
 
@@ -87,8 +91,7 @@ def upsert_workbooks(spark: SparkSession, store_dir: str, sheet: str, key: str,
 
     Batches already merged (also by an earlier, interrupted run) are skipped.
     """
-    # Each batch is a few workbooks: read without spreading, so no batch pays an extra shuffle.
-    raw = read_sheet_table(spark, store_dir, sheet, spread=False)
+    raw = read_sheet_table(spark, store_dir, sheet)
     names = sorted(r[0] for r in raw.select("workbook").distinct().collect())
     # Cleaned once; each batch filters it by source workbook, and the filter still reaches the scan.
     cleaned = RECIPES[sheet](raw, run_time_now(), None).select(*columns)

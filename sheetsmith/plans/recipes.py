@@ -50,7 +50,7 @@ def clean_film(df: DataFrame, run_time: dt.datetime | None, source_file: str | N
     cleaned.update({c: null_sentinel(c) for c in FILM_TEXT if c in types})
     cleaned.update({c: clean_numeric(c, types[c]) for c in FILM_MEASURES if c in types})
     if "num_voted_users" in types:
-        cleaned["num_voted_users"] = nan_to_null(F.col("num_voted_users").cast("double"))
+        cleaned["num_voted_users"] = nan_to_null(clean_numeric("num_voted_users", types["num_voted_users"]).cast("double"))
     df = df.withColumns(cleaned).drop("original_language_id").dropDuplicates()
     return _with_source(df, "film", run_time, source_file)
 

@@ -36,6 +36,17 @@ def write_marker(spark: SparkSession, folder: str, name: str, text: str = "") ->
     out.close()
 
 
+def publish_marker(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Create a new marker so that readers see all of it or none: written under a hidden name, then renamed."""
+    write_marker(spark, folder, f".{name}.part", text)
+    hidden, final = f"{folder.rstrip('/')}/.{name}.part", f"{folder.rstrip('/')}/{name}"
+    fs, p = _fs(spark, hidden)
+    if fs is None:
+        os.replace(hidden, final)
+    elif not fs.rename(p, _fs(spark, final)[1]):
+        raise OSError(f"could not publish {final}")
+
+
 def read_marker(spark: SparkSession, folder: str, name: str) -> str | None:
     """Text of a marker, or None when it does not exist."""
     path = f"{folder.rstrip('/')}/{name}"

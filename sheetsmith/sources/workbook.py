@@ -37,9 +37,6 @@ CELLS_SCHEMA = StructType([
     StructField("kinds", ArrayType(StringType()), False),
 ])
 
-# Header layouts broadcast to the decoded rows at most; more are joined with a shuffle.
-MAX_BROADCAST_LAYOUTS = 10_000
-
 # Cell kinds emitted by the decoder.
 NUMBER, TEXT, BOOLEAN, DATE, ERROR = "n", "s", "b", "d", "e"
 
@@ -308,9 +305,6 @@ def sheet_tables(cells: DataFrame, header_row: int = 1) -> dict[str, DataFrame]:
     if not fixed:
         return {}
     layout_df = spark.createDataFrame(fixed, "sheet_name string, raw array<string>, header array<string>")
-    # One row per distinct layout, counted above: broadcast only while that count is small.
-    if len(fixed) <= MAX_BROADCAST_LAYOUTS:
-        layout_df = F.broadcast(layout_df)
     per_file = headers.join(layout_df, (headers["sheet_name"] == layout_df["sheet_name"])
                             & (headers["header"] == layout_df["raw"])).select(
         headers["source_file"], headers["sheet_index"], layout_df["header"])

@@ -12,13 +12,9 @@ from pyspark.sql import functions as F
 
 from sheetsmith.functions import parse_timestamp
 from sheetsmith.plans.recipes import clean_rental
+from sheetsmith.sources.markers import path_exists
 from sheetsmith.sources.sheets import SHEET_SCHEMAS
 
-# How late a rental row may arrive after its rental month and still count there: six months, with a
-# month of margin because the watermark follows the latest month seen in earlier micro-batches.
-LATE_ROWS_DELAY = "217 days"
-
-
 def rental_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Raw rental rows from Parquet files landing in ``landing_dir``, oldest file first."""
     return (spark.readStream.schema(SHEET_SCHEMAS["rental"])
@@ -42,40 +38,48 @@ def stream_clean_rentals(spark: SparkSession, landing_dir: str, table_dir: str,
     return writer.start(table_dir)
 
 
-def _write_month_counts(counts_dir: str):
+def _write_new_rentals(pairs_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Each micro-batch writes the counts it adds under its own id, replacing an earlier attempt of
-        # the same micro-batch, so a replay after a restart never counts twice.
-        (batch.groupBy("month").agg(F.count(F.lit(1)).alias("n_rentals"))
-         .write.mode("overwrite").parquet(f"{counts_dir}/batch_id={batch_id}"))
+        """Keep the micro-batch's (month, rental) pairs that no other micro-batch has stored, under its own id.
+
+        A replay after a restart replaces its earlier attempt, which it does not count as stored.
+        """
+        spark = batch.sparkSession
+        batch = batch.distinct().persist()
+        months = [r.month for r in batch.select("month").distinct().collect()]
+        if path_exists(spark, pairs_dir):
+            stored = (spark.read.schema(_PAIRS).parquet(pairs_dir)
+                      .where(F.col("month").isin(months) & (F.col("batch_id") != batch_id)).select("month", "rental_id"))
+            new = batch.join(stored, ["month", "rental_id"], "left_anti")
+        else:
+            new = batch
+        new.write.mode("overwrite").partitionBy("month").parquet(f"{pairs_dir}/batch_id={batch_id}")
+        batch.unpersist()
     return write
 
 
+_PAIRS = "rental_id bigint, batch_id bigint, month string"
+
+
 def stream_monthly_rentals(spark: SparkSession, landing_dir: str, counts_dir: str, checkpoint_dir: str,
-                           files_per_trigger: int = 1, available_now: bool = True,
-                           late_rows_delay: str = LATE_ROWS_DELAY):
+                           files_per_trigger: int = 1, available_now: bool = True):
     """Running count of distinct rentals per rental month while workbooks stream in.
 
-    Rows whose rental date fails the timestamp rule are left out.  A rental id counts once per month:
-    the first row of each ``(month, rental_id)`` passes a streaming de-duplication whose state is kept
-    until the watermark (the latest month seen minus ``late_rows_delay``) passes the month, so late and
-    re-exported rows are recognised.  Each micro-batch's new pairs are counted per month and written
-    under the micro-batch id; :func:`monthly_rental_counts` sums them.  Returns the started query.
+    Rows whose rental date fails the timestamp rule are left out.  A rental id counts once per month, however
+    late or often it arrives: each micro-batch stores the ``(month, rental_id)`` pairs that are new, and reads
+    only the months that it touches to find out.  :func:`monthly_rental_counts` counts the stored pairs.
+    Returns the started query.
     """
     rows = clean_rental(rental_stream(spark, landing_dir, files_per_trigger), None)
     start = parse_timestamp("rental_date")
-    pairs = (rows.select("rental_id", start.alias("ts")).where(F.col("ts").isNotNull())
-             .select("rental_id", F.date_trunc("month", F.col("ts").cast("timestamp")).alias("month_start"))
-             .withWatermark("month_start", late_rows_delay)
-             .dropDuplicates(["month_start", "rental_id"])
-             .select(F.date_format("month_start", "yyyy-MM").alias("month"), "rental_id"))
+    pairs = rows.select(F.date_format(start, "yyyy-MM").alias("month"), "rental_id").where(F.col("month").isNotNull())
     writer = (pairs.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(_write_month_counts(counts_dir)))
+              .foreachBatch(_write_new_rentals(counts_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def monthly_rental_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
     """The running result of :func:`stream_monthly_rentals`: ``(month, n_rentals)``."""
-    return (spark.read.parquet(counts_dir).groupBy("month")
-            .agg(F.sum("n_rentals").cast("bigint").alias("n_rentals")))
+    return (spark.read.schema(_PAIRS).parquet(counts_dir).groupBy("month")
+            .agg(F.count(F.lit(1)).alias("n_rentals")))

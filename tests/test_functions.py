@@ -117,3 +117,9 @@ def test_repairs_match_plain_python_on_odd_sheet(spark, odd):
         assert r[5] == ref.name(r[4], surname=True)
         assert r[7] == ref.timestamp(r[6])
         assert r[8] == ref.timestamp_any(r[6])
+
+
+def test_second_sixty_is_impossible(spark):
+    texts = ["2005-12-31 23:59:60", "2005-12-31 23:59:59", "2005-1-2 3:4:5xyz", "2005-12-31 24:00:00"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_timestamp("t").alias("a"), parse_timestamp_any("t").alias("b"))
+    assert [(r.a is None, r.b is None) for r in df.collect()] == [(True, True), (False, False), (False, True), (True, True)]

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sheetsmith.plans import analytics, checks, cleaning, etl, loads, merge, profiles
+from sheetsmith.sources import markers
+from sheetsmith.sources.sheets import SHEET_SCHEMAS
 from tests import plain_rules as ref
 
 
@@ -257,3 +259,31 @@ def test_incremental_load_resumes_without_repeats(spark, sf001, scratch):
         b = sorted((tuple(r) for r in spark.read.parquet(f"{etl_dir}/{t}").select(*order).collect()), key=_order)
         assert a == b, t
     assert final.where(F.col("n_rows") <= 0).count() == 0
+
+
+@pytest.mark.parametrize("step", ["publish_marker", "write_marker"])
+def test_merge_stopped_while_publishing_loses_no_rows(spark, scratch, monkeypatch, step):
+    def batch(low, high, seen):
+        return spark.range(low, high).selectExpr("id as customer_id", f"'2005-01-0{seen} 10:00:00' as last_update", f"'w{seen}.xlsx' as source_file")
+
+    def stop(*_):
+        raise RuntimeError("stopped for this test")
+
+    merge.merge_batch(spark, scratch, batch(0, 10, 1), "customer_id", "w1", bucket_width=4)
+    with monkeypatch.context() as patch:
+        patch.setattr(merge if step == "publish_marker" else markers, step, stop)
+        with pytest.raises(RuntimeError):
+            merge.merge_batch(spark, scratch, batch(6, 12, 2), "customer_id", "w2", bucket_width=4)
+    assert merge.read_current(spark, scratch).count() == 10
+    assert merge.merge_batch(spark, scratch, batch(6, 12, 2), "customer_id", "w2", bucket_width=4)
+    rows = {r.customer_id: r.source_file for r in merge.read_current(spark, scratch).collect()}
+    assert rows == {i: "w2.xlsx" if i >= 6 else "w1.xlsx" for i in range(12)}
+
+
+def test_staff_monthly_rentals_count_current_rows(spark, scratch):
+    rows = [(1, "2005-01-02 10:00:00", 1, 1, None, 1, "2005-01-02 10:00:00", "a"), (1, "2005-02-02 10:00:00", 1, 1, None, 2, "2005-02-03 10:00:00", "b"),
+            (2, " 2005-02-07 10:00:00", 1, 1, None, 2, "2005-02-07 10:00:00", "b"), (3, "2005-02-30 10:00:00", 1, 1, None, 2, "2005-02-07 10:00:00", "b"),
+            (4, "2005-02-07 10:00:00", None, None, None, None, "2005-02-07 10:00:00", "b")]
+    spark.createDataFrame(rows, SHEET_SCHEMAS["rental"]).write.parquet(f"{scratch}/rental_sheet.parquet")
+    found = {(r.staff_id, r.month, r.n_rentals) for r in analytics.staff_monthly_rentals(spark, scratch).collect()}
+    assert found == {(2, "2005-02", 2), (None, "2005-02", 1)}

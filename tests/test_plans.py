@@ -22,18 +22,18 @@ def plan(df) -> str:
 
 @pytest.mark.parametrize("sheet", ["film", "inventory", "rental", "customer", "store"])
 def test_recipes_run_without_python_workers(spark, sf001, sheet):
-    p = plan(RECIPES[sheet](read_sheet_table(spark, sf001, sheet, spread=False), None))
+    p = plan(RECIPES[sheet](read_sheet_table(spark, sf001, sheet), None))
     assert "EvalPython" not in p and "PythonUDF" not in p
 
 
 @pytest.mark.parametrize("sheet", ["inventory", "rental", "customer", "store"])
 def test_row_wise_recipes_do_not_shuffle(spark, sf001, sheet):
-    p = plan(RECIPES[sheet](read_sheet_table(spark, sf001, sheet, spread=False), None))
+    p = plan(RECIPES[sheet](read_sheet_table(spark, sf001, sheet), None))
     assert "Exchange" not in p
 
 
 def test_validation_scans_each_table_once(spark, sf001):
-    tables = {t: read_sheet_table(spark, sf001, t, spread=False) for t in ("film", "inventory", "rental", "customer")}
+    tables = {t: read_sheet_table(spark, sf001, t) for t in ("film", "inventory", "rental", "customer")}
     cleaned = {t: RECIPES[t](df, None) for t, df in tables.items()}
     p = plan(checks.validate_tables(cleaned))
     assert p.count("FileScan parquet") == 4
@@ -52,6 +52,6 @@ def test_projection_prunes_columns(spark, sf001):
 
 
 def test_top_words_are_cut_before_the_shuffle(spark, sf001):
-    films = read_sheet_table(spark, sf001, "film", spread=False)
+    films = read_sheet_table(spark, sf001, "film")
     p = plan(profiling.word_frequencies(films, ["title", "description"], 200))
     assert "WindowGroupLimit" in p

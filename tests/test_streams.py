@@ -60,3 +60,11 @@ def test_monthly_counts_take_late_and_repeated_rows(spark, scratch):
     q.awaitTermination()
     again = {r.month: r.n_rentals for r in rentals.monthly_rental_counts(spark, f"{scratch}/counts").collect()}
     assert again == got
+
+
+def test_a_date_far_ahead_does_not_stop_later_rows_from_counting(spark, scratch):
+    land(spark, scratch, [[row(1, " 2055-01-02 10:00:00", "w1.xlsx")], [row(2, " 2005-03-02 10:00:00", "w2.xlsx")],
+                          [row(2, " 2005-03-02 10:00:00", "w3.xlsx"), row(3, " 2005-03-09 10:00:00", "w3.xlsx")]])
+    rentals.stream_monthly_rentals(spark, f"{scratch}/files/*", f"{scratch}/counts", f"{scratch}/ckpt").awaitTermination()
+    got = {r.month: r.n_rentals for r in rentals.monthly_rental_counts(spark, f"{scratch}/counts").collect()}
+    assert got == {"2055-01": 1, "2005-03": 2}
