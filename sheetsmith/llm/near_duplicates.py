@@ -6,8 +6,9 @@ shingles; with a few cells more than that, some cells must agree.  Documents the
 by a cell's place and content, and only those that meet often enough have their sets compared.
 
 Equal sets are one node from the start.  The others are first compared with one node of each bucket alone, the
-one with the most company overall, which in a group of near copies is the text that they were made from.  What
-that links needs no further comparison, so a large group costs about one comparison per copy.  Then all nodes that still share a bucket without being linked are compared.
+one with the most company overall, which in a group of near copies is the text that they were made from, and then
+with a few others in the same way.  What that links needs no further comparison, so a large group costs a few
+comparisons per copy.  Then all nodes that still share a bucket without being linked are compared.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from sheetsmith.llm.text_bytes import Texts, mixed, slices, windows
 AGREEING = 6
 #: Empty cells that a sketch may have before its empty cells count as content, too.
 EMPTY = 4
+#: Times that all nodes are compared with one node of each bucket before the remaining pairs are.
+HUB_TURNS = 4
 
 
 def size_bands(similarity: int, largest: int) -> np.ndarray:
@@ -179,13 +182,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
 
     often = F.col("count") >= AGREEING
     company = members.join(members.groupBy("bucket").agg(F.count("*").alias("size")), "bucket").groupBy("node").agg(F.sum("size").alias("company"))
-    hubs = members.join(company, "node").groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("hub"))
-    near_hub = members.join(hubs, "bucket").filter("node != hub").selectExpr("hub as low", "node as high").groupBy("low", "high").count().filter(often)
-    links = saved(_verified(near_hub, sets, similarity), "links")
-    linked = components(links)
-    grouped = members.join(linked, F.col("node") == F.col("id"), "left").selectExpr("bucket", "node", "guest", "coalesce(component, node) as part")
-    mixed_buckets = grouped.groupBy("bucket").agg(F.min("part").alias("a"), F.max("part").alias("b")).filter("a != b").select("bucket")
-    open_ = saved(grouped.join(mixed_buckets, "bucket", "left_semi"), "open")
+    open_ = saved(members.join(company, "node").withColumn("part", F.col("node")), "open")
+    links = None
+    for turn in range(HUB_TURNS):
+        order = F.col("company") if turn == 0 else F.xxhash64("node", F.lit(turn))
+        hubs = open_.groupBy("bucket").agg(F.max(F.struct(order.alias("order"), "node", "part")).alias("hub"))
+        pairs = open_.join(hubs, "bucket").filter("part != hub.part").selectExpr("hub.node as low", "node as high")
+        found = saved(_verified(pairs.groupBy("low", "high").count().filter(often), sets, similarity), "links")
+        links = found if links is None else links.unionByName(found)
+        linked = components(links)
+        grouped = open_.drop("part").join(linked, F.col("node") == F.col("id"), "left").withColumn("part", F.coalesce("component", "node")).select(open_.columns)
+        apart = grouped.groupBy("bucket").agg(F.min("part").alias("a"), F.max("part").alias("b")).filter("a != b").select("bucket")
+        open_ = saved(grouped.join(apart, "bucket", "left_semi"), "open")
     others = open_.selectExpr("bucket", "node as high", "guest as high_guest", "part as high_part")
     rest = (open_.join(others, "bucket").filter("node < high and part != high_part and guest + high_guest < 2")
             .selectExpr("node as low", "high").groupBy("low", "high").count().filter(often))
