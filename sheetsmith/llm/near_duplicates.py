@@ -189,6 +189,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
         hubs = open_.groupBy("bucket").agg(F.max(F.struct(order.alias("order"), "node", "part")).alias("hub"))
         pairs = open_.join(hubs, "bucket").filter("part != hub.part").selectExpr("hub.node as low", "node as high")
         found = saved(_verified(pairs.groupBy("low", "high").count().filter(often), sets, similarity), "links")
+        if turn and found.isEmpty():
+            break
         links = found if links is None else links.unionByName(found)
         linked = components(links)
         grouped = open_.drop("part").join(linked, F.col("node") == F.col("id"), "left").withColumn("part", F.coalesce("component", "node")).select(open_.columns)
