@@ -3,7 +3,8 @@
 A document is its set of word shingles.  Each shingle is XORed into one cell of a sketch, so two sketches
 differ in at most as many cells as the sets differ in shingles.  Similar sets of similar size differ in few
 shingles; with a few cells more than that, some cells must agree.  Documents therefore meet in buckets named
-by a cell's place and content, and only those that meet often enough have their sets compared.
+by a cell's place and content, and only those that meet often enough have their sets compared.  The remaining
+pairs of a bucket must first agree in a second, finer sketch: one bit per cell, 256 in all.
 
 Equal sets are one node from the start.  The others are first compared with one node of each bucket alone, the
 one with the most company overall, which in a group of near copies is the text that they were made from, and then
@@ -24,12 +25,14 @@ from sheetsmith.llm.components import components
 from sheetsmith.llm.tables import saved
 from sheetsmith.llm.text_bytes import Texts, mixed, slices, windows
 
-#: Cells with content in which two similar sets agree at least.
+#: Cells with content in which two large similar sets agree at least; small ones, whose cells say more, in fewer.
 AGREEING = 6
 #: Empty cells that a sketch may have before its empty cells count as content, too.
-EMPTY = 4
+EMPTY = 3
 #: Times that all nodes are compared with one node of each bucket before the remaining pairs are.
-HUB_TURNS = 4
+HUB_TURNS = 2
+#: Columns of the fine sketch, 64 bits each.
+BITS = ["bits0", "bits1", "bits2", "bits3"]
 
 
 def size_bands(similarity: int, largest: int) -> np.ndarray:
@@ -75,7 +78,9 @@ def set_nodes(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def sketch_cells(shingles: np.ndarray, bounds: np.ndarray, similarity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bucket names of all sets: the set's position, the name, and whether the set is a guest there.
 
-    A set is at home in its own size band and a guest in the next one, where larger sets are at home.
+    A set is at home in its own size band and a guest in the next one, where larger sets are at home.  The three
+    lowest bits of a name tell in how many buckets of the band similar sets meet at least.  Sets so small that
+    only equal ones are similar have no buckets.
     """
     sizes = np.diff(bounds)
     starts = size_bands(similarity, int(sizes.max(initial=1)))
@@ -85,22 +90,37 @@ def sketch_cells(shingles: np.ndarray, bounds: np.ndarray, similarity: int) -> t
         band = np.searchsorted(starts, sizes, "right") - 1 + guest
         largest = starts[band + 1] - 1
         differing = (100 - similarity) * 2 * largest // (100 + similarity)
-        cells = np.where(sizes > 0, differing + AGREEING + EMPTY, 0)
+        agreeing = np.minimum(AGREEING, 1 + differing // 8)
+        cells = np.where(differing > 0, differing + agreeing + EMPTY, 0)
+        inside = cells[owner] > 0
         base = np.cumsum(cells) - cells
-        cell = base[owner] + ((mixed(shingles) >> np.uint64(32)) * cells[owner].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+        cell = (base[owner] + ((mixed(shingles) >> np.uint64(32)) * cells[owner].astype(np.uint64) >> np.uint64(32)).astype(np.int64))[inside]
         content = np.zeros(int(cells.sum()), np.uint64)
-        np.bitwise_xor.at(content, cell, shingles)
+        np.bitwise_xor.at(content, cell, shingles[inside])
         empty = np.bincount(cell, minlength=len(content)) == 0
         of = np.repeat(np.arange(len(sizes)), cells)
         many_empty = np.bincount(of, empty, minlength=len(sizes)) > EMPTY
         used = np.flatnonzero(~empty | many_empty[of])
         place = (used - base[of[used]] + band[of[used]] * (1 << 40)).astype(np.uint64)
         places.append(of[used])
-        names.append(mixed(content[used] + mixed(place)).view(np.int64))
+        names.append((mixed(content[used] + mixed(place)) & ~np.uint64(7) | agreeing[of[used]].astype(np.uint64)).view(np.int64))
         guests.append(np.full(len(used), guest, np.int64))
     return np.concatenate(places), np.concatenate(names), np.concatenate(guests)
 
 
+def fine_sketches(shingles: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """Parity of the shingles at each of 256 places, as four 64-bit values per set.
+
+    The bits in which two sets differ are no more than the shingles in which they do.
+    """
+    place = mixed(shingles + np.uint64(23)) >> np.uint64(56)
+    bit = np.uint64(1) << (place & np.uint64(63))
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    bits = np.zeros((4, len(bounds) - 1), np.uint64)
+    np.bitwise_xor.at(bits, ((place >> np.uint64(6)).astype(np.int64), owner), bit)
+    return list(bits.view(np.int64))
+
+
 def _read_nodes(shingle_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,14 +163,21 @@ def _read_sets(shingle_words: int):
             for _, texts in slices(batch.column(0)):
                 shingles, bounds = shingle_sets(texts, shingle_words)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(set_nodes(shingles, bounds)),
-                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(shingles.view(np.int64)))], ["node", "shingles"])
+                    [pa.array(set_nodes(shingles, bounds)), *map(pa.array, fine_sketches(shingles, bounds)),
+                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(shingles.view(np.int64)))], ["node", *BITS, "shingles"])
 
     return run
 
 
+def _often(pairs: DataFrame) -> DataFrame:
+    """The pairs ``low, high`` that meet in as many buckets as similar sets do at least."""
+    return (pairs.groupBy("low", "high").agg(F.count("*").alias("n"), F.min(F.expr("bucket & 7")).alias("least"))
+            .filter("n >= least").select("low", "high"))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """The pairs whose sets are as similar as asked."""
+    sets = sets.select("node", "shingles")
     common = F.size(F.array_intersect("shingles", "others"))
     return (pairs.join(sets.withColumnRenamed("node", "low"), "low")
             .join(sets.selectExpr("node as high", "shingles as others"), "high")
@@ -169,26 +196,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
     docs = docs.select("doc_id", "text")
     nodes = saved(docs.mapInArrow(_read_nodes(shingle_words), f"doc_id {id_type}, n_shingles bigint, node bigint"), "nodes")
     firsts = nodes.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"))
-    by_bucket = Window.partitionBy("bucket")
-    members = saved(
+    by_bucket, by_node = Window.partitionBy("bucket"), Window.partitionBy("node")
+    # A node that shares fewer buckets than similar sets do has no partner, and its text is not needed again.
+    open_ = saved(
         docs.select("text").mapInArrow(_read_buckets(shingle_words, similarity), "bucket bigint, member bigint")
         .withColumn("low", F.min(F.expr("shiftright(member, 1)")).over(by_bucket))
-        .withColumn("high", F.max(F.expr("shiftright(member, 1)")).over(by_bucket)).filter("low != high")
-        .selectExpr("bucket", "shiftright(member, 1) as node", "member & 1 as guest").distinct(), "buckets")
-    # A node that shares fewer than AGREEING buckets has no partner, and its text is not needed again.
-    wanted = members.groupBy("node").count().filter(F.col("count") >= AGREEING).join(firsts, "node").select("first_id").distinct()
+        .withColumn("high", F.max(F.expr("shiftright(member, 1)")).over(by_bucket))
+        .withColumn("size", F.count("*").over(by_bucket)).filter("low != high")
+        .selectExpr("bucket", "shiftright(member, 1) as node", "member & 1 as guest", "size").distinct()
+        .withColumn("shared", F.count("*").over(by_node)).withColumn("least", F.min(F.expr("bucket & 7")).over(by_node))
+        .withColumn("company", F.sum("size").over(by_node)).filter("shared >= least")
+        .selectExpr("bucket", "node", "guest", "company", "node as part"), "buckets")
+    wanted = open_.select("node").distinct().join(firsts, "node").select("first_id").distinct()
     sets = saved(docs.join(wanted, F.col("doc_id") == F.col("first_id"), "left_semi").select("text")
-                 .mapInArrow(_read_sets(shingle_words), "node bigint, shingles array<bigint>"), "sets")
+                 .mapInArrow(_read_sets(shingle_words), f"node bigint, {' bigint, '.join(BITS)} bigint, shingles array<bigint>")
+                 .dropDuplicates(["node"]), "sets")
 
-    often = F.col("count") >= AGREEING
-    company = members.join(members.groupBy("bucket").agg(F.count("*").alias("size")), "bucket").groupBy("node").agg(F.sum("size").alias("company"))
-    open_ = saved(members.join(company, "node").withColumn("part", F.col("node")), "open")
     links = None
     for turn in range(HUB_TURNS):
         order = F.col("company") if turn == 0 else F.xxhash64("node", F.lit(turn))
         hubs = open_.groupBy("bucket").agg(F.max(F.struct(order.alias("order"), "node", "part")).alias("hub"))
-        pairs = open_.join(hubs, "bucket").filter("part != hub.part").selectExpr("hub.node as low", "node as high")
-        found = saved(_verified(pairs.groupBy("low", "high").count().filter(often), sets, similarity), "links")
+        pairs = open_.join(hubs, "bucket").filter("part != hub.part").selectExpr("bucket", "hub.node as low", "node as high")
+        found = saved(_verified(_often(pairs), sets, similarity), "links")
         if turn and found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)
@@ -196,9 +225,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
         grouped = open_.drop("part").join(linked, F.col("node") == F.col("id"), "left").withColumn("part", F.coalesce("component", "node")).select(open_.columns)
         apart = grouped.groupBy("bucket").agg(F.min("part").alias("a"), F.max("part").alias("b")).filter("a != b").select("bucket")
         open_ = saved(grouped.join(apart, "bucket", "left_semi"), "open")
-    others = open_.selectExpr("bucket", "node as high", "guest as high_guest", "part as high_part")
-    rest = (open_.join(others, "bucket").filter("node < high and part != high_part and guest + high_guest < 2")
-            .selectExpr("node as low", "high").groupBy("low", "high").count().filter(often))
+    sketched = open_.join(sets.select("node", *BITS, F.size("shingles").alias("n")), "node").drop("company")
+    others = sketched.select("bucket", *(F.col(c).alias(f"other_{c}") for c in sketched.columns if c != "bucket"))
+    differing = " + ".join(f"bit_count({b} ^ other_{b})" for b in BITS)
+    rest = (sketched.join(others, "bucket")
+            .filter("node < other_node and part != other_part and guest + other_guest < 2")
+            .filter(f"({differing}) * {100 + similarity} <= {100 - similarity} * (n + other_n)")
+            .selectExpr("bucket", "node as low", "other_node as high"))
+    rest = _often(rest)
     joined = components(links.unionByName(_verified(rest, sets, similarity)))
 
     groups = (firsts.join(joined, F.col("node") == F.col("id"), "left").withColumn("part", F.coalesce("component", "node")))
