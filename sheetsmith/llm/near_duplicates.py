@@ -163,8 +163,8 @@ def _read_sets(shingle_words: int):
             for _, texts in slices(batch.column(0)):
                 shingles, bounds = shingle_sets(texts, shingle_words)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(set_nodes(shingles, bounds)), *map(pa.array, fine_sketches(shingles, bounds)),
-                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(shingles.view(np.int64)))], ["node", *BITS, "shingles"])
+                    [pa.array(set_nodes(shingles, bounds)), pa.array(np.diff(bounds)), *map(pa.array, fine_sketches(shingles, bounds)),
+                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(shingles.view(np.int64)))], ["node", "n", *BITS, "shingles"])
 
     return run
 
@@ -175,12 +175,29 @@ def _often(pairs: DataFrame) -> DataFrame:
             .filter("n >= least").select("low", "high"))
 
 
+def _close(similarity: int) -> str:
+    """Whether the fine sketches of two sets, the second's columns named other_*, let them be similar."""
+    differing = " + ".join(f"bit_count({b} ^ other_{b})" for b in BITS)
+    return f"({differing}) * {100 + similarity} <= {100 - similarity} * (n + other_n)"
+
+
+def _other(df: DataFrame, *shared: str) -> DataFrame:
+    return df.select(*shared, *(F.col(c).alias(f"other_{c}") for c in df.columns if c not in shared))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The pairs whose sets are as similar as asked."""
-    sets = sets.select("node", "shingles")
+    """The pairs whose sets are as similar as asked.
+
+    The pairs are written first, so that Spark knows how few they are and moves only the sets that they name.
+    """
+    sketches = sets.drop("shingles")
+    near = (pairs.join(sketches.withColumnRenamed("node", "low"), "low").join(_other(sketches).withColumnRenamed("other_node", "high"), "high")
+            .filter(_close(similarity)).select("low", "high").distinct())
+    near = saved(near, "pairs")
+    lows = near.join(sets.selectExpr("node as low", "shingles"), "low")
+    highs = near.join(sets.selectExpr("node as high", "shingles as others"), "high")
     common = F.size(F.array_intersect("shingles", "others"))
-    return (pairs.join(sets.withColumnRenamed("node", "low"), "low")
-            .join(sets.selectExpr("node as high", "shingles as others"), "high")
+    return (lows.join(highs, ["low", "high"])
             .filter(100 * common >= similarity * (F.size("shingles") + F.size("others") - common)).select("low", "high"))
 
 
@@ -207,10 +224,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
         .withColumn("shared", F.count("*").over(by_node)).withColumn("least", F.min(F.expr("bucket & 7")).over(by_node))
         .withColumn("company", F.sum("size").over(by_node)).filter("shared >= least")
         .selectExpr("bucket", "node", "guest", "company", "node as part"), "buckets")
-    wanted = open_.select("node").distinct().join(firsts, "node").select("first_id").distinct()
+    wanted = saved(open_.select("node").distinct().join(firsts, "node").select("first_id").distinct(), "wanted")
     sets = saved(docs.join(wanted, F.col("doc_id") == F.col("first_id"), "left_semi").select("text")
-                 .mapInArrow(_read_sets(shingle_words), f"node bigint, {' bigint, '.join(BITS)} bigint, shingles array<bigint>")
-                 .dropDuplicates(["node"]), "sets")
+                 .mapInArrow(_read_sets(shingle_words), f"node bigint, n bigint, {' bigint, '.join(BITS)} bigint, shingles array<bigint>"), "sets")
 
     links = None
     for turn in range(HUB_TURNS):
@@ -225,12 +241,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
         grouped = open_.drop("part").join(linked, F.col("node") == F.col("id"), "left").withColumn("part", F.coalesce("component", "node")).select(open_.columns)
         apart = grouped.groupBy("bucket").agg(F.min("part").alias("a"), F.max("part").alias("b")).filter("a != b").select("bucket")
         open_ = saved(grouped.join(apart, "bucket", "left_semi"), "open")
-    sketched = open_.join(sets.select("node", *BITS, F.size("shingles").alias("n")), "node").drop("company")
-    others = sketched.select("bucket", *(F.col(c).alias(f"other_{c}") for c in sketched.columns if c != "bucket"))
-    differing = " + ".join(f"bit_count({b} ^ other_{b})" for b in BITS)
-    rest = (sketched.join(others, "bucket")
-            .filter("node < other_node and part != other_part and guest + other_guest < 2")
-            .filter(f"({differing}) * {100 + similarity} <= {100 - similarity} * (n + other_n)")
+    sketched = open_.drop("company").join(sets.drop("shingles"), "node")
+    rest = (sketched.join(_other(sketched, "bucket"), "bucket")
+            .filter("node < other_node and part != other_part and guest + other_guest < 2").filter(_close(similarity))
             .selectExpr("bucket", "node as low", "other_node as high"))
     rest = _often(rest)
     joined = components(links.unionByName(_verified(rest, sets, similarity)))
