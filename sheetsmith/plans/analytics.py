@@ -63,9 +63,12 @@ def _as_id(c) -> F.Column:
 
 
 def film_rates(films: DataFrame) -> DataFrame:
-    """The rate of each numeric film id: the greatest cleaned ``rental_rate`` of its rows, in cents."""
+    """The rate of each numeric film id: the greatest cleaned ``rental_rate`` of its rows, to the cent.
+
+    A rate too large for a price column counts as none.
+    """
     return (films.select(_as_id("film_id").alias("film_id"), "rental_rate").where(F.col("film_id").isNotNull())
-            .groupBy("film_id").agg(F.max("rental_rate").cast("decimal(18,2)").alias("rate")))
+            .groupBy("film_id").agg(F.max(F.col("rental_rate").try_cast("decimal(18,2)")).alias("rate")))
 
 
 def copy_rates(inventory: DataFrame, films: DataFrame) -> DataFrame:

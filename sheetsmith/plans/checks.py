@@ -122,7 +122,7 @@ def quarantine_bad_rows(spark: SparkSession, sheets: dict[str, DataFrame], out_d
 
     Each table is written once, partitioned by ``status`` (``valid`` or ``quarantined``), so every row
     lands in exactly one output and a rerun replaces both together.  Returns per table the counts of
-    valid and quarantined rows, read back from what was written.
+    valid and quarantined rows, read back from what was written; an empty sheet counts none of either.
     """
     run_time = run_time_now()
 
@@ -130,17 +130,16 @@ def quarantine_bad_rows(spark: SparkSession, sheets: dict[str, DataFrame], out_d
         tagged = split_by_rules(RECIPES[name](raw, run_time, None), VALIDATION_SUITE.get(name, []))
         path = f"{out_dir.rstrip('/')}/{name}"
         write_parquet(tagged, path, partition_by=["status"])
-        return (spark.read.parquet(path).groupBy("status").count()
-                .select(F.lit(name).alias("table_name"), "status", "count"))
+        return (spark.read.schema(tagged.schema).parquet(path)
+                .agg(F.count_if(F.col("status") == "valid").alias("n_valid"),
+                     F.count_if(F.col("status") == "quarantined").alias("n_quarantined"))
+                .select(F.lit(name).alias("table_name"), "n_valid", "n_quarantined"))
 
     counts = run_all([lambda n=n, r=r: job(n, r) for n, r in sheets.items()])
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
-    return out.groupBy("table_name").agg(
-        F.coalesce(F.sum(F.when(F.col("status") == "valid", F.col("count"))), F.lit(0)).cast("bigint").alias("n_valid"),
-        F.coalesce(F.sum(F.when(F.col("status") == "quarantined", F.col("count"))), F.lit(0)).cast("bigint")
-        .alias("n_quarantined"))
+    return out
 
 
 def quarantine_job(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:

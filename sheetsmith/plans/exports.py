@@ -17,4 +17,4 @@ def rentals_to_csv(spark: SparkSession, store_dir: str, out_dir: str | None = No
     """
     folder = out_dir or new_work_dir(spark, "rental-csv")
     write_csv_single(cleaned_sheet(spark, store_dir, "rental"), folder)
-    return spark.read.option("header", True).option("inferSchema", False).csv(folder)
+    return spark.read.option("header", True).option("inferSchema", False).option("multiLine", True).csv(folder)

@@ -32,8 +32,8 @@ def shared_dir(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is unset; set it to a folder every executor can reach, "
                 "or pass an explicit output folder"
             )
-        path = tempfile.mkdtemp(prefix="sheetsmith-")
-        spark.conf.set(_CHECKPOINT_KEY, path)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sheetsmith-"))
+        path = spark.sparkContext.getCheckpointDir()
     if path.startswith("file:"):
         path = path[len("file:"):]
     return path.rstrip("/")

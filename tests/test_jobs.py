@@ -287,3 +287,18 @@ def test_staff_monthly_rentals_count_current_rows(spark, scratch):
     spark.createDataFrame(rows, SHEET_SCHEMAS["rental"]).write.parquet(f"{scratch}/rental_sheet.parquet")
     found = {(r.staff_id, r.month, r.n_rentals) for r in analytics.staff_monthly_rentals(spark, scratch).collect()}
     assert found == {(2, "2005-02", 2), (None, "2005-02", 1)}
+
+
+def test_quarantine_reports_an_empty_sheet(spark, odd, scratch):
+    from sheetsmith.plans.checks import quarantine_bad_rows
+    from sheetsmith.sources.sheets import read_sheet_tables
+    sheets = read_sheet_tables(spark, odd, ["store", "customer"])
+    rows = quarantine_bad_rows(spark, {"store": sheets["store"].limit(0), "customer": sheets["customer"]}, scratch).collect()
+    counts = {r.table_name: (r.n_valid, r.n_quarantined) for r in rows}
+    assert counts["store"] == (0, 0) and sum(counts["customer"]) > 0
+
+
+def test_film_rate_beyond_a_price_counts_as_none(spark):
+    from sheetsmith.plans.analytics import film_rates
+    films = spark.createDataFrame([("1", 1e30), ("1", 2.99), ("2", 1e30)], "film_id string, rental_rate double")
+    assert {r.film_id: r.rate and float(r.rate) for r in film_rates(films).collect()} == {1: 2.99, 2: None}
