@@ -7,13 +7,24 @@ from pyspark.sql import functions as F
 
 from sheetsmith.session import new_work_dir
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` as a written table: computed once, and still there when an executor is lost."""
+    """``df`` as a written table: computed once, and still there when an executor is lost.
+
+    Executors delete the shuffle files of this one write when it ends; otherwise they would keep them until the
+    driver collects garbage, and a job of many steps would hold the files of all of them.
+    """
     spark = df.sparkSession
     path = f"{new_work_dir(spark, name)}/table"
     schema = df.schema
-    df.write.parquet(path)
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(schema).parquet(path)
 
 
