@@ -27,7 +27,7 @@ from sheetsmith.llm.text_bytes import Texts, slices
 
 MEAN_CHUNK_BYTES = 512
 #: Words that a worker remembers: up to twice this many, the recently used ones.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 100_000
 VOCABULARY = "word_bpe_49k.json"
 #: Punctuation after a letter is always a piece of its own.
 _MARKS_AT_END = re.compile(rb"(.*[a-z])([.,;:!?]+)", re.DOTALL)
