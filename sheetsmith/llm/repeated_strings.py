@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sheetsmith.llm.tables import saved
 from sheetsmith.llm.text_bytes import Texts, mixed, slices
 
 LENGTH = 200
@@ -164,13 +165,12 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, digests: bool
     """
     texts = docs.select(F.xxhash64("text").alias("key"), "text")
     runs = texts.select("text").mapInArrow(_read_runs(length), "bucket bigint, content bigint")
-    company = (runs.groupBy("bucket").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
-               .filter("n > 1").select("bucket", F.expr("low != high").alias("differ")).persist())
+    company = saved(runs.groupBy("bucket").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
+                    .filter("n > 1").select("bucket", F.expr("low != high").alias("differ")), "company")
     shared, differing = _filter(company, filter_bits), _filter(company.filter("differ"), filter_bits)
-    company.unpersist()
     names = texts.mapInArrow(_read_names(length, shared, differing, filter_bits), "name bigint, key bigint, place bigint")
-    repeats = (names.withColumn("n", F.count("*").over(Window.partitionBy("name"))).filter("n > 1")
-               .groupBy("key").agg(F.collect_set("place").alias("repeats")))
+    repeats = saved(names.withColumn("n", F.count("*").over(Window.partitionBy("name"))).filter("n > 1")
+                    .groupBy("key").agg(F.collect_set("place").alias("repeats")), "repeats")
     kind = docs.schema["doc_id"].dataType.simpleString()
     result = "kept_sha256 string" if digests else "kept binary"
     return (docs.select("doc_id", "text", F.xxhash64("text").alias("key")).join(repeats, "key", "left").select("doc_id", "text", "repeats")
