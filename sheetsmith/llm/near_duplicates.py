@@ -156,15 +156,40 @@ def _read_buckets(shingle_words: int, similarity: int):
 
 
 def _read_sets(shingle_words: int):
-    """Each text's set under its own node, as rows that repeat an id may differ in text."""
+    """Each text's node, set size and fine sketch; rows that repeat an id may differ in text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in slices(batch.column(0)):
+            for row, texts in slices(batch.column(0)):
                 shingles, bounds = shingle_sets(texts, shingle_words)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(set_nodes(shingles, bounds)), pa.array(np.diff(bounds)), *map(pa.array, fine_sketches(shingles, bounds)),
-                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(shingles.view(np.int64)))], ["node", "n", *BITS, "shingles"])
+                     batch.column(0).slice(row, len(texts))], ["node", "n", *BITS, "text"])
+
+    return run
+
+
+def common_shingles(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """How many shingles the first set of ``a`` shares with the first of ``b``, the second with the second, and so on."""
+    (mine, bounds), (theirs, their_bounds) = a, b
+    pairs = np.arange(len(bounds) - 1)
+    owner, other = np.repeat(pairs, np.diff(bounds)), np.repeat(pairs, np.diff(their_bounds))
+    _, at, _ = np.intersect1d(mixed(mine + mixed(owner.astype(np.uint64))), mixed(theirs + mixed(other.astype(np.uint64))),
+                              assume_unique=True, return_indices=True)
+    return np.bincount(owner[at], minlength=len(pairs))
+
+
+def _similar(shingle_words: int, similarity: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, lows in slices(batch.column(2)):
+                for part, highs in slices(batch.column(3).slice(row, len(lows))):
+                    bounds = lows.offsets[part : part + len(highs) + 1]
+                    a = shingle_sets(Texts(lows.data[bounds[0] : bounds[-1]], bounds - bounds[0]), shingle_words)
+                    b = shingle_sets(highs, shingle_words)
+                    common = common_shingles(a, b)
+                    linked = pa.array(100 * common >= similarity * (np.diff(a[1]) + np.diff(b[1]) - common))
+                    yield pa.RecordBatch.from_arrays([batch.column(c).slice(row + part, len(highs)).filter(linked) for c in (0, 1)], ["low", "high"])
 
     return run
 
@@ -185,20 +210,19 @@ def _other(df: DataFrame, *shared: str) -> DataFrame:
     return df.select(*shared, *(F.col(c).alias(f"other_{c}") for c in df.columns if c not in shared))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
     """The pairs whose sets are as similar as asked.
 
-    The pairs are written first, so that Spark knows how few they are and moves only the sets that they name.
+    The pairs are written first, so that Spark knows how few they are.  Texts are moved rather than their sets,
+    which do not compress and take several times the room.
     """
-    sketches = sets.drop("shingles")
+    sketches = sets.drop("text")
     near = (pairs.join(sketches.withColumnRenamed("node", "low"), "low").join(_other(sketches).withColumnRenamed("other_node", "high"), "high")
             .filter(_close(similarity)).select("low", "high").distinct())
     near = saved(near, "pairs")
-    lows = near.join(sets.selectExpr("node as low", "shingles"), "low")
-    highs = near.join(sets.selectExpr("node as high", "shingles as others"), "high")
-    common = F.size(F.array_intersect("shingles", "others"))
-    return (lows.join(highs, ["low", "high"])
-            .filter(100 * common >= similarity * (F.size("shingles") + F.size("others") - common)).select("low", "high"))
+    texts = (near.join(sets.selectExpr("node as high", "text as high_text"), "high").join(sets.selectExpr("node as low", "text as low_text"), "low")
+             .select("low", "high", "low_text", "high_text"))
+    return texts.mapInArrow(_similar(shingle_words, similarity), "low bigint, high bigint")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 80) -> DataFrame:
@@ -226,14 +250,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
         .selectExpr("bucket", "node", "guest", "company", "node as part"), "buckets")
     wanted = saved(open_.select("node").distinct().join(firsts, "node").select("first_id").distinct(), "wanted")
     sets = saved(docs.join(wanted, F.col("doc_id") == F.col("first_id"), "left_semi").select("text")
-                 .mapInArrow(_read_sets(shingle_words), f"node bigint, n bigint, {' bigint, '.join(BITS)} bigint, shingles array<bigint>"), "sets")
+                 .mapInArrow(_read_sets(shingle_words), f"node bigint, n bigint, {' bigint, '.join(BITS)} bigint, text string"), "sets")
 
     links = None
     for turn in range(HUB_TURNS):
         order = F.col("company") if turn == 0 else F.xxhash64("node", F.lit(turn))
         hubs = open_.groupBy("bucket").agg(F.max(F.struct(order.alias("order"), "node", "part")).alias("hub"))
         pairs = open_.join(hubs, "bucket").filter("part != hub.part").selectExpr("bucket", "hub.node as low", "node as high")
-        found = saved(_verified(_often(pairs), sets, similarity), "links")
+        found = saved(_verified(_often(pairs), sets, shingle_words, similarity), "links")
         if turn and found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)
@@ -241,12 +265,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
         grouped = open_.drop("part").join(linked, F.col("node") == F.col("id"), "left").withColumn("part", F.coalesce("component", "node")).select(open_.columns)
         apart = grouped.groupBy("bucket").agg(F.min("part").alias("a"), F.max("part").alias("b")).filter("a != b").select("bucket")
         open_ = saved(grouped.join(apart, "bucket", "left_semi"), "open")
-    sketched = open_.drop("company").join(sets.drop("shingles"), "node")
+    sketched = open_.drop("company").join(sets.drop("text"), "node")
     rest = (sketched.join(_other(sketched, "bucket"), "bucket")
             .filter("node < other_node and part != other_part and guest + other_guest < 2").filter(_close(similarity))
             .selectExpr("bucket", "node as low", "other_node as high"))
     rest = _often(rest)
-    joined = components(links.unionByName(_verified(rest, sets, similarity)))
+    joined = components(links.unionByName(_verified(rest, sets, shingle_words, similarity)))
 
     groups = (firsts.join(joined, F.col("node") == F.col("id"), "left").withColumn("part", F.coalesce("component", "node")))
     smallest = groups.groupBy("part").agg(F.min("first_id").alias("component_id"))
