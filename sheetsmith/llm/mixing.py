@@ -5,7 +5,8 @@ their source is needed, and once more with the remaining probability.  That last
 cube method: the vector of probabilities walks inside the null space of the balancing equations (total
 words and number of documents), rounding at least one document per step, until only as many documents
 as there are equations are left over.  Blocks of a source walk side by side, their leftovers walk
-together, and the last one or two are rounded, with a few short documents flipped to make up for it.
+together, and the last one or two are rounded.  Those are the longest ones, so other documents of the
+source are then flipped, block by block, until no document is short enough to bring it nearer its target.
 """
 
 from __future__ import annotations
@@ -88,24 +89,51 @@ def _walk(seed: int, last: bool):
         chance = np.empty(len(block))
         chance[order] = cube_walk(block["size"].to_numpy()[order], block["chance"].to_numpy()[order], rng)
         if last:
-            chance = _landed(block["size"].to_numpy(), block["chance"].to_numpy(), chance, rng)
+            chance = np.where((chance > 0) & (chance < 1), rng.random(len(chance)) < chance, chance)
         return block.assign(chance=chance)
 
     return run
 
 
-def _landed(sizes: np.ndarray, chances: np.ndarray, walked: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """Round what the walk left open, then flip the few documents that bring the words back to what was expected."""
-    taken = np.where((walked > 0) & (walked < 1), rng.random(len(walked)) < walked, walked)
-    free = (chances > 0) & (chances < 1) & (sizes > 0)
-    excess = float(sizes @ taken - sizes @ chances)
+def _flip(block: pd.DataFrame) -> pd.DataFrame:
+    """Flip documents, longest first, as long as they fit into the block's share of the excess."""
+    block = block.sort_values(["size", "doc_id"], ascending=[False, True], kind="stable").reset_index(drop=True)
+    left, chance = float(block["share"].iloc[0]), block["chance"].to_numpy().copy()
+    for i, size in enumerate(block["size"].tolist()):
+        if size <= left:
+            left -= size
+            chance[i] = 1 - chance[i]
+    return block.assign(chance=chance)
+
+
+def _landed(mix: DataFrame, block_rows: int, seed: int) -> DataFrame:
+    """Bring the words of every source to its target, as near as its shortest documents allow.
+
+    Blocks of documents that can be flipped take up the excess one after the other, so mostly one block a source
+    is touched.  What a block cannot make up for is left to the shorter documents of all blocks in the next round.
+    """
+    columns = mix.columns
     while True:
-        fitting = np.flatnonzero(free & (taken == (excess > 0)) & (sizes <= abs(excess)))
-        if not len(fitting):
-            return taken
-        flip = fitting[np.argmax(sizes[fitting])]
-        excess -= sizes[flip] if excess > 0 else -sizes[flip]
-        taken[flip], free[flip] = 1 - taken[flip], False
+        mix = saved(mix, "mix")
+        words = F.sum((F.col("whole") + F.col("chance")) * F.col("size"))
+        excess = mix.groupBy(F.col("source").alias("of_source"), "target").agg(words.alias("words"))
+        excess = saved(excess.select("of_source", (F.col("words") - F.col("target")).alias("excess")), "excess")
+        rows = mix.join(excess, F.col("source").eqNullSafe(F.col("of_source")))
+        fits = (F.col("chance") == (F.col("excess") > 0).cast("double")) & F.col("size").between(1, F.abs("excess"))
+        counts = saved(rows.filter(fits).groupBy("of_source", "excess").agg(F.count("*").alias("n_fitting")), "fitting")
+        if counts.isEmpty():
+            return mix
+        rows = mix.join(counts, F.col("source").eqNullSafe(F.col("of_source")), "left").withColumn("fits", F.coalesce(fits, F.lit(False)))
+        block = F.pmod(F.xxhash64("doc_id", "size", F.lit(seed)), F.ceil(F.col("n_fitting") / block_rows))
+        rows = rows.withColumn("block", F.when(F.col("fits"), block))
+        before = Window.partitionBy("of_source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+        shares = (rows.filter("fits").groupBy("of_source", "excess", "block").agg(F.sum("size").alias("words"))
+                  .withColumn("share", F.least("words", F.abs("excess") - F.coalesce(F.sum("words").over(before), F.lit(0))))
+                  .filter("share > 0").select(F.col("of_source").alias("share_source"), F.col("block").alias("share_block"), "share"))
+        same = F.col("source").eqNullSafe(F.col("share_source")) & (F.col("block") == F.col("share_block"))
+        rows = rows.join(saved(shares, "shares"), same, "left").select(*columns, "block", "share")
+        flipped = rows.filter("share is not null").groupBy("source", "block").applyInPandas(_flip, rows.schema)
+        mix, seed = rows.filter("share is null").unionByName(flipped).select(columns), seed + 1
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_copies: int = MOST_COPIES,
@@ -133,8 +161,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_copies
         walking = rows.select(*columns, "n_docs", block.alias("block"))
         walked = walking.groupBy("source", "block").applyInPandas(_walk(seed + level, last), walking.schema)
         if last:
-            done = walked
-            result = done.select(columns) if result is None else result.unionByName(done.select(columns))
+            result = walked.select(columns) if result is None else result.unionByName(walked.select(columns))
             break
         walked = saved(walked, "walk")
         done = walked.filter("chance in (0, 1)").select(columns)
@@ -142,7 +169,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_copies
         rows = walked.filter("chance not in (0, 1)").withColumn("n_docs", 2 * F.ceil(F.col("n_docs") / block_rows))
         largest, level = 2 * ceil(largest / block_rows), level + 1
     copies = (F.col("whole") + F.col("chance")).cast("long")
-    return result.select("doc_id", "size", "source_size", "target", (copies * F.col("size")).alias("taken"),
+    return _landed(result, block_rows, seed).select("doc_id", "size", "source_size", "target", (copies * F.col("size")).alias("taken"),
                          copies.alias("copies"), "source")
 
 

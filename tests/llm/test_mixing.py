@@ -42,6 +42,17 @@ def test_words_come_near_the_targets(spark, block_rows):
         assert abs(mine.taken.sum() - target) <= (60 if len(mine) > 5 else 2)
 
 
+@pytest.mark.parametrize("block_rows", [20_000, 200])
+def test_very_long_documents_do_not_move_a_source_off_its_target(spark, block_rows):
+    rng = np.random.default_rng(4)
+    rows = [(i, "w " * int(rng.integers(5, 50)), f"s{i % 3}") for i in range(6000)]
+    rows += [(9000 + i, "w " * 20_000, f"s{i}") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    for seed in (1, 2):
+        mix = mix_sources(docs, block_rows=block_rows, seed=seed).groupBy("source", "target").agg({"taken": "sum"}).collect()
+        assert len(mix) == 3 and all(abs(taken - target) < 50 for _, target, taken in mix)
+
+
 def test_walk_keeps_totals():
     rng = np.random.default_rng(1)
     sizes, chances = rng.integers(1, 1000, 500), rng.random(500)
