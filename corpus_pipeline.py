@@ -17,10 +17,25 @@ from sheetsmith.llm.quality_rules import good_documents
 from sheetsmith.llm.tables import saved
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose id is in ``kept`` (a null id matches a null id)."""
-    ids = kept.select(F.col("doc_id").alias("kept_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` with an id that also tells apart rows of one id and different texts; it sorts like the id."""
+    return docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id"), "text")
+
+
+def _only(docs: DataFrame, judged: DataFrame, keep: str) -> DataFrame:
+    """One row of ``docs`` for every id of ``_keyed`` of which ``judged`` has a row that meets ``keep``.
+
+    ``judged`` has a row for every row of ``docs``, so it tells which rows are repeated; only those are shuffled.
+    """
+    keys = judged.groupBy("doc_id").agg(F.max(F.expr(keep)).alias("keep"), F.count("*").alias("n_rows")).filter("keep")
+    keys = saved(keys.select(F.col("doc_id.doc_id").alias("kept_id"), F.col("doc_id.text_hash").alias("kept_hash"), "n_rows"), "kept")
+    text_hash = F.xxhash64("text")
+
+    def rows(of: DataFrame) -> DataFrame:
+        return docs.join(of, docs["doc_id"].eqNullSafe(of["kept_id"]) & (text_hash == of["kept_hash"]), "left_semi")
+
+    repeated = rows(keys.filter("n_rows > 1")).withColumn("text_hash", text_hash).dropDuplicates(["doc_id", "text_hash"])
+    return rows(keys.filter("n_rows = 1")).unionByName(repeated.select(docs.columns))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,19 +45,26 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text, white space aside: the one with the smallest id."""
-    return _only(docs, exact_duplicates(docs).filter("kept"))
+    return _only(docs, exact_duplicates(_keyed(docs)), "kept")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares 80 % of its five-word shingles: the one with the smallest id."""
-    return _only(docs, near_duplicates(docs).filter("doc_id <=> component_id"))
+    return _only(docs, near_duplicates(_keyed(docs)), "doc_id <=> component_id")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document as often as the mix of sources takes it, from never to three times."""
-    copies = mix_sources(docs).filter("copies > 0").select(F.col("doc_id").alias("mixed_id"), "copies").dropDuplicates(["mixed_id"])
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["mixed_id"]))
-    return taken.select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), copies["copies"].cast("int"))).alias("copy_number")).drop("copy_number")
+    key = F.xxhash64("doc_id", "source", "text")
+    mixed = mix_sources(docs.select(key.alias("doc_id"), "source", "text"))
+    # Of rows that agree in all three, one is taken as often as all of them together.
+    copies = saved(mixed.groupBy(F.col("doc_id").alias("mixed_id")).agg(F.sum("copies").alias("copies"), F.count("*").alias("n_rows"))
+                   .filter("copies > 0"), "copies")
+    taken = docs.join(copies, key == copies["mixed_id"])
+    once = taken.filter("n_rows = 1")
+    repeated = taken.filter("n_rows > 1").dropDuplicates(["mixed_id"])
+    return (once.unionByName(repeated).withColumn("copy_number", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+            .select(docs.columns))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
