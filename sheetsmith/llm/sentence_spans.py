@@ -1,7 +1,9 @@
 """Remove passages that other documents already hold, by sliding sentence spans.
 
-Every run of a few consecutive sentences is hashed, and the hashes of all documents are joined.  A run's
-first occurrence stays; the sentences that any later occurrence covers are removed.
+From every sentence on, and back from every sentence, a run is extended until it has enough sentences and
+words, so that runs cover any longer passage to its ends.  Long sentences are runs by themselves.  The runs
+are hashed, and the hashes of all documents are joined.  A run's first occurrence stays; the sentences that
+any later occurrence covers are removed.
 """
 
 from __future__ import annotations
@@ -15,31 +17,42 @@ from pyspark.sql import functions as F
 
 from sheetsmith.llm.sentences import Sentences, split_sentences
 from sheetsmith.llm.tables import saved
-from sheetsmith.llm.text_bytes import Texts, slices, windows
+from sheetsmith.llm.text_bytes import Texts, mixed, slices
 
 SPAN_SENTENCES = 2
 #: Shorter spans repeat by chance.
 SPAN_WORDS = 12
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _spans(texts: Texts, length: int, least_words: int) -> tuple[Sentences, np.ndarray, np.ndarray]:
-    """The sentences, and the hash and first sentence of every span."""
+def _spans(texts: Texts, length: int, least_words: int) -> tuple[Sentences, np.ndarray, np.ndarray, np.ndarray]:
+    """The sentences, and the hash, first sentence and end of every span."""
     sentences = split_sentences(texts)
-    hashes, at = windows(sentences.hashes, sentences.first, length)
+    each = np.arange(len(sentences.hashes))
     words = np.concatenate([[0], np.cumsum(sentences.n_words)])
-    long = words[at + length] - words[at] >= least_words
-    return sentences, hashes[long], at[long]
+    n_sentences = np.diff(sentences.first)
+    opening, closing = (np.repeat(x, n_sentences) for x in (sentences.first[:-1], sentences.first[1:]))
+    on = np.maximum(np.searchsorted(words, words[:-1] + least_words), each + length)
+    back = np.minimum(np.searchsorted(words, words[1:] - least_words, "right") - 1, each + 1 - length)
+    alone = (sentences.n_words >= 2 * least_words) | ((closing - opening < length) & (sentences.n_words >= least_words))
+    at = np.concatenate([each[on <= closing], back[back >= opening], each[alone]])
+    end = np.concatenate([on[on <= closing], each[back >= opening] + 1, each[alone] + 1])
+    at, end = np.divmod(np.unique(at * (len(each) + 1) + end), len(each) + 1)
+    hashes = np.zeros(len(at), np.uint64)
+    for k in range(int((end - at).max(initial=0))):
+        more = np.flatnonzero(at + k < end)
+        hashes[more] = mixed(hashes[more] * _BASE + sentences.hashes[at[more] + k])
+    return sentences, hashes, at, end
 
 
 def _read_spans(length: int, least_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, texts in slices(batch.column(1)):
-                sentences, hashes, at = _spans(texts, length, least_words)
+                sentences, hashes, at, _ = _spans(texts, length, least_words)
                 owner = np.searchsorted(sentences.first, at, "right") - 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), batch.column(0).slice(row, len(texts)).take(pa.array(owner)),
-                     pa.array((at - sentences.first[owner]).astype(np.int32))], ["span", "doc_id", "sentence"])
+                    [pa.array(hashes.view(np.int64)), batch.column(0).slice(row, len(texts)).take(pa.array(owner))], ["span", "doc_id"])
 
     return run
 
@@ -51,17 +64,20 @@ def _remove(length: int, least_words: int):
         for batch in batches:
             known = batch.column(2)
             for row, texts in slices(batch.column(1)):
-                sentences, hashes, at = _spans(texts, length, least_words)
+                sentences, hashes, at, end = _spans(texts, length, least_words)
                 owner = np.searchsorted(sentences.first, at, "right") - 1
                 order = np.lexsort((at, hashes, owner))
                 again = (hashes[order[1:]] == hashes[order[:-1]]) & (owner[order[1:]] == owner[order[:-1]])
                 here = known.slice(row, len(texts))
                 counts = here.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-                elsewhere = here.flatten().to_numpy(zero_copy_only=False) + np.repeat(sentences.first[:-1], counts)
-                gone = np.zeros(len(sentences.starts), bool)
-                for k in range(length):
-                    gone[at[order[1:][again]] + k] = True
-                    gone[elsewhere.astype(np.int64) + k] = True
+                elsewhere = here.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+                of_text = np.repeat(np.arange(len(texts)), counts).astype(np.uint64)
+                repeated = np.isin(mixed(hashes + owner.astype(np.uint64) * _BASE), mixed(elsewhere + of_text * _BASE))
+                repeated[order[1:][again]] = True
+                covers = np.zeros(len(sentences.starts) + 1, np.int64)
+                np.add.at(covers, at[repeated], 1)
+                np.add.at(covers, end[repeated], -1)
+                gone = np.cumsum(covers)[:-1] > 0
                 keep = np.ones(len(texts.data) + 1, np.int64)
                 owner = np.repeat(np.arange(len(texts)), np.diff(sentences.first))
                 following = np.append(sentences.starts[1:], len(texts.data))[: len(gone)]
@@ -82,18 +98,19 @@ def _remove(length: int, least_words: int):
 def remove_repeated_spans(docs: DataFrame, span_sentences: int = SPAN_SENTENCES, span_words: int = SPAN_WORDS) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, n_sentences, n_removed`` and the remaining ``text``.
 
-    Spans are compared by their words, whatever their case, spacing and outer punctuation; those of fewer than
-    ``span_words`` words are left alone.  The first occurrence is the one in the document with the smallest
+    A passage goes when it has ``span_sentences`` sentences and ``span_words`` words, or is one sentence of twice
+    as many words; a text of fewer sentences goes when another one is the same.  Passages are compared by their
+    words, whatever their case, spacing and outer punctuation.  The first occurrence is the one in the document with the smallest
     ``doc_id``, and the earliest there.  A null text counts as empty.  In a row without an id only its own
     repetitions go.  Further columns of ``docs`` are ignored.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text")
-    spans = docs.mapInArrow(_read_spans(span_sentences, span_words), f"span bigint, doc_id {id_type}, sentence int")
+    spans = docs.mapInArrow(_read_spans(span_sentences, span_words), f"span bigint, doc_id {id_type}")
     shared = saved(spans.groupBy("span").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("other"))
                    .filter("keeper != other").select("span", "keeper"), "shared-spans")
     known = (spans.join(shared, "span").filter("doc_id != keeper")
-             .groupBy("doc_id").agg(F.collect_set("sentence").alias("known")).withColumnRenamed("doc_id", "of_doc"))
+             .groupBy("doc_id").agg(F.collect_set("span").alias("known")).withColumnRenamed("doc_id", "of_doc"))
     return (docs.join(known, F.col("doc_id") == F.col("of_doc"), "left").select("doc_id", "text", "known")
             .mapInArrow(_remove(span_sentences, span_words), f"doc_id {id_type}, n_sentences bigint, n_removed bigint, text string"))
 

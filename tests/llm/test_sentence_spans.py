@@ -11,13 +11,15 @@ def plain(rows, length=2, least=12):
     for doc_id, text in sorted(rows):
         pieces = re.findall(r"\S[^\n]*?(?:[.!?](?=\s|$)|(?=\s*\n)|(?=\s*$))\s*", text or "")
         assert "".join(pieces) == (text or "").lstrip()
-        gone = set()
-        for i in range(len(pieces) - length + 1):
-            words = " ".join(pieces[i:i + length]).split()
-            if len(words) >= least:
-                key = tuple(tuple(w.strip(".,!?").lower() for w in p.split()) for p in pieces[i:i + length])
-                if first.setdefault(key, (doc_id, i)) != (doc_id, i):
-                    gone |= set(range(i, i + length))
+        gone, words = set(), [len(p.split()) for p in pieces]
+        enough = lambda i, j: j - i >= length and sum(words[i:j]) >= least
+        for i in range(len(pieces)):
+            for j in range(i + 1, len(pieces) + 1):
+                alone = j == i + 1 and words[i] >= (least if len(pieces) < length else 2 * least)
+                if alone or enough(i, j) and not (enough(i + 1, j) and enough(i, j - 1)):
+                    key = tuple(tuple(w.strip(".,!?").lower() for w in p.split()) for p in pieces[i:j])
+                    if first.setdefault(key, (doc_id, i)) != (doc_id, i):
+                        gone |= set(range(i, j))
         lead = (text or "")[:len(text or "") - len((text or "").lstrip())]
         result[doc_id] = (len(pieces), len(gone), lead + "".join(p for i, p in enumerate(pieces) if i not in gone))
     return result
@@ -39,3 +41,14 @@ def test_equals_plain_loop(spark):
     result = {r.doc_id: (r.n_sentences, r.n_removed, r.text) for r in remove_repeated_spans(docs).collect()}
     assert result == plain(rows)
     assert remove_repeated_spans(docs.limit(0)).count() == 0
+
+
+def test_short_lines_single_sentences_and_other_scripts(spark):
+    verse = "".join(f"line {i} here\n" for i in range(9))
+    sentence = " ".join(f"word{i}" for i in range(40)) + "."
+    chinese = "今天天气很好我们去公园散步。明天可能会下雨所以要带伞！"
+    hindi = "आज मौसम बहुत अच्छा है और हम चलेंगे। कल शायद बारिश होगी इसलिए छाता लाना।"
+    rows = [(1, verse), (2, "An opening.\n" + verse + "The end."), (3, "Before it. " + sentence), (4, sentence),
+            (5, chinese), (6, "你好。" + chinese + "再见。"), (7, hindi), (8, "नमस्ते। " + hindi)]
+    left = {r.doc_id: r.text for r in remove_repeated_spans(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert left == dict(rows) | {2: "An opening.\nThe end.", 4: "", 6: "你好。再见。", 8: "नमस्ते। "}
