@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetsmith.llm.tables import labelled_sample, saved
+from sheetsmith.llm.tables import sample_per_label, saved
 from sheetsmith.llm.text_bytes import Texts, slices
 
-#: Labelled documents to learn from, and distinct words per language, at most.
+#: Labelled documents to learn from, and distinct words, at most: both for each language, so that rare ones are learned too.
 LABELLED_ROWS = 8_000
 WORDS_PER_LANGUAGE = 20_000
 #: Longer pieces are not used, and longer words are scored in parts of this many bytes.
@@ -129,7 +129,7 @@ def _read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_languages(docs: DataFrame, fold: str = "true", vocabulary_file: str | None = None, most_rows: int = LABELLED_ROWS) -> Model:
     """Learn from documents with a ``lang`` whose ``doc_id`` meets ``fold``, by their most frequent words."""
     pieces = vocabulary_pieces(vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    sample = labelled_sample(docs.select("doc_id", "text"), docs.select("doc_id", "lang"), "lang", fold, most_rows)
+    sample = sample_per_label(docs, "lang", fold, most_rows)
     counted = saved(sample.mapInArrow(_read_words, "word binary, lang string").groupBy("lang", "word").agg(F.count("*").alias("n")), "words")
     languages = [r.lang for r in counted.select("lang").distinct().collect()]
     frequent = [counted.filter(F.col("lang") == x).orderBy(F.col("n").desc(), "word").limit(WORDS_PER_LANGUAGE).toPandas() for x in languages]

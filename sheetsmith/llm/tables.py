@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetsmith.session import new_work_dir
@@ -36,3 +36,18 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, fold: str, m
     chosen = (labels.filter(F.col(label).isNotNull() & F.expr(fold)).select(F.col("doc_id").alias("labelled_id"), F.col(label).alias("label"))
               .orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(most_rows))
     return docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")).select("text", F.col("label").alias(label))
+
+
+def sample_per_label(docs: DataFrame, label: str, fold: str, most_rows: int) -> DataFrame:
+    """``text`` and ``label`` of at most ``most_rows`` documents of every label that meet ``fold``, the same ones each time.
+
+    Rows of frequent labels are first thinned by hash to about twice as many, so that ranking moves few of them.
+    """
+    labelled = docs.filter(F.col(label).isNotNull() & F.expr(fold)).select(F.col("doc_id").alias("labelled_id"), F.col(label).alias("label"))
+    counts = labelled.groupBy(F.col("label").alias("of_label")).agg(F.count("*").alias("n_rows"))
+    order = F.xxhash64("labelled_id")
+    few = F.pmod(order, F.lit(1 << 40)) * F.col("n_rows").cast("double") <= (2.0 * most_rows + 100) * (1 << 40)
+    rank = F.row_number().over(Window.partitionBy("label").orderBy(order, "labelled_id"))
+    chosen = (labelled.join(F.broadcast(counts), F.col("label") == F.col("of_label")).filter(few)
+              .withColumn("rank", rank).filter(F.col("rank") <= most_rows).select("labelled_id", "label"))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")).select("text", F.col("label").alias(label))

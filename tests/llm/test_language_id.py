@@ -40,3 +40,11 @@ def test_odd_rows(spark, sf001):
     assert [found[i].lang_pred == "und" for i in range(1, 7)] == [True, True, True, False, False, True]
     assert all(0 <= r.score <= 1 for r in found.values())
     assert {r.lang_pred for r in identify_languages(odd, learn_languages(docs.limit(0))).collect()} == {"und"}
+
+
+def test_rare_languages_are_learned(spark):
+    rows = [(i, "the house is near the river", "en") for i in range(3000)] + [(5000, "talo on joen lähellä", "fi"), (5001, "hus ved elven", "no")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = learn_languages(docs, most_rows=20)
+    assert model.languages == ["en", "fi", "no"]
+    assert [r.lang_pred for r in identify_languages(docs.filter("doc_id >= 5000"), model).orderBy("doc_id").collect()] == ["fi", "no"]
