@@ -9,6 +9,7 @@ tried as sentence ends and as mere wrapping; of overlapping matches the earlier
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -46,14 +47,90 @@ SENTENCES = {
     "mpl-name": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
                  "Licensed under the Mozilla Public License 2.0."],
     "public-domain": ["This is free and unencumbered software released into the public domain.", "This work is in the public domain."],
+    "gpl2-only": ["This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "
+                  "version 2 as published by the Free Software Foundation."],
+    "lgpl21-free": ["This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+                    "License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."],
+    "lgpl3-free": [f"This {what} is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+                   "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+                   for what in ("program", "library")],
+    "agpl3-free": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
+                   "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
+    "isc-grant": [f"Permission to use, copy, modify, {both} distribute this software for any purpose with or without fee is hereby granted, "
+                  "provided that the above copyright notice and this permission notice appear in all copies." for both in ("and/or", "and")],
+    "0bsd-grant": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."],
+    "bsd-source": ["Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."],
+    "bsd-binary": ["Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+                   "in the documentation and/or other materials provided with the distribution."],
+    "bsd-neither": [f"Neither the name of {owner} nor the names of its contributors may be used to endorse or promote products derived from this "
+                    "software without specific prior written permission." for owner in ("the copyright holder", "the copyright owner", "the organization")],
+    "item-1": ["1."], "item-2": ["2."], "item-3": ["3."],
+    "epl2-terms": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is "
+                   "available at https://www.eclipse.org/legal/epl-2.0/"],
+    "cc0-waiver": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."],
+}
+# Text that is wrapped by hand runs on after a colon.
+SENTENCES["mit-whole"] = [f"{SENTENCES['mit-grant'][0]} {SENTENCES['mit-notice'][0]}"]
+SENTENCES["bsd-grant-1"] = [f"{SENTENCES['bsd-grant'][0]} 1."]
+SENTENCES["bsd-grant-source"] = [f"{SENTENCES['bsd-grant'][0]} {SENTENCES['bsd-source'][0]}"]
+
+_CC_KINDS = {"by": "Attribution", "by-sa": "Attribution-ShareAlike", "by-nc": "Attribution-NonCommercial", "by-nd": "Attribution-NoDerivatives",
+             "by-nc-sa": "Attribution-NonCommercial-ShareAlike", "by-nc-nd": "Attribution-NonCommercial-NoDerivatives"}
+_CC_REGIONS = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+
+def _gnu(name: str, short: str, version: str) -> list[str]:
+    major = version.removesuffix(".0")
+    return [f"{name} v{version}", f"{name} v{major}", f"{name} version {major}", f"{name}, version {major}", f"{name} {version}",
+            f"{short}-{version}", f"{short}v{major}", f"{short} v{major}", f"{short} {version}", f"{short} version {major}"]
+
+
+#: Names that notices give to licences.
+NAMES = {
+    "MIT": ["MIT License", "MIT", "MIT License (MIT)"],
+    "Apache-2.0": ["Apache License 2.0", "Apache License, Version 2.0", "Apache License Version 2.0", "Apache 2.0 License", "Apache-2.0", "Apache 2.0"],
+    "GPL-2.0": _gnu("GNU General Public License", "GPL", "2.0") + ["GNU GPL v2", "GNU GPLv2"],
+    "GPL-3.0": _gnu("GNU General Public License", "GPL", "3.0") + ["GNU GPL v3", "GNU GPLv3"],
+    "LGPL-2.1": _gnu("GNU Lesser General Public License", "LGPL", "2.1"),
+    "LGPL-3.0": _gnu("GNU Lesser General Public License", "LGPL", "3.0"),
+    "AGPL-3.0": _gnu("GNU Affero General Public License", "AGPL", "3.0"),
+    "ISC": ["ISC License", "ISC"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "BSD-2-Clause License", "BSD-2-Clause", "Simplified BSD License", "2-Clause BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "BSD-3-Clause License", "BSD-3-Clause", "New BSD License", "3-Clause BSD License"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, Version 2.0", "Mozilla Public License Version 2.0", "MPL 2.0", "MPL-2.0"],
+    "EPL-1.0": ["Eclipse Public License 1.0", "Eclipse Public License v1.0", "Eclipse Public License, Version 1.0", "EPL 1.0", "EPL-1.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License v2.0", "Eclipse Public License, Version 2.0", "EPL 2.0", "EPL-2.0"],
+    "CC0-1.0": ["CC0 1.0", "CC0", "CC0-1.0", "CC0 1.0 Universal", "Creative Commons CC0 1.0 Universal", "Creative Commons Zero v1.0 Universal"],
 } | {
-    f"cc-{kind}-{version}": [f"{opening} {name} {version}." for opening in ("Licensed under", "This work is licensed under", "Released under")
-                             for name in (f"CC {kind.upper()}", f"a Creative Commons {kind.upper()}")]
-    for kind in ("by", "by-sa", "by-nc", "by-nd", "by-nc-sa", "by-nc-nd") for version in ("3.0", "4.0")
+    f"CC-{kind.upper()}-{version}": [f"CC {kind.upper()} {version}", f"CC-{kind.upper()}-{version}", f"Creative Commons {kind.upper()} {version}",
+                                     *(f"Creative Commons {name} {version}{end}" for end in ("", " License", f" {region}", f" {region} License"))]
+    for (kind, name), (version, region) in product(_CC_KINDS.items(), _CC_REGIONS.items())
 }
+_SUBJECTS = ["", *(f"{this} {what} is " for this, what in product(("This", "The"), ("project", "work", "software", "code", "library", "package", "program", "repository")))]
+_VERBS = [f"{verb} under {article}" for verb, article in product(("licensed", "released", "distributed", "available"), ("", "the ", "a ", "the terms of the "))]
+_FILES = ["LICENSE", "LICENSE.md", "LICENSE.txt", "[LICENSE](LICENSE)", "[LICENSE.md](LICENSE.md)", "[LICENSE](LICENSE.md)"]
+_TAILS = ["", *(f" - see the {file} file for {more}" for file, more in product(_FILES, ("details", "more details")))]
+
+
+def _notices() -> Iterator[tuple[str, str]]:
+    """Licences and the sentences that place something under them."""
+    for licence, names in NAMES.items():
+        tails = [""] if licence.startswith("CC-") else _TAILS
+        for name in names:
+            yield licence, f"SPDX-License-Identifier: {name}"
+            for subject, verb, tail in product(_SUBJECTS, _VERBS, tails):
+                yield licence, f"{subject}{verb}{name}{tail}."
+
 
 #: Sequences of sentence identifiers and the licence that each stands for, longer ones first.
 RULES = [
+    *(((*start, *item2, "bsd-binary", *item3, "bsd-neither"), "BSD-3-Clause")
+      for start in (("bsd-grant", "item-1", "bsd-source"), ("bsd-grant-1", "bsd-source"), ("bsd-grant", "bsd-source"), ("bsd-grant-source",))
+      for item2, item3 in ((("item-2",), ("item-3",)), ((), ()))),
+    *(((*start, *item2, "bsd-binary"), "BSD-2-Clause")
+      for start in (("bsd-grant", "item-1", "bsd-source"), ("bsd-grant-1", "bsd-source"), ("bsd-grant", "bsd-source"), ("bsd-grant-source",))
+      for item2 in (("item-2",), ())),
+    (("mit-whole",), "MIT"),
     (("mit-name", "mit-grant", "mit-notice"), "MIT"),
     (("mit-grant", "mit-notice"), "MIT"),
     (("apache-name", "apache-comply", "apache-copy"), "Apache-2.0"),
@@ -72,20 +149,33 @@ RULES = [
     (("bsd-grant",), "BSD"),
     (("mpl-name",), "MPL-2.0"),
     (("public-domain",), "public-domain"),
-    *(((name,), name.upper()) for name in SENTENCES if name.startswith("cc-")),
+    (("gpl2-only",), "GPL-2.0"),
+    (("lgpl21-free",), "LGPL-2.1-or-later"),
+    (("lgpl3-free",), "LGPL-3.0-or-later"),
+    (("agpl3-free",), "AGPL-3.0-or-later"),
+    (("isc-grant",), "ISC"),
+    (("0bsd-grant",), "0BSD"),
+    (("bsd-grant-1",), "BSD"),
+    (("bsd-grant-source",), "BSD"),
+    (("epl2-terms",), "EPL-2.0"),
+    (("cc0-waiver",), "CC0-1.0"),
+    *(((name,), name) for name in NAMES),
 ]
 
 
-def _known_hashes() -> tuple[np.ndarray, list[str]]:
-    """Hashes of every sentence piece in SENTENCES, sorted, with their identifiers."""
+def _known_hashes() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of every known sentence, sorted, the number of each one's identifier, and the identifiers.
+
+    Where a notice is also in SENTENCES, the identifier there counts.
+    """
+    known = [*_notices(), *((name, sentence) for name, variants in SENTENCES.items() for sentence in variants)]
     found = {}
-    for name, variants in SENTENCES.items():
-        for _, texts in slices(pa.array(variants)):
-            pieces = split_sentences(texts)
-            for i in range(len(variants)):
-                found[int(pieces.hashes[pieces.first[i]])] = name
+    for row, texts in slices(pa.array([sentence for _, sentence in known])):
+        pieces = split_sentences(texts)
+        found |= zip(pieces.hashes[pieces.first[:-1]].tolist(), (name for name, _ in known[row : row + len(texts)]))
     order = sorted(found)
-    return np.array(order, np.uint64), [found[h] for h in order]
+    names, number = np.unique([found[h] for h in order], return_inverse=True)
+    return np.array(order, np.uint64), number.astype(np.int16), names
 
 
 def match_rules(names: list[str], places: list[int]) -> list[tuple[str, int, int]]:
@@ -105,7 +195,7 @@ def match_rules(names: list[str], places: list[int]) -> list[tuple[str, int, int
 _MATCH = pa.struct([("licence", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
 
-def _matches(texts: Texts, known: np.ndarray, names: list[str], at_lines: bool) -> Iterator[tuple[int, int, int, str]]:
+def _matches(texts: Texts, known: np.ndarray, number: np.ndarray, names: np.ndarray, at_lines: bool) -> Iterator[tuple[int, int, int, str]]:
     """Text number, start and end of each licence found."""
     sentences = split_sentences(texts, at_lines)
     place = np.minimum(np.searchsorted(known, sentences.hashes), len(known) - 1)
@@ -113,25 +203,27 @@ def _matches(texts: Texts, known: np.ndarray, names: list[str], at_lines: bool)
     owner = np.searchsorted(sentences.first, hits, "right") - 1
     for text in np.unique(owner).tolist():
         mine = hits[owner == text]
-        for licence, a, b in match_rules([names[place[i]] for i in mine], mine.tolist()):
+        for licence, a, b in match_rules(names[number[place[mine]]].tolist(), mine.tolist()):
             yield text, int(sentences.starts[mine[a]]), int(sentences.ends[mine[b]]), licence
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known, names = _known_hashes()
-    for batch in batches:
-        for row, texts in slices(batch.column(1)):
-            found: list[list[dict]] = [[] for _ in range(len(texts))]
-            both = [m for at_lines in (True, False) for m in _matches(texts, known, names, at_lines)]
-            reached = 0
-            for text, start, end, licence in sorted(both, key=lambda m: (m[1], -m[2])):
-                if start >= reached:
-                    begin = int(texts.offsets[text])
-                    found[text].append({"licence": licence, "start": start - begin, "end": end - begin})
-                    reached = end
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(row, len(texts)), pa.array([list(dict.fromkeys(m["licence"] for m in x)) for x in found], pa.list_(pa.string())),
-                 pa.array(found, pa.list_(_MATCH))], ["doc_id", "licences", "matches"])
+def _scan(*known: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, texts in slices(batch.column(1)):
+                found: list[list[dict]] = [[] for _ in range(len(texts))]
+                both = [m for at_lines in (True, False) for m in _matches(texts, *known, at_lines)]
+                reached = 0
+                for text, start, end, licence in sorted(both, key=lambda m: (m[1], -m[2])):
+                    if start >= reached:
+                        begin = int(texts.offsets[text])
+                        found[text].append({"licence": licence, "start": start - begin, "end": end - begin})
+                        reached = end
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(row, len(texts)), pa.array([list(dict.fromkeys(m["licence"] for m in x)) for x in found], pa.list_(pa.string())),
+                     pa.array(found, pa.list_(_MATCH))], ["doc_id", "licences", "matches"])
+
+    return run
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -142,7 +234,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        _scan, f"doc_id {kind}, licences array<string>, matches array<struct<licence:string,start:bigint,end:bigint>>")
+        _scan(*_known_hashes()), f"doc_id {kind}, licences array<string>, matches array<struct<licence:string,start:bigint,end:bigint>>")
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
