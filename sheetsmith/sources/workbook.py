@@ -289,10 +289,18 @@ def _typed(value: Column, kind: Column, summary: dict) -> tuple[Column, str]:
 
 
 def sheet_tables(cells: DataFrame, header_row: int = 1) -> dict[str, DataFrame]:
-    """Turn decoded cells into one table per sheet name, aligning files by header names."""
+    """Turn decoded cells into one table per sheet name, aligning files by header names.
+
+    Cells to the right of the last header cell get columns named ``Unnamed: i``.
+    """
     spark = cells.sparkSession
-    headers = cells.where(F.col("row_number") == header_row).select(
-        "source_file", "sheet_index", "sheet_name", F.col("values").alias("header"))
+    filled = F.array_max(F.transform("values", lambda value, i: F.when(value.isNotNull(), i + 1)))
+    widths = cells.where(F.col("row_number") >= header_row).groupBy("source_file", "sheet_index", "sheet_name").agg(
+        F.max(F.when(F.col("row_number") == header_row, F.col("values"))).alias("header"), F.max(filled).alias("width"))
+    missing = F.greatest(F.lit(0), F.coalesce("width", F.lit(0)) - F.size("header"))
+    headers = widths.where(F.col("header").isNotNull()).select(
+        "source_file", "sheet_index", "sheet_name",
+        F.concat("header", F.array_repeat(F.lit(None).cast("string"), missing)).alias("header"))
     # Only the distinct header layouts reach the driver (files of one export share a layout).
     layouts = headers.select("sheet_name", "header").distinct().orderBy("sheet_name").collect()
     names_by_sheet: dict[str, list[str]] = {}

@@ -65,6 +65,16 @@ def test_workbook_cell_kinds(spark, scratch):
     assert only.count() == 3
 
 
+def test_cells_beyond_the_header_are_kept(spark, scratch):
+    cover = '<row r="1"><c r="A1" t="inlineStr"><is><t>c</t></is></c></row>'
+    data = ('<row r="1"><c r="A1" t="inlineStr"><is><t>id</t></is></c></row><row r="2"><c r="A2"><v>1</v></c></row>'
+            '<row r="3"><c r="A3"><v>2</v></c><c r="C3" t="inlineStr"><is><t>note</t></is></c></row>')
+    write_xlsx(f"{scratch}/wide.xlsx", [("cover", cover), ("p", data)])
+    table = workbook.read_workbook(spark, scratch)["p"]
+    assert table.columns == ["id", "Unnamed: 1", "Unnamed: 2", "workbook"]
+    assert [tuple(r)[:3] for r in table.orderBy("id").collect()] == [(1, None, None), (2, None, "note")]
+
+
 def test_same_column_name_typed_per_sheet(spark, scratch):
     nums = ('<row r="1"><c r="A1" t="inlineStr"><is><t>v</t></is></c></row>'
             '<row r="2"><c r="A2"><v>3</v></c></row><row r="3"><c r="A3"><v>4</v></c></row>')
