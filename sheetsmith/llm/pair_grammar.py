@@ -14,7 +14,7 @@ import numpy as np
 #: A pair must be replaced so often that its rule takes less room than it saves.
 LEAST_USES = 6
 #: Passes go on while each takes away at least one symbol in so many.
-LEAST_GAIN = 32
+LEAST_GAIN = 16
 #: Slots for the pairs that one pass replaces; a pair that finds its slot taken waits for the next pass.
 _SLOT_BITS = 13
 
@@ -68,7 +68,15 @@ def _frequent(codes: np.ndarray) -> np.ndarray:
 
 
 def _slots(codes: np.ndarray) -> np.ndarray:
-    return (codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)
+    bits = codes.itemsize * 8
+    return (codes * codes.dtype.type(0x9E3779B97F4A7C15 >> (64 - bits) | 1)) >> codes.dtype.type(bits - _SLOT_BITS)
+
+
+def _codes(symbols: np.ndarray, size: int) -> np.ndarray:
+    """Each pair of neighbours as one integer, of 32 bits while there are few symbols."""
+    kind, bits = (np.uint32, 16) if size <= 1 << 16 else (np.uint64, 32)
+    wide = symbols.astype(kind)
+    return (wide[:-1] << kind(bits)) | wide[1:]
 
 
 def _chosen(rank: np.ndarray) -> np.ndarray:
@@ -91,13 +99,13 @@ def compressed(ids: np.ndarray, bounds: np.ndarray, first: int) -> Grammar:
     gain = len(ids)
     while gain * LEAST_GAIN >= len(grammar.symbols) > 1:
         symbols, bounds = grammar.symbols, grammar.bounds
-        codes = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
+        codes = _codes(symbols, first + len(grammar.rules))
         inside = np.ones(len(symbols) + 1, bool)
         inside[bounds] = False
         inside = inside[1:-1]
         pairs = _frequent(codes[inside])
         slot, kept = np.unique(_slots(pairs), return_index=True)
-        table, ranks = np.zeros(1 << _SLOT_BITS, np.uint64), np.full(1 << _SLOT_BITS, -1, np.int32)
+        table, ranks = np.zeros(1 << _SLOT_BITS, codes.dtype), np.full(1 << _SLOT_BITS, -1, np.int32)
         table[slot], ranks[slot] = pairs[kept], kept
         slots = _slots(codes)
         at = _chosen(np.where((table[slots] == codes) & inside, ranks[slots], -1))
@@ -108,7 +116,8 @@ def compressed(ids: np.ndarray, bounds: np.ndarray, first: int) -> Grammar:
         symbols[at] = first + len(grammar.rules) + (np.cumsum(good) - 1)[rank]
         left = np.ones(len(symbols), bool)
         left[at + 1] = False
-        new = np.stack([pairs[good] >> np.uint64(32), pairs[good] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
+        bits = codes.itemsize * 4
+        new = np.stack([pairs[good] >> bits, pairs[good] & ((1 << bits) - 1)], axis=1).astype(np.uint32)
         grammar = Grammar(symbols[left], bounds - np.searchsorted(at + 1, bounds), first, np.concatenate([grammar.rules, new]),
                           np.concatenate([grammar.lengths, grammar.spans(new).sum(axis=1)]))
     return grammar

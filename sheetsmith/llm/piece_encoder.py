@@ -56,21 +56,27 @@ class PieceEncoder:
         self.tokenizer.no_padding()
         self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.size = max(self.tokenizer.get_vocab(with_added_tokens=True).values()) + 1
+        self.blank = chr(_SPELLING[32])
         self.recent: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
     def _encoded(self, pieces: list[bytes]) -> dict[bytes, bytes]:
         """Words of plain letters go straight to the merges, other pieces through the whole tokenizer."""
         found, others = {}, []
-        merge = self.tokenizer.model.tokenize
+        merge, blank = self.tokenizer.model.tokenize, self.blank
         for piece in pieces:
-            text = piece.decode("utf-8", "replace")
-            word = text[1:] if text[0] == " " else text
-            if word.isalpha() and max(word) <= _LAST_PLAIN_LETTER:
-                ids = [t.id for t in merge(piece.decode("latin-1").translate(_SPELLING))]
-                found[piece] = pack(f"<{len(ids)}I", *ids)
+            letters = piece[1:] if piece[0] == 32 else piece
+            if letters.isalpha():  # of bytes, so ASCII letters only
+                spelled = (blank if piece[0] == 32 else "") + letters.decode()
             else:
-                others.append((piece, text))
+                text = piece.decode("utf-8", "replace")
+                word = text[1:] if text[0] == " " else text
+                if not word.isalpha() or max(word) > _LAST_PLAIN_LETTER:
+                    others.append((piece, text))
+                    continue
+                spelled = piece.decode("latin-1").translate(_SPELLING)
+            ids = [t.id for t in merge(spelled)]
+            found[piece] = pack(f"<{len(ids)}I", *ids)
         for (piece, _), encoding in zip(others, self.tokenizer.encode_batch_fast([t for _, t in others], add_special_tokens=False)):
             ids = encoding.ids
             found[piece] = pack(f"<{len(ids)}I", *ids)

@@ -126,8 +126,8 @@ def windows(values: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndar
     return mixed(total[at]), at
 
 
-def slices(column: pa.Array, seed: int = 0) -> Iterator[tuple[int, Texts]]:
-    """The texts of an Arrow string column in slices, each with the number of its first row."""
+def slices(column: pa.Array, seed: int = 0, size: int = SLICE_BYTES) -> Iterator[tuple[int, Texts]]:
+    """The texts of an Arrow string column in slices of about ``size`` bytes, each with the number of its first row."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_binary()).fill_null(b"")
@@ -135,7 +135,7 @@ def slices(column: pa.Array, seed: int = 0) -> Iterator[tuple[int, Texts]]:
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
     row = 0
     while row < len(column):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
         end = min(end, len(column))
         yield row, Texts(data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row], seed)
         row = end

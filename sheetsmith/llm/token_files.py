@@ -26,7 +26,11 @@ from sheetsmith.session import new_work_dir
 
 VOCABULARY = "byte_bpe_50k.json"
 BLOCK_IDS = 1 << 20
-_BLOCK = "part int, start_in_part bigint, n_ids bigint, doc_ids array<{id}>, n_tokens array<bigint>, first_rule bigint, rules binary, lengths binary, symbols binary"
+#: Texts encoded at a time: the more, the more often a piece is met again.
+SLICE_BYTES = 1 << 22
+#: Symbols below the number of ``tokens`` stand for these, the others for the rules in turn.
+_GRAMMAR = ["tokens", "rules", "lengths", "symbols"]
+_BLOCK = f"part int, start_in_part bigint, n_ids bigint, doc_ids array<{{id}}>, n_tokens array<bigint>, {' binary, '.join(_GRAMMAR)} binary"
 
 
 def _with_end(ids: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -34,10 +38,25 @@ def _with_end(ids: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndar
     return np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
 
 
+def _packed(ids: np.ndarray, counts: np.ndarray, n_tokens: int) -> list[bytes]:
+    """The grammar of a block as integers of 32 bits, its symbols of 16 if they fit."""
+    used = np.bincount(ids, minlength=n_tokens) > 0
+    tokens = np.flatnonzero(used)
+    grammar = compressed((np.cumsum(used) - 1)[ids], np.concatenate([np.zeros(1, np.int64), np.cumsum(counts)]), len(tokens))
+    symbols = grammar.symbols.astype("<u2" if len(tokens) + len(grammar.rules) <= 1 << 16 else "<u4")
+    return [a.tobytes() for a in (tokens.astype("<u4"), grammar.rules.astype("<u4"), grammar.lengths.astype("<u4"), symbols)]
+
+
+def _unpacked(block: dict) -> tuple[np.ndarray, Grammar]:
+    tokens, rules, lengths = (np.frombuffer(block[name], "<u4") for name in _GRAMMAR[:3])
+    symbols = np.frombuffer(block["symbols"], "<u2" if len(tokens) + len(lengths) <= 1 << 16 else "<u4").astype(np.uint32)
+    return tokens, Grammar(symbols, np.zeros(0, np.int64), len(tokens), rules.reshape(-1, 2), lengths.astype(np.int64))
+
+
 def _write_blocks(vocabulary: str, end_id: int, block_ids: int):
     def encoded(batches: Iterator[pa.RecordBatch], encoder: PieceEncoder):
         for batch in batches:
-            for row, texts in slices(batch.column(1)):
+            for row, texts in slices(batch.column(1), size=SLICE_BYTES):
                 yield batch.column(0).slice(row, len(texts)), *_with_end(*encoder.encode_texts(texts), end_id)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,13 +66,12 @@ def _write_blocks(vocabulary: str, end_id: int, block_ids: int):
         def block() -> pa.RecordBatch:
             doc_ids, ids, counts = zip(*held)
             ids, counts = np.concatenate(ids), np.concatenate(counts)
-            grammar = compressed(ids, np.concatenate([np.zeros(1, np.int64), np.cumsum(counts)]), encoder.size)
             whole = pa.array([0, len(counts)], pa.int32())
             return pa.RecordBatch.from_arrays(
                 [pa.array([part], pa.int32()), pa.array([written]), pa.array([len(ids)]),
                  pa.ListArray.from_arrays(whole, pa.concat_arrays(doc_ids)), pa.ListArray.from_arrays(whole, pa.array(counts)),
-                 pa.array([grammar.first]), *(pa.array([a.astype("<u4").tobytes()]) for a in (grammar.rules, grammar.lengths, grammar.symbols))],
-                ["part", "start_in_part", "n_ids", "doc_ids", "n_tokens", "first_rule", "rules", "lengths", "symbols"])
+                 *(pa.array([binary]) for binary in _packed(ids, counts, encoder.size))],
+                ["part", "start_in_part", "n_ids", "doc_ids", "n_tokens", *_GRAMMAR])
 
         for item in encoded(batches, encoder):
             held.append(item)
@@ -83,11 +101,6 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_file: str | None =
     blocks.write.parquet(path)
 
 
-def _grammar(block: dict) -> Grammar:
-    rules, lengths, symbols = (np.frombuffer(block[name], "<u4") for name in ("rules", "lengths", "symbols"))
-    return Grammar(symbols, np.zeros(0, np.int64), block["first_rule"], rules.reshape(-1, 2), lengths.astype(np.int64))
-
-
 def _read_documents(digests: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,7 +109,8 @@ def _read_documents(digests: bool):
                 columns = dict(zip(block.schema.names, block.columns))
                 counts = columns["n_tokens"].flatten().to_numpy()
                 bounds = np.concatenate([np.zeros(1, np.int64), np.cumsum(counts)])
-                ids = _grammar({n: columns[n][0].as_py() for n in ("rules", "lengths", "symbols", "first_rule")}).expanded()
+                tokens, grammar = _unpacked({name: columns[name][0].as_py() for name in _GRAMMAR})
+                ids = tokens[grammar.expanded()]
                 if digests:
                     raw, at = memoryview(np.ascontiguousarray(ids, "<u4")).cast("B"), (bounds * 4).tolist()
                     last = pa.array([zlib.crc32(raw[a:b]) for a, b in zip(at, at[1:])], pa.int64())
@@ -137,7 +151,8 @@ def _read_range(start: int, stop: int):
         for batch in batches:
             for block in batch.to_pylist():
                 low = max(0, start - block["start"])
-                ids = _grammar(block).between(low, min(block["n_ids"], stop - block["start"]))
+                tokens, grammar = _unpacked(block)
+                ids = tokens[grammar.between(low, min(block["n_ids"], stop - block["start"]))]
                 yield pa.RecordBatch.from_pydict({"start": [block["start"] + low], "ids": [ids.astype(np.int32)]})
 
     return run
@@ -154,7 +169,7 @@ def tokens_between(spark: SparkSession, path: str, start: int, stop: int) -> Dat
     wanted = [(part, begin) for (part, begin), end in zip(starts, ends) if begin < stop and end > start]
     blocks = _located(blocks.filter(F.col("part").isin([part for part, _ in wanted])), wanted)
     return (blocks.filter((F.col("start") < stop) & (F.col("start") + F.col("n_ids") > start))
-            .select("start", "n_ids", "first_rule", "rules", "lengths", "symbols").mapInArrow(_read_range(start, stop), "start bigint, ids array<int>"))
+            .select("start", "n_ids", *_GRAMMAR).mapInArrow(_read_range(start, stop), "start bigint, ids array<int>"))
 
 
 def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
