@@ -20,8 +20,8 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as Parquet at ``path``, replacing earlier output; any Hadoop URI works.
 
-    The write goes through Spark's commit protocol, so readers never see a half-written replacement
-    and a rerun after a failure leaves the same table.
+    The earlier table is deleted before the new one is committed, so readers should wait for the end; a rerun
+    after a failure leaves the same table.
     """
     writer = df.write.mode("overwrite")
     if partition_by:
@@ -36,17 +36,20 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str, partition_by
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
-             sampling_ratio: float = 1.0) -> DataFrame:
+             sampling_ratio: float = 1.0, line_breaks_in_values: bool = False) -> DataFrame:
     """Read headed CSV files into one table, columns named exactly as the header (padding kept).
 
     With no ``schema`` only numbers are inferred (one extra pass, or a sample of ``sampling_ratio``):
     whole-number columns become integers, other numeric columns doubles, everything else stays text,
     dates included.  Leading and trailing spaces of values are kept; an empty field reads as null.
+    A quoted value may hold commas, and quotes written twice; a backslash is an ordinary character.  With
+    ``line_breaks_in_values`` quoted values may run over several lines; such files cannot be split between tasks.
     """
     reader = (spark.read.option("header", True)
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False)
-              .option("multiLine", False))
+              .option("escape", '"')
+              .option("multiLine", line_breaks_in_values))
     if schema is None:
         inferred = (reader.option("inferSchema", True).option("samplingRatio", sampling_ratio)
                     .option("preferDate", False).csv(path).schema)

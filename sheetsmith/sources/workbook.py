@@ -5,40 +5,41 @@ A workbook is a zip of XML parts.  Files are listed with Spark's ``binaryFile``
 from the number of files and no workbook passes through the driver.  (A zipped part cannot be split,
 so each single file must fit in a task's memory; rows leave the decoder in bounded Arrow batches.)
 
-Decoded cells are kept once, persisted, as ``(source_file, sheet_index, sheet_name, row_number,
-values, kinds)``; each sheet becomes a table by aligning files on header names, with column types
-inferred by one aggregate: all-whole numbers give ``bigint``, other numbers ``double``, all dates
-``timestamp``, all booleans ``boolean``, anything else ``string``.  Blank cells are null.  Each table
-gets a ``workbook`` column with the file name.  Only headers and per-column type summaries reach the
-driver.
+Every file is decoded once, into a written table partitioned by sheet name and header layout.  Each sheet
+becomes a table by reading its own partitions and addressing cells by position; files whose headers differ
+are aligned by name.  The decoder also notes, per file and sheet, the data rows and which kinds of values
+each column holds, so types need no further pass: whole numbers give ``bigint`` (``decimal`` beyond 64
+bits), other numbers ``double``, all dates ``timestamp``, all booleans ``boolean``, anything else
+``string``.  Blank cells are null.  Each table gets a ``workbook`` column with the file name.  Only distinct
+layouts reach the driver.
 """
 
 from __future__ import annotations
 
+import hashlib
 import io
 import re
 import sys
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
-from pyspark import StorageLevel, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
-
-CELLS_SCHEMA = StructType([
-    StructField("source_file", StringType(), False),
-    StructField("sheet_index", IntegerType(), False),
-    StructField("sheet_name", StringType(), False),
-    StructField("row_number", LongType(), False),
-    StructField("values", ArrayType(StringType()), False),
-    StructField("kinds", ArrayType(StringType()), False),
-])
+from pyspark.sql.types import DataType, NumericType, StringType, StructType
+
+from sheetsmith.session import new_work_dir
+
+# One row per sheet row below the header, and one per file and sheet with row number 0: its ``values`` are the header,
+# blank beyond the last header cell, ``column_kinds`` the kinds of value in each column and ``n_rows`` the data rows.
+CELLS_SCHEMA = ("source_file string, sheet_name string, layout string, row_number bigint, values array<string>, "
+                "column_kinds array<int>, n_rows bigint")
 
-# Cell kinds emitted by the decoder.
-NUMBER, TEXT, BOOLEAN, DATE, ERROR = "n", "s", "b", "d", "e"
+# Kinds of cell values, as bits: whole numbers of 64 bits and beyond, other numbers, text and errors, booleans, dates.
+WHOLE, WIDE, FRACTION, TEXT, BOOLEAN, DATE = 1, 2, 4, 8, 16, 32
 
 # Built-in number formats that display dates or times (ECMA-376, part 1, 18.8.30).
 BUILTIN_DATE_FORMATS = frozenset([14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47])
@@ -151,6 +152,12 @@ def _workbook_parts(zf: zipfile.ZipFile):
     return sheets, rel_targets.get("sharedStrings"), rel_targets.get("styles"), date1904
 
 
+def _number_kind(raw: str) -> int:
+    if "." in raw or "e" in raw or "E" in raw:
+        return FRACTION
+    return WHOLE if len(raw) < 19 or -(1 << 63) <= int(raw) < 1 << 63 else WIDE if len(raw.lstrip("-0")) < 39 else FRACTION
+
+
 def _sheet_rows(zf: zipfile.ZipFile, part: str, strings: list[str], dates: set[int], date1904: bool):
     """Rows of one sheet as ``(row_number, values, kinds)``; skipped cells are blank (null)."""
     next_row = 1
@@ -161,7 +168,7 @@ def _sheet_rows(zf: zipfile.ZipFile, part: str, strings: list[str], dates: set[i
             number = int(elem.get("r")) if elem.get("r") else next_row
             next_row = number + 1
             values: list[str | None] = []
-            kinds: list[str | None] = []
+            kinds: list[int] = []
             col = 0
             for c in elem:
                 if _local(c.tag) != "c":
@@ -186,39 +193,41 @@ def _sheet_rows(zf: zipfile.ZipFile, part: str, strings: list[str], dates: set[i
                         elif t == "b":
                             v, kind = ("true" if raw.strip() in ("1", "true") else "false"), BOOLEAN
                         elif t == "e":
-                            v, kind = raw, ERROR
+                            v, kind = raw, TEXT
                         elif t == "d":
                             v, kind = raw.replace("T", " ")[:19], DATE
                         elif int(c.get("s", "0")) in dates:
                             v, kind = _serial_to_text(raw, date1904), DATE
                         else:
-                            v, kind = raw, NUMBER
+                            v, kind = raw, _number_kind(raw.strip())
                 if v is None:
                     continue
                 while len(values) < idx:
                     values.append(None)
-                    kinds.append(None)
+                    kinds.append(0)
                 values.append(v)
                 kinds.append(kind)
             elem.clear()
             yield number, values, kinds
 
 
-def decode_workbooks(batches: Iterator[pa.RecordBatch], skip_sheets: int = 1,
-                     positions: Sequence[int] | None = None, batch_rows: int = 8192) -> Iterator[pa.RecordBatch]:
-    """``mapInArrow`` body: binaryFile rows in, one row per sheet row out (header row included)."""
-    out = {f.name: [] for f in CELLS_SCHEMA.fields}
+def _layout_name(header: list[str | None]) -> str:
+    return hashlib.md5(repr(header).encode("utf-8", "replace"), usedforsecurity=False).hexdigest()
 
-    def flush():
-        batch = pa.RecordBatch.from_pydict(out, schema=_ARROW_CELLS)
-        for v in out.values():
-            v.clear()
+
+def decode_workbooks(batches: Iterator[pa.RecordBatch], skip_sheets: int = 1, positions: Sequence[int] | None = None,
+                     header_row: int = 1, batch_rows: int = 8192) -> Iterator[pa.RecordBatch]:
+    """``mapInArrow`` body: binaryFile rows in, the rows of ``CELLS_SCHEMA`` out."""
+    waiting: list[tuple] = []
+
+    def flush() -> pa.RecordBatch:
+        batch = pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*waiting), _ARROW_CELLS)], schema=_ARROW_CELLS)
+        waiting.clear()
         return batch
 
     for rb in batches:
-        paths = rb.column("path").to_pylist()
         contents = rb.column("content")
-        for i, path in enumerate(paths):
+        for i, path in enumerate(rb.column("path").to_pylist()):
             name = path.rstrip("/").rsplit("/", 1)[-1]
             with zipfile.ZipFile(io.BytesIO(contents[i].as_py())) as zf:
                 sheets, ss, styles, date1904 = _workbook_parts(zf)
@@ -231,35 +240,54 @@ def decode_workbooks(batches: Iterator[pa.RecordBatch], skip_sheets: int = 1,
                     sheet_name, part = sheets[k]
                     if part is None or part not in zf.namelist():
                         continue
+                    header, layout, found, n_rows = [], _layout_name([]), [], 0
                     for number, values, kinds in _sheet_rows(zf, part, strings, dates, date1904):
-                        out["source_file"].append(name)
-                        out["sheet_index"].append(k)
-                        out["sheet_name"].append(sheet_name)
-                        out["row_number"].append(number)
-                        out["values"].append(values)
-                        out["kinds"].append(kinds)
-                        if len(out["source_file"]) >= batch_rows:
+                        if number == header_row:
+                            header, layout = values, _layout_name(values)
+                        if number <= header_row:
+                            continue
+                        n_rows += 1
+                        found += [0] * (len(kinds) - len(found))
+                        for column, kind in enumerate(kinds):
+                            found[column] |= kind
+                        waiting.append((name, sheet_name, layout, number, values, None, None))
+                        if len(waiting) >= batch_rows:
                             yield flush()
-    if out["source_file"]:
+                    width = max(len(header), len(found))
+                    waiting.append((name, sheet_name, layout, 0, header + [None] * (width - len(header)),
+                                    found + [0] * (width - len(found)), n_rows))
+    if waiting:
         yield flush()
 
 
 _ARROW_CELLS = pa.schema([
-    pa.field("source_file", pa.string(), False), pa.field("sheet_index", pa.int32(), False),
-    pa.field("sheet_name", pa.string(), False), pa.field("row_number", pa.int64(), False),
-    pa.field("values", pa.list_(pa.string()), False), pa.field("kinds", pa.list_(pa.string()), False),
+    pa.field("source_file", pa.string()), pa.field("sheet_name", pa.string()), pa.field("layout", pa.string()),
+    pa.field("row_number", pa.int64()), pa.field("values", pa.list_(pa.string())),
+    pa.field("column_kinds", pa.list_(pa.int32())), pa.field("n_rows", pa.int64()),
 ])
 
 
-def workbook_cells(spark: SparkSession, path: str, skip_sheets: int = 1,
-                   positions: Sequence[int] | None = None) -> DataFrame:
-    """Decoded rows of every ``*.xlsx`` file under ``path`` (a file or a folder), header rows included."""
+def workbook_cells(spark: SparkSession, path: str, skip_sheets: int = 1, positions: Sequence[int] | None = None,
+                   header_row: int = 1) -> DataFrame:
+    """Decoded sheets of every ``*.xlsx`` file under ``path`` (a file or a folder), see ``CELLS_SCHEMA``."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
              .option("recursiveFileLookup", "true").load(path).select("path", "content"))
     pos = None if positions is None else list(positions)
     # Ship this module's decoder with the task, so executors need not have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return files.mapInArrow(lambda it: decode_workbooks(it, skip_sheets, pos), CELLS_SCHEMA)
+    return files.mapInArrow(lambda it: decode_workbooks(it, skip_sheets, pos, header_row), CELLS_SCHEMA)
+
+
+def decoded_workbooks(spark: SparkSession, path: str, skip_sheets: int = 1, positions: Sequence[int] | None = None,
+                      header_row: int = 1) -> DataFrame:
+    """:func:`workbook_cells` as a written table, partitioned by sheet and layout.
+
+    It lies in the session's shared folder, so every file is decoded once and nothing is held in memory.
+    """
+    out = f"{new_work_dir(spark, 'cells')}/cells"
+    workbook_cells(spark, path, skip_sheets, positions, header_row).write.partitionBy("sheet_name", "layout").parquet(out)
+    # Names that look like numbers or dates stay text, and a folder without workbooks gives an empty table.
+    return spark.read.schema(CELLS_SCHEMA).parquet(out)
 
 
 def _header_names(values: list[str | None]) -> list[str]:
@@ -276,95 +304,67 @@ def _header_names(values: list[str | None]) -> list[str]:
     return names
 
 
-def _typed(value: Column, kind: Column, summary: dict) -> tuple[Column, str]:
-    if summary["other"] == 0 and summary["number"] > 0 and summary["date"] == 0 and summary["boolean"] == 0:
-        if summary["fraction"] == 0:
-            return value.try_cast("bigint"), "bigint"
-        return value.try_cast("double"), "double"
-    if summary["other"] == 0 and summary["date"] > 0 and summary["number"] == 0 and summary["boolean"] == 0:
-        return F.try_to_timestamp(value, F.lit("yyyy-MM-dd HH:mm:ss")), "timestamp"
-    if summary["other"] == 0 and summary["boolean"] > 0 and summary["number"] == 0 and summary["date"] == 0:
-        return value == F.lit("true"), "boolean"
-    return value, "string"
+def _type_of(kinds: int, declared: DataType | None) -> str:
+    """The type of a column that holds these kinds of values.
 
+    A declared type holds for a column of blanks, and for numbers if it can take them as they are.
+    """
+    inferred = {0: "string", WHOLE: "bigint", DATE: "timestamp", BOOLEAN: "boolean"}.get(
+        kinds, "string" if kinds & (TEXT | BOOLEAN | DATE) else "double" if kinds & FRACTION else "decimal(38,0)")
+    if declared is None:
+        return inferred
+    takes_numbers = isinstance(declared, StringType) or (isinstance(declared, NumericType) and inferred == "bigint")
+    return declared.simpleString() if not kinds or (takes_numbers and inferred in ("bigint", "decimal(38,0)", "double")) else inferred
 
-def sheet_tables(cells: DataFrame, header_row: int = 1) -> dict[str, DataFrame]:
-    """Turn decoded cells into one table per sheet name, aligning files by header names.
 
-    Cells to the right of the last header cell get columns named ``Unnamed: i``.
-    """
-    spark = cells.sparkSession
-    filled = F.array_max(F.transform("values", lambda value, i: F.when(value.isNotNull(), i + 1)))
-    widths = cells.where(F.col("row_number") >= header_row).groupBy("source_file", "sheet_index", "sheet_name").agg(
-        F.max(F.when(F.col("row_number") == header_row, F.col("values"))).alias("header"), F.max(filled).alias("width"))
-    missing = F.greatest(F.lit(0), F.coalesce("width", F.lit(0)) - F.size("header"))
-    headers = widths.where(F.col("header").isNotNull()).select(
-        "source_file", "sheet_index", "sheet_name",
-        F.concat("header", F.array_repeat(F.lit(None).cast("string"), missing)).alias("header"))
-    # Only the distinct header layouts reach the driver (files of one export share a layout).
-    layouts = headers.select("sheet_name", "header").distinct().orderBy("sheet_name").collect()
-    names_by_sheet: dict[str, list[str]] = {}
-    fixed = []
-    for r in layouts:
-        names = _header_names(list(r["header"]))
-        fixed.append((r["sheet_name"], list(r["header"]), names))
-        known = names_by_sheet.setdefault(r["sheet_name"], [])
-        known.extend(n for n in names if n not in known)
-    if not fixed:
-        return {}
-    layout_df = spark.createDataFrame(fixed, "sheet_name string, raw array<string>, header array<string>")
-    per_file = headers.join(layout_df, (headers["sheet_name"] == layout_df["sheet_name"])
-                            & (headers["header"] == layout_df["raw"])).select(
-        headers["source_file"], headers["sheet_index"], layout_df["header"])
-    data = cells.where(F.col("row_number") > header_row).join(per_file, ["source_file", "sheet_index"])
-    summaries = _kind_summaries(data)
-    zeros = {"other": 0, "number": 0, "fraction": 0, "date": 0, "boolean": 0}
-    tables = {}
-    for sheet, names in names_by_sheet.items():
-        rows = data.where(F.col("sheet_name") == sheet)
-        n = F.size("header")
-        vmap = F.map_from_arrays("header", F.slice(F.concat("values", F.array_repeat(F.lit(None).cast("string"), n)), 1, n))
-        kmap = F.map_from_arrays("header", F.slice(F.concat("kinds", F.array_repeat(F.lit(None).cast("string"), n)), 1, n))
-        rows = rows.select("source_file", vmap.alias("v"), kmap.alias("k"))
-        cols = []
-        for name in names:
-            summary = summaries.get((sheet, name), zeros)
-            typed, _ = _typed(F.element_at("v", F.lit(name)), F.element_at("k", F.lit(name)), summary)
-            cols.append(typed.alias(name))
-        tables[sheet] = rows.select(*cols, F.col("source_file").alias("workbook"))
-    return tables
+def _typed(value: Column, kind: str) -> Column:
+    if kind == "string":
+        return value
+    if kind == "timestamp":
+        return F.try_to_timestamp(value, F.lit("yyyy-MM-dd HH:mm:ss"))
+    return value.try_cast(kind)
 
 
-def _kind_summaries(data: DataFrame) -> dict[tuple[str, str], dict]:
-    """Cell kinds counted per (sheet, column) for every sheet in one aggregate.
+def sheet_tables(cells: DataFrame, declared: Mapping[str, StructType] | None = None) -> dict[str, DataFrame]:
+    """One table per sheet name from decoded sheets; files whose headers differ are aligned by header names.
 
-    Each data row is unpivoted against its file's header, so one scan of the decoded cells serves all
-    sheets; partial aggregation leaves one row per column in each task, and one row per (sheet, column)
-    reaches the driver.
+    Cells to the right of the last header cell get columns named ``Unnamed: i``.  ``declared`` may give the usual
+    schema of a sheet, so that a column keeps its type in a month in which it is blank or holds whole numbers only.
     """
-    cell = F.transform("header", lambda name, i: F.struct(
-        name.alias("name"), F.get("values", i).alias("v"), F.get("kinds", i).alias("k")))
-    long = data.select("sheet_name", F.inline(cell))
-    k, v = F.col("k"), F.col("v")
-    stats = long.groupBy("sheet_name", "name").agg(
-        F.count_if(k.isin(TEXT, ERROR)).alias("other"), F.count_if(k == NUMBER).alias("number"),
-        F.count_if((k == NUMBER) & v.rlike("[.eE]")).alias("fraction"),
-        F.count_if(k == DATE).alias("date"), F.count_if(k == BOOLEAN).alias("boolean")).collect()
-    return {(r["sheet_name"], r["name"]): {f: r[f] for f in ("other", "number", "fraction", "date", "boolean")}
-            for r in stats}
+    layouts: dict[str, dict[str, tuple[list, list]]] = {}
+    for r in cells.where("row_number = 0").select("sheet_name", "layout", "values", "column_kinds").distinct().orderBy("sheet_name", "layout").collect():
+        header, kinds = layouts.setdefault(r.sheet_name, {}).setdefault(r.layout, ([], []))
+        header += r["values"][len(header):]
+        kinds += [0] * (len(header) - len(kinds))
+        for i, kind in enumerate(r.column_kinds):
+            kinds[i] |= kind
+    tables = {}
+    for sheet, found in layouts.items():
+        places = {layout: {name: i for i, name in enumerate(_header_names(header))} for layout, (header, _) in found.items()}
+        usual = {} if not declared or sheet not in declared else {f.name: f.dataType for f in declared[sheet].fields}
+        kinds: dict[str, int] = {}
+        for layout, names in places.items():
+            for name, i in names.items():
+                kinds[name] = kinds.get(name, 0) | found[layout][1][i]
+        if not kinds:
+            continue
+        types = {name: _type_of(kind, usual.get(name)) for name, kind in kinds.items()}
+        rows = cells.where((F.col("sheet_name") == sheet) & (F.col("row_number") > 0))
+        parts = [rows.where(F.col("layout") == layout).select(
+            *[(_typed(F.get("values", F.lit(names[name])), kind) if name in names else F.lit(None).cast(kind)).alias(name)
+              for name, kind in types.items()], F.col("source_file").alias("workbook")) for layout, names in places.items()]
+        tables[sheet] = reduce(DataFrame.union, parts)
+    return tables
 
 
 def read_workbook(spark: SparkSession, path: str, skip_sheets: int = 1,
-                  positions: Sequence[int] | None = None, persist: bool = True) -> dict[str, DataFrame]:
+                  positions: Sequence[int] | None = None) -> dict[str, DataFrame]:
     """Every sheet after the first ``skip_sheets`` of every workbook under ``path``, as ``{sheet: table}``.
 
     Row 1 is the header.  Sheets of the same name in different files are stacked, aligned by header.
     With ``positions`` only the sheets at those zero-based positions are decoded.
     """
-    cells = workbook_cells(spark, path, skip_sheets, positions)
-    if persist:
-        cells = cells.persist(StorageLevel.MEMORY_AND_DISK)
-    return sheet_tables(cells)
+    return sheet_tables(decoded_workbooks(spark, path, skip_sheets, positions))
 
 
 def read_sheet(spark: SparkSession, path: str, position: int) -> DataFrame:
@@ -377,8 +377,6 @@ def read_sheet(spark: SparkSession, path: str, position: int) -> DataFrame:
     return next(iter(tables.values()))
 
 
-def sheets_read(spark: SparkSession, path: str, skip_sheets: int = 1) -> DataFrame:
-    """One row per file and sheet read: ``source_file, sheet_name, n_rows`` (data rows below the header)."""
-    cells = workbook_cells(spark, path, skip_sheets)
-    return cells.groupBy("source_file", "sheet_index", "sheet_name").agg(
-        F.count_if(F.col("row_number") > 1).alias("n_rows")).select("source_file", "sheet_name", "n_rows")
+def sheets_read(cells: DataFrame) -> DataFrame:
+    """One row per file and sheet of decoded workbooks: ``source_file, sheet_name, n_rows`` (data rows below the header)."""
+    return cells.where("row_number = 0").select("source_file", "sheet_name", "n_rows")

@@ -59,7 +59,7 @@ def test_workbook_cell_kinds(spark, scratch):
     assert [r.flag for r in rows] == [True, False, None]
     assert {r.workbook for r in rows} == {"kinds.xlsx"}
     assert tables["empty"].count() == 0
-    summary = {(r.sheet_name, r.n_rows) for r in workbook.sheets_read(spark, scratch).collect()}
+    summary = {(r.sheet_name, r.n_rows) for r in workbook.sheets_read(workbook.decoded_workbooks(spark, scratch)).collect()}
     assert summary == {("things", 3), ("empty", 0)}
     only = workbook.read_sheet(spark, scratch, 1)
     assert only.count() == 3
@@ -102,6 +102,37 @@ def test_workbooks_align_by_header_name(spark, scratch):
     assert sorted((r.x, r.y, r.workbook) for r in t.collect()) == [(1.0, "a", "a.xlsx"), (2.5, "b", "b.xlsx")]
 
 
+INLINE = '<c r="{}" t="inlineStr"><is><t>{}</t></is></c>'
+
+
+def grid(*rows):
+    """Sheet data from rows of values: numbers as they are, text inline, None as no cell."""
+    out = []
+    for n, row in enumerate(rows, 1):
+        cells = [f"{chr(65 + i)}{n}" for i in range(len(row))]
+        out.append(f'<row r="{n}">' + "".join(
+            "" if v is None else INLINE.format(c, v) if isinstance(v, str) else f'<c r="{c}"><v>{v}</v></c>' for c, v in zip(cells, row)) + "</row>")
+    return "".join(out)
+
+
+def test_large_numbers_and_plan(spark, scratch):
+    data = grid(["small", "large", "huge", "mixed"], [1, 2**63, 10**40, 5], [-2**63, 7, 1, 2**70], [3, 4, 5, 0.5])
+    write_xlsx(f"{scratch}/n.xlsx", [("cover", grid(["c"])), ("p", data), ("q", grid(["v"], ["x"]))])
+    table = workbook.read_workbook(spark, scratch)["p"]
+    assert [t for _, t in table.dtypes] == ["bigint", "decimal(38,0)", "double", "double", "string"]
+    assert sorted((r.small, int(r.large)) for r in table.collect()) == [(-2**63, 7), (1, 2**63), (3, 4)]
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert "map_from" not in plan and "Join" not in plan and "sheet_name" in plan[plan.index("PartitionFilters"):]
+
+
+def test_sheets_without_a_header_row(spark, scratch):
+    write_xlsx(f"{scratch}/blank.xlsx", [("cover", grid(["c"])), ("blank", ""), ("late", '<row r="3"><c r="B3"><v>4</v></c></row>')])
+    cells = workbook.decoded_workbooks(spark, scratch)
+    assert {(r.sheet_name, r.n_rows) for r in workbook.sheets_read(cells).collect()} == {("blank", 0), ("late", 1)}
+    tables = workbook.sheet_tables(cells)
+    assert list(tables) == ["late"] and [tuple(r)[:2] for r in tables["late"].collect()] == [(None, 4)]
+
+
 def test_csv_keeps_padding_and_quoted_commas(spark, scratch):
     path = f"{scratch}/csv"
     os.makedirs(path)
@@ -113,6 +144,18 @@ def test_csv_keeps_padding_and_quoted_commas(spark, scratch):
     assert sorted(tuple(r) for r in df.collect()) == [(1, " ANA", "3, east"), (2, None, "4")]
 
 
+def test_csv_quotes_backslashes_and_line_breaks(spark, scratch):
+    path = f"{scratch}/quoted"
+    os.makedirs(path)
+    values = ['said "hi", left', 'C:\\', '"', 'DE\\LEON, "x"', "a,b", 'two\nlines "here"']
+    with open(f"{path}/a.csv", "w") as f:
+        f.write("id,text,last\n" + "".join('%d,"%s",z\n' % (i, v.replace('"', '""')) for i, v in enumerate(values)))
+    rows = files.read_csv(spark, path, line_breaks_in_values=True).orderBy("id").collect()
+    assert [tuple(r) for r in rows] == [(i, v, "z") for i, v in enumerate(values)]
+    rows = files.read_csv(spark, path).where("last = 'z'").collect()
+    assert [r.text for r in sorted(rows[:5], key=lambda r: r.id)] == values[:5]
+
+
 def test_json_lines_union_of_keys(spark, scratch):
     path = f"{scratch}/json"
     os.makedirs(path)
