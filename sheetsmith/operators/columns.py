@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from sheetsmith.sources.files import write_aside
+
 
 def trimmed_header_map(df: DataFrame) -> dict[str, str]:
     """Mapping from every header to the header with surrounding whitespace removed."""
@@ -82,6 +85,29 @@ def filter_null(df: DataFrame, column: str, is_null: bool = True) -> DataFrame:
     return df.where(F.col(column).isNull() if is_null else F.col(column).isNotNull())
 
 
+@dataclass
+class RepeatedRows:
+    """How often each 64-bit fingerprint occurs (``__fingerprint, __n``), the rows whose fingerprint repeats, and the rest."""
+
+    fingerprints: DataFrame
+    rows: DataFrame
+    unique: DataFrame
+
+
+def repeated_rows(df: DataFrame) -> RepeatedRows:
+    """Tell the rows of ``df`` that may have copies from those that surely have none.
+
+    Only fingerprints are shuffled for it.  Those that repeat are written aside, so Spark knows how few they are and
+    can send them to the rows; with too many of them for that, it joins by shuffling.
+    """
+    fingerprint = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    counted = write_aside(df.groupBy(fingerprint.alias("__fingerprint")).agg(F.count(F.lit(1)).alias("__n")), "fingerprints")
+    again = write_aside(counted.where("__n > 1").select("__fingerprint"), "repeated")
+    same = fingerprint == again["__fingerprint"]
+    return RepeatedRows(counted, df.join(again, same, "left_semi"), df.join(again, same, "left_anti"))
+
+
 def drop_duplicates(df: DataFrame) -> DataFrame:
-    """Whole-row distinct; nulls compare equal."""
-    return df.dropDuplicates()
+    """Whole-row distinct; nulls compare equal.  Rows without a copy are not shuffled."""
+    repeated = repeated_rows(df)
+    return repeated.unique.unionAll(repeated.rows.dropDuplicates())

@@ -8,6 +8,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
+from sheetsmith.session import new_work_dir
+
 _log = logging.getLogger(__name__)
 
 
@@ -35,6 +37,13 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str, partition_by
     return spark.read.parquet(path)
 
 
+def write_aside(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table written to a new folder under the session's shared folder, for jobs that read it several times."""
+    path = f"{new_work_dir(df.sparkSession, name)}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
              sampling_ratio: float = 1.0, line_breaks_in_values: bool = False) -> DataFrame:
     """Read headed CSV files into one table, columns named exactly as the header (padding kept).

@@ -55,3 +55,15 @@ def test_top_words_are_cut_before_the_shuffle(spark, sf001):
     films = read_sheet_table(spark, sf001, "film")
     p = plan(profiling.word_frequencies(films, ["title", "description"], 200))
     assert "WindowGroupLimit" in p
+
+
+def test_unique_rows_are_not_shuffled(spark, sf001):
+    from sheetsmith.operators.columns import repeated_rows
+    p = plan(repeated_rows(read_sheet_table(spark, sf001, "rental")).unique)
+    assert "BroadcastHashJoin" in p and "Exchange hashpartitioning" not in p
+
+
+def test_box_statistics_read_their_table_once(spark, sf001):
+    films = read_sheet_table(spark, sf001, "film")
+    for df in (profiling.box_stats(films, ["num_voted_users"]), profiling.outlier_rows(films, ["num_voted_users"], ["film_id"])):
+        assert "film_sheet" not in plan(df)

@@ -93,7 +93,7 @@ def test_exact_quartiles_match_numpy(spark, seed):
     b = rng.exponential(3.0, 1200)
     rows = [("a", float(v)) for v in a] + [("b", float(v)) for v in b] + [("c", 4.0)]
     long = spark.createDataFrame(rows, "column_name string, value double").repartition(7)
-    got = {r.column_name: r for r in profiling.exact_quartiles(long, buckets=16).collect()}
+    got = {r.column_name: r for r in profiling.exact_quartiles(profiling.value_counts(long), buckets=16).collect()}
     for name, values in (("a", a), ("b", b), ("c", np.array([4.0]))):
         q = np.percentile(values, [25, 50, 75])
         r = got[name]
@@ -102,6 +102,43 @@ def test_exact_quartiles_match_numpy(spark, seed):
             assert math.isclose(mine, want, rel_tol=1e-12, abs_tol=1e-9), (name, mine, want)
 
 
+def test_box_statistics_and_outliers(spark):
+    import numpy as np
+    rng = np.random.default_rng(5)
+    a = np.concatenate([rng.normal(0, 1, 400), [9.0, 9.0, -30.0, 2.5, float("nan")]])
+    rows = [(i, float(v), 1 if i % 2 else None, "x") for i, v in enumerate(a)] + [(None, 9.0, 50, "x")]
+    df = spark.createDataFrame(rows, "id long, a double, b long, c string")
+    expected, outliers = {}, []
+    for name, pairs in (("a", [(r[0], r[1]) for r in rows if r[1] == r[1]]), ("b", [(r[0], r[2]) for r in rows if r[2] is not None])):
+        values = np.array([v for _, v in pairs], float)
+        q1, median, q3 = np.percentile(values, [25, 50, 75])
+        low, high = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+        outliers += [(i, name, float(v)) for i, v in pairs if v < low or v > high]
+        expected[name] = (q1, median, q3, values[values >= low].min(), values[values <= high].max(), sum(n == name for _, n, _ in outliers))
+    for approximate in (False, True):
+        for r in profiling.box_stats(df, ["a", "b"], approximate).collect():
+            assert np.allclose(tuple(r)[1:], expected[r.column_name], atol=0.05 if approximate else 1e-12)
+    assert len(outliers) > 4 and sorted(map(repr, outliers)) == sorted(repr(tuple(r)) for r in profiling.outlier_rows(df, ["a", "b"], ["id"]).collect())
+
+
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_repeated_rows(spark, threshold):
+    from sheetsmith.operators.columns import drop_duplicates
+    nan = float("nan")
+    rows = [("a", None, 1.0), (None, "a", 1.0), (None, "a", 1.0), ("A", "a ", nan), ("A", "a ", nan), ("A", "a", nan), (None, None, None),
+            (None, None, None), ("z", "0", 0.0), ("z", "0", -0.0)] + [("hot", "row", 2.0)] * 500 + [(str(i), "x", float(i)) for i in range(300)]
+    df = spark.createDataFrame(rows, "`a b` string, `c.d` string, e double").repartition(5)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        distinct = drop_duplicates(df).collect()
+        counted = profiling.duplicate_count(df).first()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(distinct) == len({repr(tuple(r)) for r in distinct}) == 307
+    assert tuple(counted) == (len(rows), len(rows) - 307)
+
+
 def test_compare_then_promote_repairs(spark):
     from sheetsmith.functions import clean_email
     from sheetsmith.operators.columns import compare_cleaned, promote_cleaned
