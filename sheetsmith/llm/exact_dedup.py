@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -50,18 +49,19 @@ def _recipes(mean_bytes: int, id_bits: int, seed: int):
 def chunk_recipes(docs: DataFrame, mean_bytes: int = MEAN_CHUNK_BYTES, id_bits: int = 64) -> DataFrame:
     """``doc_id, text_sha256, ids, row``: each text's verified chunk identifiers in order.
 
-    If two contents ever share an identifier, all are dealt again from another seed, so that equal lists
-    always mean equal texts.  ``row`` tells repeated rows apart.
+    If two contents ever share an identifier, all are dealt again from another seed, and if that happens twice the
+    contents' digests serve instead, so that equal lists always mean equal texts.  ``row`` tells repeated rows apart.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, text_sha256 string, ids array<bigint>, digests array<binary>"
-    for seed in count(1):
+    for seed in (1, 2):
         recipes = saved(docs.select("doc_id", "text").mapInArrow(_recipes(mean_bytes, id_bits, seed), schema)
                         .withColumn("row", F.monotonically_increasing_id()), "recipes")
         chunks = recipes.select(F.explode(F.arrays_zip("ids", "digests")).alias("chunk")).select("chunk.*")
         shared = chunks.groupBy("ids").agg(F.min("digests").alias("low"), F.max("digests").alias("high"))
         if shared.filter("low != high").isEmpty():
             return recipes.drop("digests")
+    return recipes.drop("ids").withColumnRenamed("digests", "ids")
 
 
 def exact_duplicates(docs: DataFrame, mean_bytes: int = MEAN_CHUNK_BYTES, id_bits: int = 64) -> DataFrame:

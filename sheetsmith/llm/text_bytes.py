@@ -24,7 +24,8 @@ LOWER_ASCII = np.arange(256, dtype=np.uint8)
 LOWER_ASCII[65:91] += 32
 
 _BASE = 0x9E3779B97F4A7C15 | 1
-_WORD = 1 << 64
+#: Texts are hashed modulo this prime, twice.  Modulo a power of two, texts that repeat themselves in a pattern clash.
+PRIME = (1 << 31) - 1
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -39,16 +40,21 @@ def byte_values(seed: int) -> np.ndarray:
     return mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F) + np.uint64(seed))
 
 
+def _folded(x: np.ndarray) -> np.ndarray:
+    """Smaller numbers that agree with ``x`` modulo ``PRIME``."""
+    return (x & np.uint64(PRIME)) + (x >> np.uint64(31))
+
+
 _powers: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """base**0 .. base**n modulo 2**64; the last table of each base is kept while it is of slice size."""
+    """base**0 .. base**n modulo ``PRIME``; the last table of each base is kept while it is of slice size."""
     table = _powers.get(base)
     if table is None or len(table) <= n:
-        table = np.full(max(n, SLICE_BYTES) + 1, base % _WORD, np.uint64)
-        table[0] = 1
-        table = np.cumprod(table, dtype=np.uint64)
+        table = np.ones(1, np.uint64)
+        while len(table) <= max(n, SLICE_BYTES):
+            table = np.concatenate([table, _folded(_folded(table * np.uint64(pow(base, len(table), PRIME))))])
         if len(table) <= 4 * SLICE_BYTES:
             _powers[base] = table
     return table
@@ -70,15 +76,25 @@ class Texts:
         return np.diff(np.searchsorted(np.flatnonzero(flags), self.offsets))
 
     @cached_property
-    def _prefix(self) -> np.ndarray:
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(byte_values(self.seed)[self.data] * powers(_BASE, len(self.data))[: len(self.data)], out=sums[1:])
-        return sums
+    def _prefixes(self) -> list[tuple[int, np.ndarray]]:
+        """Two bases, each with the running totals of the bytes weighted by its powers."""
+        bytes_from_one = self.data.astype(np.uint64) + np.uint64(1)
+        prefixes = []
+        for base in (byte_values(self.seed)[:2] % np.uint64(PRIME - 512) + np.uint64(256)).tolist():
+            weighted = bytes_from_one * powers(base, len(self.data))[: len(self.data)]
+            sums = np.zeros(len(self.data) + 1, np.uint64)
+            np.cumsum(weighted if len(self.data) < 1 << 23 else _folded(weighted), out=sums[1:])
+            prefixes.append((base, sums))
+        return prefixes
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """64-bit hashes of the byte ranges; equal bytes hash alike wherever they stand."""
-        shift = powers(pow(_BASE, -1, _WORD), len(self.data))[starts]
-        return mixed((self._prefix[ends] - self._prefix[starts]) * shift + (ends - starts).astype(np.uint64))
+        both = np.zeros(len(starts), np.uint64)
+        for base, sums in self._prefixes:
+            shift = powers(pow(base, -1, PRIME), len(self.data))[starts]
+            part = _folded(_folded(_folded(_folded(sums[ends] - sums[starts])) * shift))
+            both = both << np.uint64(32) | np.where(part >= PRIME, part - np.uint64(PRIME), part)
+        return mixed(both)
 
     @cached_property
     def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -126,8 +142,9 @@ def windows(values: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndar
     return mixed(total[at]), at
 
 
-def slices(column: pa.Array, seed: int = 0, size: int = SLICE_BYTES) -> Iterator[tuple[int, Texts]]:
-    """The texts of an Arrow string column in slices of about ``size`` bytes, each with the number of its first row."""
+def slices(column: pa.Array, seed: int = 0, size: int | None = None) -> Iterator[tuple[int, Texts]]:
+    """The texts of an Arrow string column in slices of about ``size`` bytes (a megabyte), each with the number of its first row."""
+    size = size or SLICE_BYTES
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_binary()).fill_null(b"")

@@ -38,3 +38,28 @@ def test_windows_stay_within_texts():
     h, at = tb.windows(t.hashes(starts, ends), first, 3)
     assert at.tolist() == [0, 5, 6, 7]
     assert h[0] == h[3] and len(np.unique(h)) == 3
+
+
+def patterned(n_bytes):
+    """Two texts of a and b that differ everywhere, built so that sums weighted by powers agree modulo powers of two."""
+    text = "a"
+    while len(text) < n_bytes:
+        text += text.translate({97: 98, 98: 97})
+    return text, text.translate({97: 98, 98: 97})
+
+
+def test_patterned_texts_hash_apart():
+    pair = patterned(2048)
+    for seed in range(5):
+        (_, t), = tb.slices(pa.array(pair), seed)
+        a, b = t.hashes(t.offsets[:-1], t.offsets[1:])
+        assert a != b
+
+
+def test_hashes_of_long_texts_and_of_every_length():
+    (_, t), = tb.slices(pa.array(["ab" * (5 << 20)]), size=1 << 30)
+    starts = np.array([0, 1, 2, (10 << 20) - 9, (10 << 20) - 8])
+    h = t.hashes(starts, starts + 8)
+    assert h[0] == h[2] == h[4] and h[1] == h[3] != h[0]
+    (_, t), = tb.slices(pa.array(["a" * 5000]))
+    assert len(np.unique(t.hashes(np.zeros(5000, int), np.arange(1, 5001)))) == 5000
