@@ -7,9 +7,12 @@ by a cell's place and content, and only those that meet often enough have their
 pairs of a bucket must first agree in a second, finer sketch: one bit per cell, 256 in all.
 
 Equal sets are one node from the start.  The others are first compared with one node of each bucket alone, the
-one with the most company overall, which in a group of near copies is the text that they were made from, and then
-with a few others in the same way.  What that links needs no further comparison, so a large group costs a few
-comparisons per copy.  Then all nodes that still share a bucket without being linked are compared.
+hub: the one with the most company overall, which in a group of near copies is the text that they were made from.
+Then those apart from it are compared with a second hub.  What that links needs no further comparison.
+
+Of the remaining pairs of a bucket, most cannot be similar: two sets have no more in common within the hub than the
+lesser of what each has in common with it.  If that is too little, similar sets must share a shingle that the hub
+lacks, and are found by it.  So copies of one text, each edited elsewhere, are never compared pair by pair.
 """
 
 from __future__ import annotations
@@ -29,8 +32,6 @@ from sheetsmith.llm.text_bytes import Texts, mixed, slices, windows
 AGREEING = 6
 #: Empty cells that a sketch may have before its empty cells count as content, too.
 EMPTY = 3
-#: Times that all nodes are compared with one node of each bucket before the remaining pairs are.
-HUB_TURNS = 2
 #: Columns of the fine sketch, 64 bits each.
 BITS = ["bits0", "bits1", "bits2", "bits3"]
 
@@ -169,17 +170,21 @@ def _read_sets(shingle_words: int):
     return run
 
 
-def common_shingles(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """How many shingles the first set of ``a`` shares with the first of ``b``, the second with the second, and so on."""
+def shared_shingles(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """How many shingles the first set of ``a`` shares with the first of ``b``, and so on, and which ones of ``b`` these are."""
     (mine, bounds), (theirs, their_bounds) = a, b
     pairs = np.arange(len(bounds) - 1)
     owner, other = np.repeat(pairs, np.diff(bounds)), np.repeat(pairs, np.diff(their_bounds))
-    _, at, _ = np.intersect1d(mixed(mine + mixed(owner.astype(np.uint64))), mixed(theirs + mixed(other.astype(np.uint64))),
+    _, _, at = np.intersect1d(mixed(mine + mixed(owner.astype(np.uint64))), mixed(theirs + mixed(other.astype(np.uint64))),
                               assume_unique=True, return_indices=True)
-    return np.bincount(owner[at], minlength=len(pairs))
+    shared = np.zeros(len(theirs), bool)
+    shared[at] = True
+    return np.bincount(other[at], minlength=len(pairs)), shared
+
 
+def _compare(shingle_words: int, similarity: int):
+    """Pairs of texts to rows of ``_COMPARED``."""
 
-def _similar(shingle_words: int, similarity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, lows in slices(batch.column(2)):
@@ -187,13 +192,21 @@ def _similar(shingle_words: int, similarity: int):
                     bounds = lows.offsets[part : part + len(highs) + 1]
                     a = shingle_sets(Texts(lows.data[bounds[0] : bounds[-1]], bounds - bounds[0]), shingle_words)
                     b = shingle_sets(highs, shingle_words)
-                    common = common_shingles(a, b)
-                    linked = pa.array(100 * common >= similarity * (np.diff(a[1]) + np.diff(b[1]) - common))
-                    yield pa.RecordBatch.from_arrays([batch.column(c).slice(row + part, len(highs)).filter(linked) for c in (0, 1)], ["low", "high"])
+                    common, shared = shared_shingles(a, b)
+                    linked = 100 * common >= similarity * (np.diff(a[1]) + np.diff(b[1]) - common)
+                    outside = pa.ListArray.from_arrays(pa.array(b[1] - np.concatenate([np.zeros(1, np.int64), np.cumsum(common)]), pa.int32()),
+                                                       pa.array(b[0][~shared].view(np.int64)))
+                    yield pa.RecordBatch.from_arrays(
+                        [*(batch.column(c).slice(row + part, len(highs)) for c in (0, 1)), pa.array(linked), pa.array(common), outside],
+                        ["low", "high", "linked", "common", "outside"])
 
     return run
 
 
+#: ``common`` shingles of both sets, and those of the second that the first lacks.
+_COMPARED = "low bigint, high bigint, linked boolean, common bigint, outside array<bigint>"
+
+
 def _often(pairs: DataFrame) -> DataFrame:
     """The pairs ``low, high`` that meet in as many buckets as similar sets do at least."""
     return (pairs.groupBy("low", "high").agg(F.count("*").alias("n"), F.min(F.expr("bucket & 7")).alias("least"))
@@ -210,8 +223,8 @@ def _other(df: DataFrame, *shared: str) -> DataFrame:
     return df.select(*shared, *(F.col(c).alias(f"other_{c}") for c in df.columns if c not in shared))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
-    """The pairs whose sets are as similar as asked.
+def _compared(pairs: DataFrame, sets: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
+    """The pairs that fine sketches leave, their sets compared: rows of ``_COMPARED``.
 
     The pairs are written first, so that Spark knows how few they are.  Texts are moved rather than their sets,
     which do not compress and take several times the room.
@@ -222,7 +235,30 @@ def _verified(pairs: DataFrame, sets: DataFrame, shingle_words: int, similarity:
     near = saved(near, "pairs")
     texts = (near.join(sets.selectExpr("node as high", "text as high_text"), "high").join(sets.selectExpr("node as low", "text as low_text"), "low")
              .select("low", "high", "low_text", "high_text"))
-    return texts.mapInArrow(_similar(shingle_words, similarity), "low bigint, high bigint")
+    return texts.mapInArrow(_compare(shingle_words, similarity), _COMPARED)
+
+
+def _parted(open_: DataFrame, links: DataFrame) -> DataFrame:
+    """``open_`` with the part of each node that ``links`` lead to, without the buckets whose nodes are all of one part."""
+    linked = components(links)
+    grouped = open_.drop("part").join(linked, F.col("node") == F.col("id"), "left").withColumn("part", F.coalesce("component", "node")).select(open_.columns)
+    apart = grouped.groupBy("bucket").agg(F.min("part").alias("a"), F.max("part").alias("b")).filter("a != b").select("bucket")
+    return saved(grouped.join(apart, "bucket", "left_semi"), "open")
+
+
+def _beside_hubs(open_: DataFrame, compared: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """``low, high`` of different parts that may still be similar, given how nodes compare with the hubs of their buckets."""
+    known = compared.selectExpr("low as hub", "high as node", "common")
+    sketched = open_.filter("node != hub").join(sets.drop("text"), "node").join(known, ["hub", "node"], "left").drop("company", "hub")
+    within = f"(common is null or other_common is null or least(common, other_common) * {100 + similarity} >= {similarity} * (n + other_n))"
+    by_bucket = (sketched.join(_other(sketched, "bucket"), "bucket")
+                 .filter(f"node < other_node and part != other_part and guest + other_guest < 2 and {within}").filter(_close(similarity))
+                 .selectExpr("bucket", "node as low", "other_node as high"))
+    parts = open_.select("node", "part").distinct()
+    beside = compared.selectExpr("low as hub", "high as node", "explode(outside) as shingle").join(parts, "node")
+    by_shingle = (beside.join(_other(beside, "hub", "shingle"), ["hub", "shingle"]).filter("node < other_node and part != other_part")
+                  .selectExpr("node as low", "other_node as high"))
+    return _often(by_bucket).unionByName(by_shingle).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 80) -> DataFrame:
@@ -239,38 +275,36 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
     firsts = nodes.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"))
     by_bucket, by_node = Window.partitionBy("bucket"), Window.partitionBy("node")
     # A node that shares fewer buckets than similar sets do has no partner, and its text is not needed again.
-    open_ = saved(
-        docs.select("text").mapInArrow(_read_buckets(shingle_words, similarity), "bucket bigint, member bigint")
-        .withColumn("low", F.min(F.expr("shiftright(member, 1)")).over(by_bucket))
-        .withColumn("high", F.max(F.expr("shiftright(member, 1)")).over(by_bucket))
-        .withColumn("size", F.count("*").over(by_bucket)).filter("low != high")
-        .selectExpr("bucket", "shiftright(member, 1) as node", "member & 1 as guest", "size").distinct()
-        .withColumn("shared", F.count("*").over(by_node)).withColumn("least", F.min(F.expr("bucket & 7")).over(by_node))
-        .withColumn("company", F.sum("size").over(by_node)).filter("shared >= least")
-        .selectExpr("bucket", "node", "guest", "company", "node as part"), "buckets")
+    met = (docs.select("text").mapInArrow(_read_buckets(shingle_words, similarity), "bucket bigint, member bigint")
+           .withColumn("low", F.min(F.expr("shiftright(member, 1)")).over(by_bucket))
+           .withColumn("high", F.max(F.expr("shiftright(member, 1)")).over(by_bucket))
+           .withColumn("size", F.count("*").over(by_bucket)).filter("low != high")
+           .selectExpr("bucket", "shiftright(member, 1) as node", "member & 1 as guest", "size").distinct()
+           .withColumn("shared", F.count("*").over(by_node)).withColumn("least", F.min(F.expr("bucket & 7")).over(by_node))
+           .withColumn("company", F.sum("size").over(by_node)).filter("shared >= least")
+           .selectExpr("bucket", "node", "guest", "company", "node as part"))
+    met = saved(met, "buckets")
+    hubs = met.groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("hub"))
+    open_ = met.join(hubs, "bucket").withColumn("hub", F.col("hub.node"))
     wanted = saved(open_.select("node").distinct().join(firsts, "node").select("first_id").distinct(), "wanted")
     sets = saved(docs.join(wanted, F.col("doc_id") == F.col("first_id"), "left_semi").select("text")
                  .mapInArrow(_read_sets(shingle_words), f"node bigint, n bigint, {' bigint, '.join(BITS)} bigint, text string"), "sets")
 
-    links = None
-    for turn in range(HUB_TURNS):
-        order = F.col("company") if turn == 0 else F.xxhash64("node", F.lit(turn))
-        hubs = open_.groupBy("bucket").agg(F.max(F.struct(order.alias("order"), "node", "part")).alias("hub"))
-        pairs = open_.join(hubs, "bucket").filter("part != hub.part").selectExpr("bucket", "hub.node as low", "node as high")
-        found = saved(_verified(_often(pairs), sets, shingle_words, similarity), "links")
-        if turn and found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
-        linked = components(links)
-        grouped = open_.drop("part").join(linked, F.col("node") == F.col("id"), "left").withColumn("part", F.coalesce("component", "node")).select(open_.columns)
-        apart = grouped.groupBy("bucket").agg(F.min("part").alias("a"), F.max("part").alias("b")).filter("a != b").select("bucket")
-        open_ = saved(grouped.join(apart, "bucket", "left_semi"), "open")
-    sketched = open_.drop("company").join(sets.drop("text"), "node")
-    rest = (sketched.join(_other(sketched, "bucket"), "bucket")
-            .filter("node < other_node and part != other_part and guest + other_guest < 2").filter(_close(similarity))
-            .selectExpr("bucket", "node as low", "other_node as high"))
-    rest = _often(rest)
-    joined = components(links.unionByName(_verified(rest, sets, shingle_words, similarity)))
+    pairs = _often(open_.filter("node != hub").selectExpr("bucket", "hub as low", "node as high"))
+    compared = saved(_compared(pairs, sets, shingle_words, similarity), "compared")
+    links = compared.filter("linked").select("low", "high")
+    open_ = _parted(open_, links)
+
+    apart = open_.join(open_.filter("node = hub").selectExpr("bucket", "part as hub_part"), "bucket").filter("part != hub_part")
+    second = apart.groupBy("bucket").agg(F.max(F.struct("company", "node", "part")).alias("second"))
+    pairs = _often(open_.join(second, "bucket").filter("part != second.part and node != hub").selectExpr("bucket", "second.node as low", "node as high"))
+    found = saved(_compared(pairs, sets, shingle_words, similarity).filter("linked").select("low", "high"), "links")
+    if not found.isEmpty():
+        links = links.unionByName(found)
+        open_ = _parted(open_, links)
+
+    rest = _compared(_beside_hubs(open_, compared, sets, similarity), sets, shingle_words, similarity)
+    joined = components(links.unionByName(rest.filter("linked").select("low", "high")))
 
     groups = (firsts.join(joined, F.col("node") == F.col("id"), "left").withColumn("part", F.coalesce("component", "node")))
     smallest = groups.groupBy("part").agg(F.min("first_id").alias("component_id"))

@@ -182,9 +182,14 @@ def learn_rules(labelled: pd.DataFrame, most_rules: int = 12, most_conditions: i
 
 
 def rules_from_labels(statistics: DataFrame, labels: DataFrame, most_rows: int = LABELLED_ROWS) -> list[Rule]:
-    """Learn from labelled documents that pass the base test, at most ``most_rows`` of them in hash order."""
-    sample = (statistics.filter(f"not ({BASE_FAILED})").join(labels.select("doc_id", "quality").filter("quality is not null"), "doc_id")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
+    """Learn from labelled documents that pass the base test, at most ``most_rows`` of them in hash order.
+
+    Where there are many more, the hash thins them out first, so that tasks send few rows to be ranked.
+    """
+    known = labels.select("doc_id", "quality").filter("quality is not null")
+    few = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) * float(known.count()) <= (4.0 * most_rows + 100) * (1 << 40)
+    sample = (statistics.filter(f"not ({BASE_FAILED})").join(known.filter(few), "doc_id")
+              .orderBy(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)), "doc_id").limit(most_rows)
               .selectExpr("quality", *(f"{sql} as {name}" for name, sql in FEATURES.items())))
     return learn_rules(sample.toPandas())
 

@@ -53,6 +53,30 @@ def test_equals_comparing_all_pairs(spark, k, similarity):
     assert result == plain(rows, k, similarity)
 
 
+def reworked(words, n, rng):
+    """Words replaced, inserted and deleted at random places."""
+    words = list(words)
+    for _ in range(n):
+        at = rng.randrange(len(words))
+        words[at:at + rng.choice([0, 1, 1, 2])] = [f"r{rng.randrange(10**6)}" for _ in range(rng.choice([0, 1, 1]))]
+    return words
+
+
+def test_large_groups_of_copies_around_the_threshold(spark, k=4, similarity=85):
+    """Copies of a text, of one of its copies and of its parts, most of them nearly or barely similar."""
+    rng = random.Random(k + 10)
+    base = [f"w{i}" for i in range(300)]
+    far = reworked(base, 14, rng)
+    rows = []
+    for origin in (base, base, far, base[:270], base[40:]):
+        rows += [" ".join(reworked(origin, rng.randrange(0, 16), rng)) for _ in range(40)]
+    rows = list(enumerate(rows))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    expected = plain(rows, k, similarity)
+    assert 10 < len({part for _, part in expected.values()}) < 190
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, k, similarity).collect()} == expected
+
+
 def test_chain_of_links_and_empty_table(spark):
     words = [f"c{i}" for i in range(300)]
     rows = [(50 - i, " ".join(words[i * 5:i * 5 + 100])) for i in range(30)]
