@@ -161,13 +161,13 @@ def learn_field(docs: DataFrame, labels: DataFrame, fold: str = "true", most_row
                 most_words: int = MARKING_WORDS) -> Field:
     """Learn from labelled documents whose ``doc_id`` meets ``fold``.
 
-    Texts that agree in one of three smallest hashes of word runs, as copies and near copies do, count once.
+    Texts that agree in two of three smallest hashes of word runs, as copies and near copies do, count once.
     Without toxic examples no word marks anything and every text scores near 0.
     """
     sample = labelled_sample(docs, labels, "toxic", fold, most_rows).filter("text is not null").select("text", F.col("toxic").cast("int"))
     sample = sample.mapInArrow(_read_smallest, "text string, toxic int, smallest0 bigint, smallest1 bigint, smallest2 bigint")
-    for k in range(3):
-        sample = sample.dropDuplicates([f"smallest{k}"])
+    for a, b in ((0, 1), (0, 2), (1, 2)):
+        sample = sample.dropDuplicates([f"smallest{a}", f"smallest{b}"])
     sample = saved(sample.select("text", "toxic"), "labelled")
     totals = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
     toxic, clean = totals[0] + 1.0, totals[1] - totals[0] + 1.0
