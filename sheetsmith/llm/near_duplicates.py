@@ -3,8 +3,8 @@
 A document is its set of word shingles.  Each shingle is XORed into one cell of a sketch, so two sketches
 differ in at most as many cells as the sets differ in shingles.  Similar sets of similar size differ in few
 shingles; with a few cells more than that, some cells must agree.  Documents therefore meet in buckets named
-by a cell's place and content, and only those that meet often enough have their sets compared.  The remaining
-pairs of a bucket must first agree in a second, finer sketch: one bit per cell, 256 in all.
+by a cell's place and content, and only those that meet often enough have their sets compared.  Pairs must first
+agree in a second, finer sketch, which has at least as many one-bit cells as the set has shingles.
 
 Equal sets are one node from the start.  The others are first compared with one node of each bucket alone, the
 hub: the one with the most company overall, which in a group of near copies is the text that they were made from.
@@ -13,6 +13,9 @@ Then those apart from it are compared with a second hub.  What that links needs
 Of the remaining pairs of a bucket, most cannot be similar: two sets have no more in common within the hub than the
 lesser of what each has in common with it.  If that is too little, similar sets must share a shingle that the hub
 lacks, and are found by it.  So copies of one text, each edited elsewhere, are never compared pair by pair.
+
+The others meet in their rarest buckets.  Sets that agree in ``a`` cells at least still meet when each leaves its
+``a - 1`` largest buckets, which are those of widely shared passages and of empty cells.
 """
 
 from __future__ import annotations
@@ -28,12 +31,16 @@ from sheetsmith.llm.components import components
 from sheetsmith.llm.tables import saved
 from sheetsmith.llm.text_bytes import Texts, mixed, slices, windows
 
-#: Cells with content in which two large similar sets agree at least; small ones, whose cells say more, in fewer.
-AGREEING = 6
+#: Similar sets agree in at least one cell for every eight in which they may differ, counted up to this number.
+AGREEING = 63
+#: That number for the sets of a bucket, which the lowest bits of the bucket's name hold.
+LEAST = f"(bucket & {AGREEING})"
 #: Empty cells that a sketch may have before its empty cells count as content, too.
 EMPTY = 3
-#: Columns of the fine sketch, 64 bits each.
-BITS = ["bits0", "bits1", "bits2", "bits3"]
+#: Bits of the smallest fine sketch.
+FINE_BITS = 256
+#: A set is close to its hub when it has at most a third as many shingles outside it as inside.
+CLOSE_TO_HUB = "3 * size(outside) <= common"
 
 
 def size_bands(similarity: int, largest: int) -> np.ndarray:
@@ -79,7 +86,7 @@ def set_nodes(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def sketch_cells(shingles: np.ndarray, bounds: np.ndarray, similarity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bucket names of all sets: the set's position, the name, and whether the set is a guest there.
 
-    A set is at home in its own size band and a guest in the next one, where larger sets are at home.  The three
+    A set is at home in its own size band and a guest in the next one, where larger sets are at home.  The
     lowest bits of a name tell in how many buckets of the band similar sets meet at least.  Sets so small that
     only equal ones are similar have no buckets.
     """
@@ -104,22 +111,25 @@ def sketch_cells(shingles: np.ndarray, bounds: np.ndarray, similarity: int) -> t
         used = np.flatnonzero(~empty | many_empty[of])
         place = (used - base[of[used]] + band[of[used]] * (1 << 40)).astype(np.uint64)
         places.append(of[used])
-        names.append((mixed(content[used] + mixed(place)) & ~np.uint64(7) | agreeing[of[used]].astype(np.uint64)).view(np.int64))
+        names.append((mixed(content[used] + mixed(place)) & ~np.uint64(AGREEING) | agreeing[of[used]].astype(np.uint64)).view(np.int64))
         guests.append(np.full(len(used), guest, np.int64))
     return np.concatenate(places), np.concatenate(names), np.concatenate(guests)
 
 
-def fine_sketches(shingles: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
-    """Parity of the shingles at each of 256 places, as four 64-bit values per set.
+def fine_sketches(shingles: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    """Parity of the shingles at each place, 64 places to a number; places are a power of two, no fewer than shingles.
 
-    The bits in which two sets differ are no more than the shingles in which they do.
+    The bits in which two sketches of one length differ are no more than the shingles in which the sets do.  The
+    two halves of a sketch, XORed, are the sketch of half the length.
     """
-    place = mixed(shingles + np.uint64(23)) >> np.uint64(56)
-    bit = np.uint64(1) << (place & np.uint64(63))
-    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    bits = np.zeros((4, len(bounds) - 1), np.uint64)
-    np.bitwise_xor.at(bits, ((place >> np.uint64(6)).astype(np.int64), owner), bit)
-    return list(bits.view(np.int64))
+    sizes = np.diff(bounds)
+    places = 1 << np.ceil(np.log2(np.maximum(sizes, FINE_BITS))).astype(np.int64)
+    offsets = np.concatenate([[0], np.cumsum(places >> 6)])
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    place = (mixed(shingles + np.uint64(23)) >> np.uint64(20)).astype(np.int64) & (places[owner] - 1)
+    bits = np.zeros(offsets[-1], np.uint64)
+    np.bitwise_xor.at(bits, offsets[owner] + (place >> 6), np.uint64(1) << (place & 63).astype(np.uint64))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(bits.view(np.int64)))
 
 
 def _read_nodes(shingle_words: int):
@@ -164,8 +174,8 @@ def _read_sets(shingle_words: int):
             for row, texts in slices(batch.column(0)):
                 shingles, bounds = shingle_sets(texts, shingle_words)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(set_nodes(shingles, bounds)), pa.array(np.diff(bounds)), *map(pa.array, fine_sketches(shingles, bounds)),
-                     batch.column(0).slice(row, len(texts))], ["node", "n", *BITS, "text"])
+                    [pa.array(set_nodes(shingles, bounds)), pa.array(np.diff(bounds)), fine_sketches(shingles, bounds),
+                     batch.column(0).slice(row, len(texts))], ["node", "n", "bits", "text"])
 
     return run
 
@@ -209,14 +219,22 @@ _COMPARED = "low bigint, high bigint, linked boolean, common bigint, outside arr
 
 def _often(pairs: DataFrame) -> DataFrame:
     """The pairs ``low, high`` that meet in as many buckets as similar sets do at least."""
-    return (pairs.groupBy("low", "high").agg(F.count("*").alias("n"), F.min(F.expr("bucket & 7")).alias("least"))
+    return (pairs.groupBy("low", "high").agg(F.count("*").alias("n"), F.min(F.expr(LEAST)).alias("least"))
             .filter("n >= least").select("low", "high"))
 
 
 def _close(similarity: int) -> str:
-    """Whether the fine sketches of two sets, the second's columns named other_*, let them be similar."""
-    differing = " + ".join(f"bit_count({b} ^ other_{b})" for b in BITS)
-    return f"({differing}) * {100 + similarity} <= {100 - similarity} * (n + other_n)"
+    """Whether the sizes and fine sketches of two sets, the second's columns named other_*, let them be similar.
+
+    Sizes that do have sketches of one length, or one twice as long as the other, which is then folded.
+    """
+    def folded(bits: str, other: str) -> str:
+        half = f"size({bits}) div 2"
+        return (f"if(size({bits}) > size({other}), zip_with(slice({bits}, 1, {half}), slice({bits}, {half} + 1, {half}), (a, b) -> a ^ b), {bits})")
+
+    differing = f"aggregate(zip_with({folded('bits', 'other_bits')}, {folded('other_bits', 'bits')}, (a, b) -> bit_count(a ^ b)), 0, (a, b) -> a + b)"
+    return (f"100 * least(n, other_n) >= {similarity} * greatest(n, other_n) "
+            f"and {differing} * {100 + similarity} <= {100 - similarity} * (n + other_n)")
 
 
 def _other(df: DataFrame, *shared: str) -> DataFrame:
@@ -246,19 +264,30 @@ def _parted(open_: DataFrame, links: DataFrame) -> DataFrame:
     return saved(grouped.join(apart, "bucket", "left_semi"), "open")
 
 
+def _rare(open_: DataFrame) -> DataFrame:
+    """``open_`` without the largest buckets of each node, as many as leave similar sets one to meet in."""
+    sized = open_.withColumn("size", F.count("*").over(Window.partitionBy("bucket")))
+    rank = F.row_number().over(Window.partitionBy("node", "guest").orderBy(F.desc("size"), "bucket"))
+    return sized.withColumn("rank", rank).filter(f"rank >= {LEAST}").drop("size", "rank")
+
+
 def _beside_hubs(open_: DataFrame, compared: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """``low, high`` of different parts that may still be similar, given how nodes compare with the hubs of their buckets."""
-    known = compared.selectExpr("low as hub", "high as node", "common")
-    sketched = open_.filter("node != hub").join(sets.drop("text"), "node").join(known, ["hub", "node"], "left").drop("company", "hub")
+    close = compared.filter(CLOSE_TO_HUB)
+    known = close.selectExpr("low as hub", "high as node", "common")
+    sketched = (_rare(open_).join(sets.drop("text"), "node").join(known, ["hub", "node"], "left")
+                .select("bucket", "node", "guest", "part", "n", "bits", "common"))
     within = f"(common is null or other_common is null or least(common, other_common) * {100 + similarity} >= {similarity} * (n + other_n))"
-    by_bucket = (sketched.join(_other(sketched, "bucket"), "bucket")
-                 .filter(f"node < other_node and part != other_part and guest + other_guest < 2 and {within}").filter(_close(similarity))
-                 .selectExpr("bucket", "node as low", "other_node as high"))
+    # One of the two is at home in the bucket; of two that are, the smaller one comes first.
+    by_bucket = (sketched.filter("guest = 0").join(_other(sketched, "bucket"), "bucket")
+                 .filter(f"(other_guest = 1 or node < other_node) and part != other_part and {within} and {_close(similarity)}")
+                 .selectExpr("least(node, other_node) as low", "greatest(node, other_node) as high"))
     parts = open_.select("node", "part").distinct()
-    beside = compared.selectExpr("low as hub", "high as node", "explode(outside) as shingle").join(parts, "node")
+    beside = close.selectExpr("low as hub", "high as node", "explode(outside) as shingle").join(parts, "node")
     by_shingle = (beside.join(_other(beside, "hub", "shingle"), ["hub", "shingle"]).filter("node < other_node and part != other_part")
                   .selectExpr("node as low", "other_node as high"))
-    return _often(by_bucket).unionByName(by_shingle).distinct()
+    done = compared.select(F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high"))
+    return by_bucket.unionByName(by_shingle).distinct().join(done, ["low", "high"], "left_anti")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 80) -> DataFrame:
@@ -280,7 +309,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
            .withColumn("high", F.max(F.expr("shiftright(member, 1)")).over(by_bucket))
            .withColumn("size", F.count("*").over(by_bucket)).filter("low != high")
            .selectExpr("bucket", "shiftright(member, 1) as node", "member & 1 as guest", "size").distinct()
-           .withColumn("shared", F.count("*").over(by_node)).withColumn("least", F.min(F.expr("bucket & 7")).over(by_node))
+           .withColumn("shared", F.count("*").over(by_node)).withColumn("least", F.min(F.expr(LEAST)).over(by_node))
            .withColumn("company", F.sum("size").over(by_node)).filter("shared >= least")
            .selectExpr("bucket", "node", "guest", "company", "node as part"))
     met = saved(met, "buckets")
@@ -288,7 +317,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
     open_ = met.join(hubs, "bucket").withColumn("hub", F.col("hub.node"))
     wanted = saved(open_.select("node").distinct().join(firsts, "node").select("first_id").distinct(), "wanted")
     sets = saved(docs.join(wanted, F.col("doc_id") == F.col("first_id"), "left_semi").select("text")
-                 .mapInArrow(_read_sets(shingle_words), f"node bigint, n bigint, {' bigint, '.join(BITS)} bigint, text string"), "sets")
+                 .mapInArrow(_read_sets(shingle_words), "node bigint, n bigint, bits array<bigint>, text string"), "sets")
 
     pairs = _often(open_.filter("node != hub").selectExpr("bucket", "hub as low", "node as high"))
     compared = saved(_compared(pairs, sets, shingle_words, similarity), "compared")
