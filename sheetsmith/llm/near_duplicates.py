@@ -296,7 +296,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
     Texts are compared as sets of runs of ``shingle_words`` words, A-Z in lower case.  Two documents are linked
     when the sets have at least ``similarity`` percent of their union in common; ``component_id`` is the
     smallest ``doc_id`` that links lead to, its own included.  A document without words is linked with nothing.
-    Rows that repeat an id are one document.  Further columns of ``docs`` are ignored.
+    Rows that repeat an id are judged by their own texts.  A row without an id belongs to the group that has its
+    very text, and to none (null) otherwise.  Further columns of ``docs`` are ignored.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text")

@@ -3,9 +3,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from sheetsmith.llm.near_duplicates import near_duplicates
+from sheetsmith.llm.near_duplicates import fine_sketches, near_duplicates
 
 
 def plain(rows, k, similarity):
@@ -83,3 +84,27 @@ def test_chain_of_links_and_empty_table(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     assert {r.component_id for r in near_duplicates(docs).collect()} == {21}
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_repeated_and_missing_ids(spark):
+    text, other, alone = (" ".join(f"{c}{i}" for i in range(60)) for c in "xyz")
+    rows = [(5, text), (1, text + " end"), (5, other), (None, text), (None, alone)]
+    result = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    found = sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in result.collect())
+    assert found == [(0, 56, 0), (0, 56, 1), (1, 57, 1), (5, 56, 1), (5, 56, 5)]
+
+
+def test_fine_sketches_fold_and_never_overstate_differences():
+    rng = np.random.default_rng(1)
+    pool = rng.integers(0, 2**63, 700).astype(np.uint64)
+    sets = [np.sort(pool[:500]), np.sort(pool[:550]), np.sort(pool[40:500]), pool[:0]]
+    rows = fine_sketches(np.concatenate(sets), np.cumsum([0, *map(len, sets)])).to_pylist()
+    assert [len(r) for r in rows] == [8, 16, 8, 4]
+    folded = [a ^ b for a, b in zip(rows[1][:8], rows[1][8:])]
+
+    def differing(a, b):
+        return sum(((x ^ y) & (2**64 - 1)).bit_count() for x, y in zip(a, b))
+
+    assert 0 < differing(rows[0], folded) <= 50
+    assert 0 < differing(rows[0], rows[2]) <= 40
+    assert not any(rows[3])
