@@ -46,19 +46,20 @@ def _write_new_rentals(pairs_dir: str):
         """
         spark = batch.sparkSession
         batch = batch.distinct().persist()
-        months = [r.month for r in batch.select("month").distinct().collect()]
-        if path_exists(spark, pairs_dir):
-            stored = (spark.read.schema(_PAIRS).parquet(pairs_dir)
-                      .where(F.col("month").isin(months) & (F.col("batch_id") != batch_id)).select("month", "rental_id"))
+        folders = [f"{pairs_dir}/month={r.month}" for r in batch.select("month").distinct().collect()]
+        known = [folder for folder in folders if path_exists(spark, folder)]
+        new = batch
+        if known:
+            stored = (spark.read.schema(_PAIRS).option("basePath", pairs_dir).parquet(*known)
+                      .where(F.col("batch_id") != batch_id).select("month", "rental_id"))
             new = batch.join(stored, ["month", "rental_id"], "left_anti")
-        else:
-            new = batch
-        new.write.mode("overwrite").partitionBy("month").parquet(f"{pairs_dir}/batch_id={batch_id}")
+        (new.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "month").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("month", "batch_id").parquet(pairs_dir))
         batch.unpersist()
     return write
 
 
-_PAIRS = "rental_id bigint, batch_id bigint, month string"
+_PAIRS = "rental_id bigint, month string, batch_id bigint"
 
 
 def stream_monthly_rentals(spark: SparkSession, landing_dir: str, counts_dir: str, checkpoint_dir: str,
@@ -66,8 +67,8 @@ def stream_monthly_rentals(spark: SparkSession, landing_dir: str, counts_dir: st
     """Running count of distinct rentals per rental month while workbooks stream in.
 
     Rows whose rental date fails the timestamp rule are left out.  A rental id counts once per month, however
-    late or often it arrives: each micro-batch stores the ``(month, rental_id)`` pairs that are new, and reads
-    only the months that it touches to find out.  :func:`monthly_rental_counts` counts the stored pairs.
+    late or often it arrives: each micro-batch stores the ``(month, rental_id)`` pairs that are new, and lists and
+    reads only the folders of the months that it touches to find out.  :func:`monthly_rental_counts` counts the stored pairs.
     Returns the started query.
     """
     rows = clean_rental(rental_stream(spark, landing_dir, files_per_trigger), None)
