@@ -289,6 +289,18 @@ def test_batches_merged_in_one_pass_are_published_one_by_one(spark, scratch):
     assert {r.rental_id: r.source_file for r in merge.read_current(spark, scratch).collect()} == {1: "w2", 2: "w1"}
 
 
+def test_a_long_backlog_of_customer_workbooks_takes_few_merges(spark, scratch):
+    store = f"{scratch}/store"
+    (spark.range(80).selectExpr("id % 40 as customer_id", "'2005-01-01 10:00:00' as last_update", "format_string('w%03d', id) as workbook",
+                                *[f"cast(null as bigint) as {c}" for c in ("store_id", "address_id", "active")],
+                                *[f"cast(null as string) as {c}" for c in ("first_name", "last_name", "email", "create_date", "customer_id_old", "segment")])
+     .write.parquet(f"{store}/customer_sheet.parquet"))
+    current = merge.upsert_customers(spark, store, f"{scratch}/table")
+    assert {r.customer_id: r.source_file for r in current.collect()} == {i: f"w{i + 40:03d}" for i in range(40)}
+    assert len(merge.merged_batches(spark, f"{scratch}/table")) == 80
+    assert len(markers.list_markers(spark, f"{scratch}/table/_merged")) <= 6
+
+
 def test_staff_monthly_rentals_count_current_rows(spark, scratch):
     rows = [(1, "2005-01-02 10:00:00", 1, 1, None, 1, "2005-01-02 10:00:00", "a"), (1, "2005-02-02 10:00:00", 1, 1, None, 2, "2005-02-03 10:00:00", "b"),
             (2, " 2005-02-07 10:00:00", 1, 1, None, 2, "2005-02-07 10:00:00", "b"), (3, "2005-02-30 10:00:00", 1, 1, None, 2, "2005-02-07 10:00:00", "b"),
