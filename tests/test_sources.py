@@ -1,6 +1,7 @@
 """Round trips of the file readers and writers, on files the tests build themselves."""
 
 import datetime as dt
+import io
 import os
 import zipfile
 
@@ -189,3 +190,17 @@ def test_single_csv_file_replaces_output(spark, scratch):
     assert len(parts) == 1
     back = spark.read.option("header", True).csv(out)
     assert sorted((r.id, r.v) for r in back.collect()) == [("1", "a"), ("2", None)]
+
+
+def test_sheet_rows_do_not_depend_on_where_the_xml_is_cut(monkeypatch):
+    cells = "".join(f'<x:row r="{r}"><x:c r="B{r}"><x:v>{r}</x:v></x:c><x:c t="inlineStr"><x:is><x:t>a&amp;_x0041_{r}</x:t></x:is></x:c></x:row><!-- </x:row> -->'
+                    for r in range(1, 8))
+    xml = f'<x:worksheet xmlns:x="urn:sheet"><x:cols><x:col/></x:cols><x:sheetData>{cells}</x:sheetData><x:pageMargins/></x:worksheet>'
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as book:
+        book.writestr("sheet.xml", xml)
+    want = [(r, [None, str(r), f"a&A{r}"], [0, workbook.WHOLE, workbook.TEXT]) for r in range(1, 8)]
+    for size in (1, 7, 100, 1 << 18):
+        monkeypatch.setattr(workbook, "_PIECE_BYTES", size)
+        with zipfile.ZipFile(packed) as book:
+            assert list(workbook._sheet_rows(book, "sheet.xml", [], set(), False)) == want
