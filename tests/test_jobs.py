@@ -301,6 +301,20 @@ def test_a_long_backlog_of_customer_workbooks_takes_few_merges(spark, scratch):
     assert len(markers.list_markers(spark, f"{scratch}/table/_merged")) <= 6
 
 
+def test_merging_many_batches_rewrites_few_rows(spark, scratch):
+    def batch(n):
+        return spark.range(100 * n - 5, 100 * n + 100).selectExpr("id as customer_id", "'2005-01-01 10:00:00' as last_update", f"'w{n:02d}' as source_file")
+
+    for n in range(16):
+        merge.merge_batches(spark, scratch, batch(n), "customer_id", [f"w{n}"], more_to_come=n < 15)
+        if n in (1, 6, 15):
+            rows = {r.customer_id: r.source_file for r in merge.read_current(spark, scratch).collect()}
+            assert rows == {i: f"w{min(n, (i + 5) // 100):02d}" for i in range(-5, 100 * n + 100)}
+    assert merge.read_current(spark, scratch).count() == 1605
+    # Writing the whole table for each batch would take 13,600 rows.
+    assert spark.read.option("recursiveFileLookup", True).parquet(f"{scratch}/data").count() < 8000
+
+
 def test_staff_monthly_rentals_count_current_rows(spark, scratch):
     rows = [(1, "2005-01-02 10:00:00", 1, 1, None, 1, "2005-01-02 10:00:00", "a"), (1, "2005-02-02 10:00:00", 1, 1, None, 2, "2005-02-03 10:00:00", "b"),
             (2, " 2005-02-07 10:00:00", 1, 1, None, 2, "2005-02-07 10:00:00", "b"), (3, "2005-02-30 10:00:00", 1, 1, None, 2, "2005-02-07 10:00:00", "b"),
