@@ -22,6 +22,14 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p
 
 
+def local_path(spark: SparkSession, path: str) -> str | None:
+    """``path`` as Python's file functions take it, or None when it lies in another file system."""
+    fs, p = _fs(spark, path)
+    if fs is None:
+        return path if "://" not in path else None
+    return p.toUri().getPath() if fs.getUri().getScheme() == "file" else None
+
+
 def write_marker(spark: SparkSession, folder: str, name: str, text: str = "") -> None:
     """Create ``<folder>/<name>`` holding ``text``, replacing an earlier one of the same name."""
     path = f"{folder.rstrip('/')}/{name}"

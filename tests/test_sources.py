@@ -6,8 +6,11 @@ import os
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from sheetsmith.plans import exports
 from sheetsmith.sources import files, workbook
+from sheetsmith.sources.sheets import SHEET_SCHEMAS
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -192,6 +195,25 @@ def test_single_csv_file_replaces_output(spark, scratch):
     assert sorted((r.id, r.v) for r in back.collect()) == [("1", "a"), ("2", None)]
 
 
+def test_single_csv_file_is_written_and_read_by_many_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "_PIECE_BYTES", 1000)
+    schema = SHEET_SCHEMAS["rental"]
+    rows = spark.range(0, 900, 1, 3).selectExpr(*[f"cast(id as {f.dataType.simpleString()}) as {f.name}" for f in schema.fields])
+    for breaks, folder in ((False, "plain"), (True, "broken")):
+        # Some made-up dates hold a line break.
+        dates = F.when(F.lit(breaks) & (F.col("rental_id") % 300 == 7), F.lit('a\n"b", c')).otherwise(F.col("rental_date"))
+        rows.withColumn("rental_date", dates).write.parquet(f"{scratch}/{folder}/rental_sheet.parquet")
+        back = exports.rentals_to_csv(spark, f"{scratch}/{folder}", f"{scratch}/{folder}/out")
+        want = sorted((str(i), 'a\n"b", c' if breaks and i % 300 == 7 else str(i), str(i)) for i in range(900))
+        assert sorted((r.rental_id, r.rental_date, r.source_file) for r in back.collect()) == want
+        assert len([p for p in os.listdir(f"{scratch}/{folder}/out") if "part-" in p]) == 1
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+        try:
+            assert (back.select("*").rdd.getNumPartitions() > 1) != breaks
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_sheet_rows_do_not_depend_on_where_the_xml_is_cut(monkeypatch):
     cells = "".join(f'<x:row r="{r}"><x:c r="B{r}"><x:v>{r}</x:v></x:c><x:c t="inlineStr"><x:is><x:t>a&amp;_x0041_{r}</x:t></x:is></x:c></x:row><!-- </x:row> -->'
                     for r in range(1, 8))
