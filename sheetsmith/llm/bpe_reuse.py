@@ -4,7 +4,7 @@ Texts are cut into content-defined chunks, so a passage that several texts share
 each.  A repeated chunk takes the tokens of its first occurrence.  Words that a cut runs through come out
 wrong that way; every reused word is compared with the word it stands for, and where they differ it is
 encoded anew, until the text and its tokens agree everywhere.  What is encoded at all goes through a
-memory of recent words in each Python worker.  No text leaves the machine that reads it.
+memory of recent words that lasts for a task.  No text leaves the machine that reads it.
 
 White space ends a token in this kind of vocabulary, which is why words can be joined at will.
 """
@@ -26,7 +26,7 @@ from sheetsmith.llm.chunks import chunk_bounds
 from sheetsmith.llm.text_bytes import Texts, slices
 
 MEAN_CHUNK_BYTES = 512
-#: Words that a worker remembers: up to twice this many, the recently used ones.
+#: Words that a task remembers: up to twice this many, the recently used ones.
 REMEMBERED_WORDS = 100_000
 VOCABULARY = "word_bpe_49k.json"
 #: Punctuation after a letter is always a piece of its own.
@@ -63,6 +63,10 @@ class WordEncoder:
             found[i] = ids
         return found
 
+    def forget(self) -> None:
+        """Drop all words; the vocabulary stays."""
+        self.recent, self.older = {}, {}
+
     def _recalled(self, words: list[bytes]) -> list[bytes]:
         """Words that were not used lately: from the older memory, or put together from their stem and marks."""
         keys = [w.lower() if w.isascii() and b"<|" not in w else w for w in words]
@@ -156,6 +160,8 @@ def _encode_batches(vocabulary: str, mean_bytes: int, digests: bool):
                 names = ["ids_sha256", "decoded_sha256"] if digests else ["ids"]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, len(texts)), pa.array(np.diff(bounds)), *result], ["doc_id", "n_tokens", *names])
+        # The worker may go on to other work, which needs the room.
+        encoder.forget()
 
     return run
 

@@ -1,7 +1,7 @@
 """Whole Arrow columns of text as byte arrays: words, lines and hashes without a Python loop per word.
 
-Texts are handled in slices of about a megabyte (a longer text is a slice of its own), so the working
-arrays stay small whatever a batch holds.  A null text counts as an empty one everywhere.
+Texts are handled in slices of about a quarter of a megabyte (a longer text is a slice of its own), so the working
+arrays, up to eight bytes for each byte of text, stay small whatever a batch holds.  A null text counts as an empty one everywhere.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 #: The white space that separates words: blank and the controls from tab to carriage return.
 WORD_GAPS = b" \t\n\x0b\x0c\r"
@@ -143,7 +143,7 @@ def windows(values: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndar
 
 
 def slices(column: pa.Array, seed: int = 0, size: int | None = None) -> Iterator[tuple[int, Texts]]:
-    """The texts of an Arrow string column in slices of about ``size`` bytes (a megabyte), each with the number of its first row."""
+    """The texts of an Arrow string column in slices of about ``size`` bytes (``SLICE_BYTES``), each with the number of its first row."""
     size = size or SLICE_BYTES
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()

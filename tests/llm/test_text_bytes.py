@@ -1,6 +1,7 @@
 """Byte-array words, windows and hashes against plain Python on odd texts."""
 
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -63,3 +64,15 @@ def test_hashes_of_long_texts_and_of_every_length():
     assert h[0] == h[2] == h[4] and h[1] == h[3] != h[0]
     (_, t), = tb.slices(pa.array(["a" * 5000]))
     assert len(np.unique(t.hashes(np.zeros(5000, int), np.arange(1, 5001)))) == 5000
+
+
+def test_working_memory_does_not_depend_on_the_batch(monkeypatch):
+    monkeypatch.setattr(tb, "_powers", {})
+    column = pa.array([f"word{i} " * 300 for i in range(4000)])
+    tracemalloc.start()
+    try:
+        for _, t in tb.slices(column):
+            t.hashes(*t.words[:2])
+        assert tracemalloc.get_traced_memory()[1] < 48 << 20
+    finally:
+        tracemalloc.stop()
