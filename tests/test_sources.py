@@ -226,3 +226,33 @@ def test_sheet_rows_do_not_depend_on_where_the_xml_is_cut(monkeypatch):
         monkeypatch.setattr(workbook, "_PIECE_BYTES", size)
         with zipfile.ZipFile(packed) as book:
             assert list(workbook._sheet_rows(book, "sheet.xml", [], set(), False)) == want
+
+
+def test_plain_rows_are_read_without_the_xml_parser(monkeypatch):
+    cells = ['<c r="A{0}" t="inlineStr"><is><t>a &amp; _x0041_</t></is></c>', '<c r="C{0}"><v>{0}.5</v></c>', '<c r="D{0}" s="1"/>',
+             '<c r="AB{0}" t="s"><v>1</v></c>', '<c r="AC{0}" s="1"><v>2</v></c>', '<c r="AD{0}" t="b"><v>1</v></c>',
+             '<c r="AE{0}"><v>12345678901234567890</v></c>', '<c r="AF{0}"><v></v></c>']
+    rows = [f'<row r="{r}" spans="1:9">' + "".join(c.format(r) for c in cells[r % 4:]) + "</row>" for r in range(1, 30)]
+    odd = '<row r="30"><c r="A30"><f>1+1</f><v>2</v></c></row><row r="31"><c r="B31"><v>3</v></c></row>'
+
+    def read(body, pieces):
+        packed = io.BytesIO()
+        with zipfile.ZipFile(packed, "w") as book:
+            book.writestr("sheet.xml", f'<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>{body}</sheetData></worksheet>')
+        with zipfile.ZipFile(packed) as book:
+            parsed = list(parser(book, "sheet.xml", ["x", "y"], {1}, False))
+            found = []
+            monkeypatch.setattr(workbook, "_PIECE_BYTES", pieces)
+            for some in workbook._row_batches(book, "sheet.xml", ["x", "y"], {1}, False, 3):
+                kinds = [[0] * len(v) for v in some.values.to_pylist()]
+                for row, column, kind in zip(some.owner.tolist(), some.columns.tolist(), some.kinds.tolist()):
+                    kinds[row][column] = kind
+                found += zip(some.numbers.tolist(), some.values.to_pylist(), kinds)
+        assert found == parsed
+
+    parser = workbook._sheet_rows
+    for pieces in (200, 1000, 1 << 20):
+        read("".join(rows) + odd, pieces)
+    monkeypatch.setattr(workbook, "_sheet_rows", None)
+    for pieces in (200, 1000, 1 << 20):
+        read("".join(rows), pieces)
