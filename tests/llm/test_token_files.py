@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from sheetsmith.llm import piece_encoder as module
 from sheetsmith.llm.pair_grammar import compressed
 from sheetsmith.llm.piece_encoder import piece_encoder
 from sheetsmith.llm.text_bytes import slices
@@ -40,6 +41,19 @@ def test_pieces_encode_like_whole_texts(added_token):
     assert found == encoded(texts)
 
 
+def test_encoder_stays_small_and_right_when_it_forgets(monkeypatch):
+    monkeypatch.setattr(module, "REMEMBERED_PIECES", 50)
+    rng = random.Random(4)
+    texts = [" ".join("".join(rng.choices("aeinrstü", k=rng.randrange(1, 5))) for _ in range(60)) + " " + "long" * 40 for _ in range(40)]
+    with open(VOCABULARY, encoding="utf-8") as file:
+        encoder = module.PieceEncoder(file.read())
+    found = []
+    for _, part in slices(pa.array(texts), size=1):
+        found.append(encoder.encode_texts(part)[0].tolist())
+        assert 0 < len(encoder.pieces) <= 100 and len(encoder.ids) == encoder.counts.sum()
+    assert found == encoded(texts)
+
+
 @pytest.mark.parametrize("seed", range(40))
 def test_grammar_restores_ids_and_any_range_of_them(seed):
     rng = np.random.default_rng(seed)
