@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sheetsmith.functions.patterns import TS_PREFIX
-from sheetsmith.functions.text import strip_ws
+from sheetsmith.functions.patterns import TS_PREFIX, WS_CHARS
+from sheetsmith.functions.text import as_text, strip_ws
 
 
 def parse_timestamp(c: Column | str) -> Column:
@@ -19,7 +19,8 @@ def parse_timestamp(c: Column | str) -> Column:
 
     Date-only, slashed, impossible or junk text, and null, give null.
     """
-    return F.nullif(F.regexp_extract(strip_ws(c), TS_PREFIX, 0), F.lit("")).try_cast("timestamp_ntz")
+    # Only the start is trimmed: that is quick, and white space at the end is later text.
+    return F.nullif(F.regexp_extract(F.ltrim(as_text(c), F.lit(WS_CHARS)), TS_PREFIX, 0), F.lit("")).try_cast("timestamp_ntz")
 
 
 # Accepted whole-text formats of parse_timestamp_any, in the order they are tried.

@@ -87,6 +87,11 @@ def broken_rules(spec: Sequence[tuple[str, str] | Rule]) -> Column:
     return F.array_sort(F.array_compact(F.array(*[F.when(r.violates(), F.lit(r.label)) for r in rules])))
 
 
+def n_broken_rules(spec: Sequence[tuple[str, str] | Rule]) -> Column:
+    """How many rules a row breaks, without naming them."""
+    return sum((r.violates().cast("int") for r in rules_of(spec)), F.lit(0))
+
+
 def violating_rows(df: DataFrame, spec: Sequence[tuple[str, str] | Rule], column: str = "broken") -> DataFrame:
     """The rows breaking at least one rule, each with the sorted list of the rules it breaks."""
     return df.withColumn(column, broken_rules(spec)).where(F.size(column) > 0)

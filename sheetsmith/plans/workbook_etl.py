@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetsmith.operators.quality import broken_rules
+from sheetsmith.operators.quality import n_broken_rules
 from sheetsmith.plans.checks import VALIDATION_SUITE
 from sheetsmith.plans.etl import run_etl
 from sheetsmith.plans.recipes import RECIPES
@@ -18,7 +18,7 @@ from sheetsmith.sources.workbook import decoded_workbooks, sheet_tables, sheets_
 
 def _written_rows(table: DataFrame, sheet: str) -> DataFrame:
     """Rows and broken rules per source file of one written table, in one scan."""
-    broken = F.size(broken_rules(VALIDATION_SUITE.get(sheet, [])))
+    broken = n_broken_rules(VALIDATION_SUITE.get(sheet, []))
     return table.groupBy("source_file").agg(F.count("*").alias("n_rows"), F.sum(broken).alias("n_violations")).withColumn("sheet_name", F.lit(sheet))
 
 

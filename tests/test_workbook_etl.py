@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from sheetsmith.operators.quality import broken_rules, n_broken_rules
 from sheetsmith.plans.recipes import clean_customer, clean_film
 from sheetsmith.plans.workbook_etl import workbook_etl
 from sheetsmith.sources.sheets import SHEET_SCHEMAS
@@ -59,3 +62,11 @@ def test_report_and_tables(spark, scratch):
 def test_workbooks_without_known_sheets(spark, scratch):
     write_xlsx(f"{scratch}/n.xlsx", [("cover", grid(["c"])), ("notes", grid(["n"], ["x"]))])
     assert [tuple(r) for r in workbook_etl(spark, scratch, f"{scratch}/out").collect()] == [("n.xlsx", "notes", "skipped", None, None)]
+
+
+def test_broken_rules_are_counted_without_naming_them(spark):
+    # Invented values: padded, impossible and missing dates, and ids that are not plain digits.
+    rows = [("1", "  \t2005-01-02 3:04:05 \n"), ("x", "2005-02-30 00:00:00"), (None, None), ("2x", "2005-01-02 03:04:05 later")]
+    rules = [("id", "digits"), ("date", "timestamp")]
+    counted = spark.createDataFrame(rows, "id string, date string").select(n_broken_rules(rules).alias("n"), F.size(broken_rules(rules)).alias("named"))
+    assert [tuple(r) for r in counted.collect()] == [(0, 0), (2, 2), (1, 1), (1, 1)]
