@@ -6,6 +6,8 @@ tables.  All but the last return documents with the columns they came with; an e
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from sheetsmith.llm.exact_dedup import exact_duplicates
 from sheetsmith.llm.mixing import mix_sources
 from sheetsmith.llm.near_duplicates import near_duplicates
 from sheetsmith.llm.quality_rules import good_documents
-from sheetsmith.llm.tables import saved
+from sheetsmith.llm.tables import saved, saved_alone
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -22,13 +24,16 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id"), "text")
 
 
-def _only(docs: DataFrame, judged: DataFrame, keep: str) -> DataFrame:
-    """One row of ``docs`` for every id of ``_keyed`` of which ``judged`` has a row that meets ``keep``.
+def _only(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], keep: str) -> DataFrame:
+    """One row of ``docs`` for every id of ``_keyed`` for which ``judge`` gives a row that meets ``keep``.
 
-    ``judged`` has a row for every row of ``docs``, so it tells which rows are repeated; only those are shuffled.
+    ``judge`` gives a row for every row of ``docs``, which tells the repeated rows; only those are shuffled.
     """
-    keys = judged.groupBy("doc_id").agg(F.max(F.expr(keep)).alias("keep"), F.count("*").alias("n_rows")).filter("keep")
-    keys = saved(keys.select(F.col("doc_id.doc_id").alias("kept_id"), F.col("doc_id.text_hash").alias("kept_hash"), "n_rows"), "kept")
+    def kept() -> DataFrame:
+        keys = judge(_keyed(docs)).groupBy("doc_id").agg(F.max(F.expr(keep)).alias("keep"), F.count("*").alias("n_rows")).filter("keep")
+        return keys.select(F.col("doc_id.doc_id").alias("kept_id"), F.col("doc_id.text_hash").alias("kept_hash"), "n_rows")
+
+    keys = saved_alone(kept, "kept")
     text_hash = F.xxhash64("text")
 
     def rows(of: DataFrame) -> DataFrame:
@@ -45,21 +50,25 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text, white space aside: the one with the smallest id."""
-    return _only(docs, exact_duplicates(_keyed(docs)), "kept")
+    return _only(docs, exact_duplicates, "kept")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares 80 % of its five-word shingles: the one with the smallest id."""
-    return _only(docs, near_duplicates(_keyed(docs)), "doc_id <=> component_id")
+    return _only(docs, near_duplicates, "doc_id <=> component_id")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document as often as the mix of sources takes it, from never to three times."""
     key = F.xxhash64("doc_id", "source", "text")
-    mixed = mix_sources(docs.select(key.alias("doc_id"), "source", "text"))
-    # Of rows that agree in all three, one is taken as often as all of them together.
-    copies = saved(mixed.groupBy(F.col("doc_id").alias("mixed_id")).agg(F.sum("copies").alias("copies"), F.count("*").alias("n_rows"))
-                   .filter("copies > 0"), "copies")
+
+    def taken_copies() -> DataFrame:
+        mixed = mix_sources(docs.select(key.alias("doc_id"), "source", "text"))
+        # Of rows that agree in all three, one is taken as often as all of them together.
+        return (mixed.groupBy(F.col("doc_id").alias("mixed_id")).agg(F.sum("copies").alias("copies"), F.count("*").alias("n_rows"))
+                .filter("copies > 0"))
+
+    copies = saved_alone(taken_copies, "copies")
     taken = docs.join(copies, key == copies["mixed_id"])
     once = taken.filter("n_rows = 1")
     repeated = taken.filter("n_rows > 1").dropDuplicates(["mixed_id"])

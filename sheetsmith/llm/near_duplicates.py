@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetsmith.llm.components import components
-from sheetsmith.llm.tables import saved
+from sheetsmith.llm.tables import saved, saved_alone
 from sheetsmith.llm.text_bytes import Texts, mixed, slices, windows
 
 #: Similar sets agree in at least one cell for every eight in which they may differ, counted up to this number.
@@ -290,19 +290,8 @@ def _beside_hubs(open_: DataFrame, compared: DataFrame, sets: DataFrame, similar
     return by_bucket.unionByName(by_shingle).distinct().join(done, ["low", "high"], "left_anti")
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 80) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id, n_shingles, component_id``.
-
-    Texts are compared as sets of runs of ``shingle_words`` words, A-Z in lower case.  Two documents are linked
-    when the sets have at least ``similarity`` percent of their union in common; ``component_id`` is the
-    smallest ``doc_id`` that links lead to, its own included.  A document without words is linked with nothing.
-    Rows that repeat an id are judged by their own texts.  A row without an id belongs to the group that has its
-    very text, and to none (null) otherwise.  Further columns of ``docs`` are ignored.
-    """
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    docs = docs.select("doc_id", "text")
-    nodes = saved(docs.mapInArrow(_read_nodes(shingle_words), f"doc_id {id_type}, n_shingles bigint, node bigint"), "nodes")
-    firsts = nodes.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"))
+def _grouped(docs: DataFrame, firsts: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
+    """``node, component_id``: the smallest id that links lead to from each node, given the ``first_id`` of every node."""
     by_bucket, by_node = Window.partitionBy("bucket"), Window.partitionBy("node")
     # A node that shares fewer buckets than similar sets do has no partner, and its text is not needed again.
     met = (docs.select("text").mapInArrow(_read_buckets(shingle_words, similarity), "bucket bigint, member bigint")
@@ -338,7 +327,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
 
     groups = (firsts.join(joined, F.col("node") == F.col("id"), "left").withColumn("part", F.coalesce("component", "node")))
     smallest = groups.groupBy("part").agg(F.min("first_id").alias("component_id"))
-    return (nodes.join(groups.join(smallest, "part").select("node", "component_id"), "node", "left")
+    return groups.join(smallest, "part").select("node", "component_id")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 80) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id, n_shingles, component_id``.
+
+    Texts are compared as sets of runs of ``shingle_words`` words, A-Z in lower case.  Two documents are linked
+    when the sets have at least ``similarity`` percent of their union in common; ``component_id`` is the
+    smallest ``doc_id`` that links lead to, its own included.  A document without words is linked with nothing.
+    Rows that repeat an id are judged by their own texts.  A row without an id belongs to the group that has its
+    very text, and to none (null) otherwise.  Further columns of ``docs`` are ignored.
+    """
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    docs = docs.select("doc_id", "text")
+    nodes = saved(docs.mapInArrow(_read_nodes(shingle_words), f"doc_id {id_type}, n_shingles bigint, node bigint"), "nodes")
+    firsts = nodes.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"))
+    groups = saved_alone(lambda: _grouped(docs, firsts, shingle_words, similarity), "groups")
+    return (nodes.join(groups, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 

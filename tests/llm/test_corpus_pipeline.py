@@ -1,6 +1,9 @@
 """The stages in order over small tables, odd rows included."""
 
+import pathlib
+
 import corpus_pipeline
+from sheetsmith.session import shared_dir
 
 
 def test_every_stage_takes_what_the_last_one_kept(spark, odd):
@@ -16,6 +19,15 @@ def test_every_stage_takes_what_the_last_one_kept(spark, odd):
     assert corpus_pipeline.encode(spark, mixed, odd).count() == mixed.count()
 
 
+def test_stages_leave_no_intermediate_tables(spark, odd):
+    docs = spark.read.parquet(f"{odd}/documents.parquet").limit(300)
+    work = pathlib.Path(shared_dir(spark), "sheetsmith")
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies, corpus_pipeline.mix):
+        before = set(work.glob("*"))
+        assert stage(spark, docs, odd).count() > 0
+        assert len(set(work.glob("*")) - before) == 1
+
+
 def test_repeated_rows_stay_once(spark):
     words = [f"w{i}" for i in range(200)]
     long, near, other = " ".join(words), " ".join(words[:-1]), " ".join(reversed(words))
